@@ -28,3 +28,43 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point ``SparkContext`` checkpoints at the shared folder if not set yet."""
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/tallyspark/rdd")
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make ``tallyspark`` importable in Python workers that run its UDFs.
+
+    On a cluster the package is normally installed on every executor (or
+    passed with ``--py-files``).  When the shared folder is a plain file
+    system path, the package is zipped there once per application and added
+    with ``addPyFile`` so that workers started without it can import it.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_tallyspark_shipped", False):
+        return
+    root = shared_dir(spark)
+    if root.startswith("file:"):
+        root = root[len("file:"):]
+    if "://" in root:
+        sc._tallyspark_shipped = True
+        return
+    import io
+    import os
+    import zipfile
+
+    import tallyspark
+
+    pkg_dir = os.path.dirname(os.path.abspath(tallyspark.__file__))
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _dirs, files in os.walk(pkg_dir):
+            for f in files:
+                if f.endswith((".py", ".sql")):
+                    full = os.path.join(base, f)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    target_dir = os.path.join(root, "tallyspark", f"lib-{sc.applicationId}")
+    os.makedirs(target_dir, exist_ok=True)
+    target = os.path.join(target_dir, "tallyspark.zip")
+    with open(target, "wb") as fh:
+        fh.write(buf.getvalue())
+    sc.addPyFile(target)
+    sc._tallyspark_shipped = True
