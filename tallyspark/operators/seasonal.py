@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions.columns import bucket_index, time_bucket
 from tallyspark.operators.quantile import DEFAULT_ACCURACY
-from tallyspark.operators.series import group_column, regular_series
+from tallyspark.operators.series import bucket_sums, group_column, regular_series
 from tallyspark.schemas import BUCKET_MINUTES
 
 DAILY_PERIOD = 96
@@ -102,17 +102,24 @@ def detect_seasonal(model: SeasonalModel, rows: DataFrame) -> DataFrame:
     return attach_bucket_verdicts(grouped, flagged_buckets(model), model.by, model.minutes)
 
 
-def score_series(model: SeasonalModel, df: DataFrame) -> DataFrame:
+def score_series(model: SeasonalModel, df: DataFrame, fill_gaps: bool = False) -> DataFrame:
     """Verdicts for new data against a fitted model, without refitting.
 
-    The new series of each group runs from its own first to last bucket.  A
-    bucket's phase counts 15-minute steps from the fitted first bucket, modulo
-    the period taken non-negative.  Groups the model has not fitted are never
-    flagged.
+    A bucket's phase counts 15-minute steps from the fitted first bucket,
+    modulo the period taken non-negative, so a bucket's verdict depends only
+    on its own total.  The buckets with rows are therefore scored straight
+    from their sums; ``fill_gaps`` also scores the empty buckets between each
+    group's first and last new bucket.  Groups the model has not fitted are
+    never flagged (and are dropped before any grid is built).
     """
     by, period = model.by, model.period
-    series = regular_series(df, by, minutes=model.minutes).select(by, "start_time", "value", "has_rows")
-    fitted = series.join(model.bounds.select(by, "first_bucket", "bound"), by)
+    fitted_groups = model.bounds.select(by, "first_bucket", "bound")
+    if fill_gaps:
+        series = regular_series(df.join(fitted_groups.select(by), by, "left_semi"), by, minutes=model.minutes)
+        series = series.select(by, "start_time", "value", "has_rows")
+    else:
+        series = bucket_sums(df, by, minutes=model.minutes).withColumn("has_rows", F.lit(True))
+    fitted = series.join(fitted_groups, by)
     phased = fitted.withColumn(
         "phase", F.pmod(bucket_index("start_time", "first_bucket", model.minutes), F.lit(period)).cast("int"))
     scored = phased.join(model.profile.select(by, "phase", "profile"), [by, "phase"])

@@ -1,0 +1,66 @@
+"""Streaming ingest into a count table with stable ids.
+
+On top of the running rollup of both feeds, every micro-batch gives an id
+to each (feed, key) it sees for the first time.  Ids live in
+``ids/batch_id=<n>`` (overwritten on replay, so a re-run batch gives the same
+keys again), partitioned by day so that looking up the keys of a batch reads
+only the days that batch touches.  The table is the newest count of each key
+joined with the id it got when first seen.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyspark.functions.columns import bucket_end
+from tallyspark.schemas import BUCKET_MINUTES, KEY_COLUMNS
+from tallyspark.sources.table import path_exists
+
+FEED_KEYS = ["feed"] + KEY_COLUMNS
+ID_STRIDE = 1 << 40
+
+
+def _merge_batch(target: str):
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch = batch.persist()
+        batch.write.mode("overwrite").parquet(f"{target}/updates/batch_id={batch_id}")
+        keys = batch.select(*FEED_KEYS).withColumn("day", F.to_date("start_time"))
+        ids_root = f"{target}/ids"
+        if path_exists(spark, ids_root):
+            days = [r["day"] for r in keys.select("day").distinct().collect()]
+            known = (spark.read.parquet(ids_root).where((F.col("batch_id") < batch_id) & F.col("day").isin(days))
+                     .select(*FEED_KEYS))
+            fresh = keys.join(known, FEED_KEYS, "left_anti")
+        else:
+            fresh = keys
+        # Ids of one batch share a high part, so batches never collide.
+        with_ids = fresh.withColumn("id", F.lit(batch_id * ID_STRIDE + 1) + F.monotonically_increasing_id())
+        with_ids.write.mode("overwrite").partitionBy("day").parquet(f"{ids_root}/batch_id={batch_id}")
+        batch.unpersist()
+    return merge
+
+
+def start_ingest_stream(keyed: DataFrame, target: str, checkpoint: str, available_now: bool = True):
+    """Start the streaming ingest of ``keyed`` feed rows (with a ``feed`` column) into ``target``."""
+    agg = keyed.groupBy(*FEED_KEYS).agg(F.sum("count").cast("long").alias("count"))
+    writer = (agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+              .foreachBatch(_merge_batch(target)))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
+def ingested_table(spark: SparkSession, target: str, minutes: int = BUCKET_MINUTES) -> DataFrame:
+    """The streamed count table: one row per feed and key with its id and newest count."""
+    cols = ["feed", "id", "direction", "category", "start_time", "end_time", "interval", "device_id", "count"]
+    if not path_exists(spark, f"{target}/updates"):
+        return spark.createDataFrame([], "feed string, id bigint, direction string, category string, "
+                                     "start_time timestamp_ntz, end_time timestamp_ntz, interval double, "
+                                     "device_id string, count bigint")
+    counts = spark.read.parquet(f"{target}/updates").groupBy(*FEED_KEYS).agg(
+        F.max_by("count", "batch_id").alias("count"))
+    ids = spark.read.parquet(f"{target}/ids").select(*FEED_KEYS, "id")
+    joined = counts.join(ids, FEED_KEYS)
+    return joined.withColumns({"end_time": bucket_end("start_time", minutes),
+                               "interval": F.lit(float(minutes))}).select(*cols)
