@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions.columns import clean_direction, short_label
 
-_TOTAL = F.coalesce(F.sum(F.coalesce(F.col("count"), F.lit(0))), F.lit(0)).cast("long")
+def _total():
+    """Sum of ``count`` with NULL as 0 (an all-NULL group sums to 0)."""
+    return F.coalesce(F.sum(F.coalesce(F.col("count"), F.lit(0))), F.lit(0)).cast("long")
 
 
 def total_series(df: DataFrame, ts: str = "start_time") -> DataFrame:
     """Total count per start time, in time order, without gap filling."""
-    return (df.where(F.col(ts).isNotNull()).groupBy(ts).agg(_TOTAL.alias("total"))
+    return (df.where(F.col(ts).isNotNull()).groupBy(ts).agg(_total().alias("total"))
             .orderBy(ts))
 
 
@@ -27,7 +29,7 @@ def facet_only_series(df: DataFrame, by: str = "category", ts: str = "start_time
     """Total count per non-NULL facet value and start time, ordered by facet then time."""
     src = facet_column(df, by)
     return (src.where(F.col(by).isNotNull() & F.col(ts).isNotNull())
-            .groupBy(by, ts).agg(_TOTAL.alias("total")).orderBy(by, ts))
+            .groupBy(by, ts).agg(_total().alias("total")).orderBy(by, ts))
 
 
 def facet_series(df: DataFrame, by: str = "category", ts: str = "start_time") -> DataFrame:
@@ -50,7 +52,7 @@ def facet_series(df: DataFrame, by: str = "category", ts: str = "start_time") ->
 
 def category_totals(df: DataFrame, by: str = "category") -> DataFrame:
     """Total count per category, largest first, with its rank."""
-    totals = df.where(F.col(by).isNotNull()).groupBy(by).agg(_TOTAL.alias("total"))
+    totals = df.where(F.col(by).isNotNull()).groupBy(by).agg(_total().alias("total"))
     # One row per category: the ranking window runs over a small table.
     w = Window.orderBy(F.col("total").desc(), F.col(by).asc())
     return totals.withColumn("rank", F.row_number().over(w)).orderBy("rank")
@@ -63,7 +65,7 @@ def weekday_hour_matrix(df: DataFrame, ts: str = "start_time") -> DataFrame:
     """
     cells = (df.where(F.col(ts).isNotNull())
              .groupBy(F.weekday(ts).alias("weekday"), F.hour(ts).alias("hour"))
-             .agg(_TOTAL.alias("total")))
+             .agg(_total().alias("total")))
     grid = cells.groupBy("weekday").pivot("hour", list(range(24))).agg(F.first("total"))
     days = df.sparkSession.range(7).select(F.col("id").cast("int").alias("weekday"))
     full = days.join(grid, "weekday", "left")
@@ -90,7 +92,7 @@ def top_directions(df: DataFrame, n: int = 10) -> DataFrame:
     Directions are taken as stored: NULL is left out, ``""`` is a direction.
     ``orderBy(...).limit(n)`` plans as a map-side top-k (TakeOrderedAndProject).
     """
-    totals = df.where(F.col("direction").isNotNull()).groupBy("direction").agg(_TOTAL.alias("total"))
+    totals = df.where(F.col("direction").isNotNull()).groupBy("direction").agg(_total().alias("total"))
     top = totals.orderBy(F.col("total").desc(), F.col("direction").asc()).limit(n)
     w = Window.orderBy(F.col("total").desc(), F.col("direction").asc())
     return top.withColumn("rank", F.row_number().over(w)).orderBy("rank")
@@ -111,5 +113,5 @@ def top_direction_series(df: DataFrame, n: int = 5, ts: str = "start_time") -> D
     """
     top = top_directions(df, n).select("direction")
     rows = df.join(F.broadcast(top), "direction", "left_semi")
-    series = (rows.where(F.col(ts).isNotNull()).groupBy("direction", ts).agg(_TOTAL.alias("total")))
+    series = (rows.where(F.col(ts).isNotNull()).groupBy("direction", ts).agg(_total().alias("total")))
     return series.withColumn("label", short_label("direction")).orderBy("direction", ts)
