@@ -158,7 +158,10 @@ def score_column(model: IsolationForestModel):
     def score(*cols: pd.Series) -> pd.Series:
         x = np.column_stack([c.to_numpy(dtype=np.float64) for c in cols])
         return pd.Series(packed.value.score(x))
-    return score
+    # Marked nondeterministic only so that Catalyst does not push a filter on
+    # the score below the per-distinct-vector aggregate (which would run the
+    # model on every row); the scores themselves are deterministic.
+    return score.asNondeterministic()
 
 
 def score_distinct(model: IsolationForestModel, df: DataFrame) -> DataFrame:

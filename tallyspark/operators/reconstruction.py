@@ -23,10 +23,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.operators.quantile import label_against, quantile_value
-from tallyspark.operators.series import CHUNK_ROWS, minmax_scale, row_positions, with_halo
+from tallyspark.operators.series import minmax_scale, row_positions, spread_chunks, with_halo
 from tallyspark.session import ensure_checkpoint_dir, ship_library
 
-BATCH_WINDOWS = 2048
+BATCH_WINDOWS = 512
+SCORE_CHUNK_ROWS = 1024
 
 
 @dataclass
@@ -46,26 +47,45 @@ class LstmWeights:
     def hidden(self) -> int:
         return self.w_hh[0].shape[1]
 
+    def _fused(self):
+        """Per layer, ``[W_ih; W_hh]`` transposed and the summed bias, with the
+        input, forget and output blocks halved so that one ``tanh`` over all
+        gates gives ``sigmoid(v) = (tanh(v / 2) + 1) / 2`` for those three."""
+        fused = getattr(self, "_fused_cache", None)
+        if fused is None:
+            hdim = self.hidden
+            scale = np.full(4 * hdim, 0.5, np.float32)
+            scale[2 * hdim:3 * hdim] = 1.0
+            fused = [((np.concatenate([wi, wh], axis=1).T * scale).astype(np.float32),
+                      (b * scale).astype(np.float32)) for wi, wh, b in zip(self.w_ih, self.w_hh, self.bias)]
+            self._fused_cache = fused
+        return fused
+
     def reconstruct(self, x: np.ndarray) -> np.ndarray:
         """Outputs ``y`` (``(batch, steps)``) for windows ``x`` from a zero initial state."""
         x = x.astype(np.float32)
         batch, steps = x.shape
         hdim = self.hidden
-        h = [np.zeros((batch, hdim), np.float32) for _ in self.w_ih]
-        c = [np.zeros((batch, hdim), np.float32) for _ in self.w_ih]
-        w_ih_t = [w.T.astype(np.float32) for w in self.w_ih]
-        w_hh_t = [w.T.astype(np.float32) for w in self.w_hh]
-        fc_t = self.fc_w.T.astype(np.float32)
+        layers = self._fused()
+        # Each layer's input buffer holds [layer input, previous h] for one matmul.
+        bufs = [np.zeros((batch, w.shape[0]), np.float32) for w, _ in layers]
+        c = [np.zeros((batch, hdim), np.float32) for _ in layers]
+        fc = self.fc_w.T.astype(np.float32)
         y = np.empty((batch, steps), np.float32)
         for t in range(steps):
-            inp = x[:, t:t + 1]
-            for k in range(len(self.w_ih)):
-                z = inp @ w_ih_t[k] + h[k] @ w_hh_t[k] + self.bias[k]
-                i, f, g, o = (z[:, j * hdim:(j + 1) * hdim] for j in range(4))
-                c[k] = _sigmoid(f) * c[k] + _sigmoid(i) * np.tanh(g)
-                h[k] = _sigmoid(o) * np.tanh(c[k])
-                inp = h[k]
-            y[:, t] = (inp @ fc_t)[:, 0] + self.fc_b[0]
+            bufs[0][:, 0] = x[:, t]
+            for k, (w, b) in enumerate(layers):
+                z = bufs[k] @ w
+                z += b
+                np.tanh(z, out=z)
+                i, f, g, o = z[:, :hdim], z[:, hdim:2 * hdim], z[:, 2 * hdim:3 * hdim], z[:, 3 * hdim:]
+                c[k] *= (f + 1.0) * 0.5
+                c[k] += (i + 1.0) * 0.5 * g
+                h = (o + 1.0) * 0.5 * np.tanh(c[k])
+                bufs[k][:, -hdim:] = h
+                if k + 1 < len(layers):
+                    bufs[k + 1][:, :hdim] = h
+            y[:, t] = (bufs[-1][:, -hdim:] @ fc)[:, 0] + self.fc_b[0]
         return y
 
     def window_errors(self, windows: np.ndarray) -> np.ndarray:
@@ -78,6 +98,36 @@ class LstmWeights:
         return out
 
 
+def limit_blas_threads() -> None:
+    """Run BLAS single-threaded in this worker: Spark already runs one task per core.
+
+    Best effort: uses ``threadpoolctl`` when installed, else the thread setter
+    of an OpenBLAS library loaded in the process.
+    """
+    try:
+        from threadpoolctl import threadpool_limits
+        threadpool_limits(1)
+        return
+    except ImportError:
+        pass
+    import ctypes
+    try:
+        with open("/proc/self/maps") as fh:
+            libs = {line.split()[-1] for line in fh if "openblas" in line.lower() and ".so" in line}
+    except OSError:
+        return
+    for lib in libs:
+        try:
+            handle = ctypes.CDLL(lib)
+        except OSError:
+            continue
+        for fn in ("scipy_openblas_set_num_threads64_", "openblas_set_num_threads64_", "openblas_set_num_threads"):
+            setter = getattr(handle, fn, None)
+            if setter is not None:
+                setter(1)
+                break
+
+
 def _sigmoid(z: np.ndarray) -> np.ndarray:
     return 0.5 * (np.tanh(0.5 * z) + 1.0)
 
@@ -104,6 +154,7 @@ def load_lstm_weights(weights: DataFrame) -> LstmWeights:
 
 def _score_chunks(weights, by: str, length: int):
     def score(pdf: pd.DataFrame) -> pd.DataFrame:
+        limit_blas_threads()
         pdf = pdf.sort_values("pos")
         x = pdf["scaled"].to_numpy(np.float32)
         pos = pdf["pos"].to_numpy()
@@ -118,20 +169,21 @@ def _score_chunks(weights, by: str, length: int):
 
 
 def window_scores(df: DataFrame, weights: LstmWeights, by: str = "category", length: int = 96,
-                  chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+                  chunk_rows: int = SCORE_CHUNK_ROWS) -> DataFrame:
     """``(id, anomaly_score)`` for every row that ends a full window."""
     spark = SparkSession.getActiveSession()
     ship_library(spark)
     bc = spark.sparkContext.broadcast(weights)
     scaled = minmax_scale(df, by)
     positioned = row_positions(scaled, by)
-    haloed = with_halo(positioned, "pos", length - 1, chunk_rows).select(by, "chunk", "pos", "is_halo", "id", "scaled")
+    haloed = spread_chunks(with_halo(positioned, "pos", length - 1, chunk_rows)
+                           .select(by, "chunk", "pos", "is_halo", "id", "scaled"), by)
     return haloed.groupBy(by, "chunk").applyInPandas(_score_chunks(bc, by, length),
                                                      "id long, anomaly_score double")
 
 
 def reconstruction_scores(df: DataFrame, weights: LstmWeights, by: str = "category", length: int = 96,
-                          q: float = 0.99, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+                          q: float = 0.99, chunk_rows: int = SCORE_CHUNK_ROWS) -> DataFrame:
     """Every row of ``df`` with ``anomaly_score`` and ``is_anomaly`` (1/0).
 
     Window scores are checkpointed to the shared folder, so the threshold and

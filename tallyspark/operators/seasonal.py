@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions.columns import bucket_index, time_bucket
 from tallyspark.operators.quantile import DEFAULT_ACCURACY
-from tallyspark.operators.series import bucket_sums, group_column, regular_series
+from tallyspark.operators.series import bucket_sums, group_column, regular_series, series_bounds
 from tallyspark.schemas import BUCKET_MINUTES
 
 DAILY_PERIOD = 96
@@ -28,54 +28,103 @@ WEEKLY_PERIOD = 672
 
 @dataclass
 class SeasonalModel:
-    """A fitted seasonal model: ``profile`` (group, phase) and ``bounds`` (group)."""
+    """A fitted seasonal model.
+
+    ``profile`` has one row per (group, phase), ``bounds`` one per group, and
+    ``sums`` the training buckets that hold rows with their phase.
+    """
 
     by: str
     period: int
     minutes: int
     profile: DataFrame
     bounds: DataFrame
-    residuals: DataFrame
+    sums: DataFrame
+    training: DataFrame
 
     def verdicts(self) -> DataFrame:
-        """Verdict for every bucket of every fitted group's training series."""
-        joined = self.residuals.join(self.bounds.select(self.by, "bound"), self.by)
+        """Verdict for every bucket of every fitted group's training series, gaps included."""
+        by = self.by
+        series = regular_series(self.training, by, minutes=self.minutes).where(F.col("buckets") >= self.period)
+        phased = series.withColumn("phase", (F.col("idx") % self.period).cast("int"))
+        joined = (phased.join(self.profile.select(by, "phase", "profile"), [by, "phase"])
+                  .join(self.bounds.select(by, "bound"), by))
+        residual = F.abs(F.col("value") - F.col("profile"))
         return joined.select(
-            self.by, "start_time", "value", "profile", "residual",
-            (F.col("residual") > F.col("bound")).alias("is_anomaly"), "has_rows",
+            by, "start_time", "value", "profile", residual.alias("residual"),
+            (residual > F.col("bound")).alias("is_anomaly"), "has_rows",
         )
 
 
+def _fit_exact(sums: DataFrame, fitted: DataFrame, by: str, period: int, c: float, minutes: int):
+    """Profile and quartiles from the populated buckets alone.
+
+    A gap bucket holds 0, so it adds nothing to a phase's sum; the number of
+    buckets at each phase follows from the series length.  Its residual is
+    exactly the phase's profile, so all gaps of one phase enter the quartiles
+    as one value weighted by their number.  The series grid of zeros is never
+    built, so the cost grows with populated buckets, not with the time span.
+    """
+    phased = (sums.join(fitted.select(by, "first_bucket", "buckets"), by)
+              .withColumn("phase", (bucket_index("start_time", "first_bucket", minutes) % period).cast("int")))
+    observed = phased.groupBy(by, "phase").agg(F.sum("value").alias("_sum"), F.count(F.lit(1)).alias("_rows"))
+    phases = fitted.select(by, "buckets", F.explode(F.sequence(F.lit(0), F.lit(period - 1))).alias("phase"))
+    per_phase = (phases.join(observed, [by, "phase"], "left")
+                 .withColumn("_n", F.floor((F.col("buckets") - 1 - F.col("phase")) / period).cast("long") + 1))
+    profile = per_phase.select(
+        by, "phase", (F.coalesce("_sum", F.lit(0.0)) / F.col("_n")).alias("profile"), F.col("_n").alias("buckets"),
+        (F.col("_n") - F.coalesce("_rows", F.lit(0))).alias("_gaps"))
+    filled = (phased.join(profile.select(by, "phase", "profile"), [by, "phase"])
+              .select(by, F.abs(F.col("value") - F.col("profile")).alias("residual"), F.lit(1).cast("long").alias("_w")))
+    gaps = profile.where(F.col("_gaps") > 0).select(by, F.col("profile").alias("residual"), F.col("_gaps").alias("_w"))
+    residuals = filled.unionByName(gaps)
+    qs = residuals.groupBy(by).agg(F.percentile("residual", F.array(F.lit(0.25), F.lit(0.75)), F.col("_w")).alias("_q"))
+    return profile.drop("_gaps"), qs, phased
+
+
 def fit_seasonal(df: DataFrame, by: str = "category", period: int = DAILY_PERIOD, c: float = 3.0,
                  minutes: int = BUCKET_MINUTES, exact: bool = True,
                  accuracy: int = DEFAULT_ACCURACY) -> SeasonalModel:
     """Fit the profile and residual bound of each group with at least ``period`` buckets.
 
-    ``exact`` quartiles interpolate linearly between sorted residuals; the
-    approximate ones (``percentile_approx``) keep bounded memory per group.
+    ``exact`` quartiles interpolate linearly between sorted residuals.  The
+    approximate ones (``percentile_approx``, a bounded sketch per group) are
+    taken over the gap-filled series.
     """
-    series = regular_series(df, by, minutes=minutes)
-    fitted = series.where(F.col("buckets") >= period).withColumn("phase", (F.col("idx") % period).cast("int"))
-    profile = fitted.groupBy(by, "phase").agg(
-        F.avg("value").alias("profile"), F.count(F.lit(1)).alias("buckets"))
-    residuals = (fitted.join(profile.select(by, "phase", "profile"), [by, "phase"])
-                 .withColumn("residual", F.abs(F.col("value") - F.col("profile"))))
+    training = group_column(df, by) if by == "direction" else df
+    sums = bucket_sums(training, by, minutes=minutes)
+    fitted = series_bounds(sums, by, minutes).where(F.col("buckets") >= period)
     if exact:
-        qs = F.percentile("residual", F.array(F.lit(0.25), F.lit(0.75)))
+        profile, qs, phased = _fit_exact(sums, fitted, by, period, c, minutes)
     else:
-        qs = F.percentile_approx("residual", F.array(F.lit(0.25), F.lit(0.75)), F.lit(accuracy))
-    agg = residuals.groupBy(by).agg(
-        F.first("first_bucket").alias("first_bucket"), F.first("buckets").alias("buckets"), qs.alias("_q"))
+        series = regular_series(training, by, minutes=minutes).where(F.col("buckets") >= period)
+        grid = series.withColumn("phase", (F.col("idx") % period).cast("int"))
+        profile = grid.groupBy(by, "phase").agg(F.avg("value").alias("profile"), F.count(F.lit(1)).alias("buckets"))
+        resid = grid.join(profile.select(by, "phase", "profile"), [by, "phase"]).withColumn(
+            "residual", F.abs(F.col("value") - F.col("profile")))
+        qs = resid.groupBy(by).agg(
+            F.percentile_approx("residual", F.array(F.lit(0.25), F.lit(0.75)), F.lit(accuracy)).alias("_q"))
+        phased = (sums.join(fitted.select(by, "first_bucket"), by)
+                  .withColumn("phase", (bucket_index("start_time", "first_bucket", minutes) % period).cast("int")))
     q1, q3 = F.col("_q")[0], F.col("_q")[1]
-    bounds = agg.select(by, "first_bucket", F.col("buckets").cast("long").alias("buckets"),
-                        q1.alias("q1"), q3.alias("q3"), (q3 + F.lit(c) * (q3 - q1)).alias("bound"))
-    return SeasonalModel(by, period, minutes, profile, bounds, residuals)
+    bounds = qs.join(fitted.select(by, "first_bucket", "buckets"), by).select(
+        by, "first_bucket", F.col("buckets").cast("long").alias("buckets"),
+        q1.alias("q1"), q3.alias("q3"), (q3 + F.lit(c) * (q3 - q1)).alias("bound"))
+    return SeasonalModel(by, period, minutes, profile, bounds, phased.select(by, "start_time", "value", "phase"),
+                         training)
 
 
 def flagged_buckets(model: SeasonalModel) -> DataFrame:
-    """(group, bucket) pairs the model flags in its own training series."""
-    v = model.verdicts()
-    return v.where("is_anomaly").select(model.by, F.col("start_time").alias("_bucket"))
+    """(group, bucket) pairs with rows that the model flags in its own training data.
+
+    Only buckets that hold rows can carry a row verdict, so gap buckets are
+    not scored here (see :meth:`SeasonalModel.verdicts` for those).
+    """
+    by = model.by
+    scored = (model.sums.join(model.profile.select(by, "phase", "profile"), [by, "phase"])
+              .join(model.bounds.select(by, "bound"), by))
+    return (scored.where(F.abs(F.col("value") - F.col("profile")) > F.col("bound"))
+            .select(by, F.col("start_time").alias("_bucket")))
 
 
 def attach_bucket_verdicts(rows: DataFrame, flagged: DataFrame, by: str,

@@ -24,6 +24,27 @@ def _shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def compute_partitions(df: DataFrame) -> int:
+    """Partitions for a stage whose cost is compute, not bytes.
+
+    AQE coalesces shuffle partitions by size, which would put a few MB of
+    rows that each need a 96-step network (or a sorted 256-value context)
+    into one task.  An explicit partition count is left alone by AQE.
+    """
+    sc = df.sparkSession.sparkContext
+    return max(_shuffle_partitions(df), 8 * sc.defaultParallelism)
+
+
+def spread_chunks(df: DataFrame, by: str) -> DataFrame:
+    """Range-partition halo chunks over :func:`compute_partitions` tasks.
+
+    Chunks hold equal numbers of rows, and range partitioning gives every task
+    about the same number of rows, so tasks do about the same work; a chunk is
+    never split, because its rows share one key.
+    """
+    return df.repartitionByRange(compute_partitions(df), by, "chunk")
+
+
 def group_column(df: DataFrame, by: str) -> DataFrame:
     """``df`` with its grouping column ready: directions are cleaned first."""
     if by == "direction":
@@ -165,7 +186,7 @@ def sliding_windows(df: DataFrame, by: str = "category", length: int = 96,
     """
     scaled = minmax_scale(df, by)
     positioned = row_positions(scaled, by)
-    haloed = with_halo(positioned, "pos", length - 1, chunk_rows)
+    haloed = spread_chunks(with_halo(positioned, "pos", length - 1, chunk_rows), by)
     w = Window.partitionBy(by, "chunk").orderBy("pos").rowsBetween(-(length - 1), 0)
     win = haloed.withColumn("window", F.collect_list(F.col("scaled").cast("float")).over(w))
     return (win.where(~F.col("is_halo") & (F.col("pos") >= length - 1))
@@ -179,7 +200,7 @@ def forecast_contexts(series: DataFrame, by: str = "category", length: int = 256
     ``series`` is a :func:`regular_series` result.  Output: group,
     ``start_time``, ``value``, ``context`` (array<double>).
     """
-    haloed = with_halo(series, "idx", length, chunk_rows)
+    haloed = spread_chunks(with_halo(series, "idx", length, chunk_rows), by)
     w = Window.partitionBy(by, "chunk").orderBy("idx").rowsBetween(-length, -1)
     ctx = haloed.withColumn("context", F.collect_list("value").over(w))
     return (ctx.where(~F.col("is_halo") & (F.col("idx") >= length))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyspark.operators import forecast, report
 from tallyspark.plans import inputs
 from tallyspark.schemas import REPORT_COLUMNS
+from tallyspark.session import ensure_checkpoint_dir
 from tallyspark.sources.counts import feature_table
 
 
@@ -15,7 +16,9 @@ def forecast_report_of(features: DataFrame, by: str = "category", length: int =
                        forecaster: forecast.Forecaster = forecast.context_median,
                        exact: bool = True) -> DataFrame:
     """Feature rows in buckets with the largest forecast errors, with reasons."""
-    errors = forecast.forecast_errors(features, by, length, forecaster)
+    # Bucket errors are small but costly; write them once for the threshold and the join.
+    ensure_checkpoint_dir(features.sparkSession)
+    errors = forecast.forecast_errors(features, by, length, forecaster).checkpoint()
     labelled = forecast.label_errors(errors, q, exact)
     scored = forecast.forecast_verdicts(features, labelled, by)
     return report.anomaly_report(scored).select(*REPORT_COLUMNS)
@@ -23,13 +26,16 @@ def forecast_report_of(features: DataFrame, by: str = "category", length: int =
 
 def forecast_errors(spark: SparkSession, data_dir: str, length: int = 256) -> DataFrame:
     """Context-median forecast error of every scored category bucket, with its flag."""
-    errors = forecast.forecast_errors(inputs.counts(spark, data_dir), "category", length)
+    ensure_checkpoint_dir(spark)
+    errors = forecast.forecast_errors(inputs.counts(spark, data_dir), "category", length).checkpoint()
     return forecast.label_errors(errors)
 
 
 def forecast_threshold(spark: SparkSession, data_dir: str, length: int = 256) -> DataFrame:
     """The shared 0.99 threshold over all scored category buckets."""
-    return forecast.threshold_summary(forecast.forecast_errors(inputs.counts(spark, data_dir), "category", length))
+    ensure_checkpoint_dir(spark)
+    errors = forecast.forecast_errors(inputs.counts(spark, data_dir), "category", length).checkpoint()
+    return forecast.threshold_summary(errors)
 
 
 def forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tallyspark.operators import describe, forecast, forest, reconstruction, report, seasonal
 from tallyspark.plans.seasonal_jobs import group_modes
 from tallyspark.schemas import REPORT_COLUMNS
+from tallyspark.session import ensure_checkpoint_dir
 from tallyspark.sources.counts import feature_table
 
 METHODS = ("seasonal", "isolation_forest", "lstm", "forecast")
@@ -97,8 +98,14 @@ def run_pipeline(counts: DataFrame, method: str = "seasonal", mode: str = "categ
 
 
 def profile_tables(counts: DataFrame) -> dict[str, DataFrame]:
-    """The descriptive tables from one cached read (directions not cleaned)."""
-    src = counts.select("direction", "category", "start_time", "count").persist()
+    """The descriptive tables from one read (directions not cleaned).
+
+    The four needed columns are written once to the shared checkpoint folder
+    and every table reads that copy, so the source is scanned once and no
+    executor memory stays pinned after the job.
+    """
+    ensure_checkpoint_dir(counts.sparkSession)
+    src = counts.select("direction", "category", "start_time", "count").checkpoint()
     return {
         "total_series": describe.total_series(src),
         "top_direction_series": describe.top_direction_series(src, 5),
@@ -114,7 +121,8 @@ def anomaly_tables(counts: DataFrame, method: str = "seasonal", mode: str = "cat
 
     Table names get ``_by_<mode>`` only when several modes run.
     """
-    features = feature_table(counts).persist()
+    ensure_checkpoint_dir(counts.sparkSession)
+    features = feature_table(counts).checkpoint()
     modes = group_modes(mode)
     out = {}
     for by in modes:
