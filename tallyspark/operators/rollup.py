@@ -23,12 +23,13 @@ def _finish(keyed: DataFrame, count_col, minutes: int) -> DataFrame:
     )
 
 
-def od_keys(od: DataFrame, minutes: int = BUCKET_MINUTES) -> DataFrame:
-    """Usable OD rows mapped to their count-table key and whole count."""
+def od_keys(od: DataFrame, minutes: int = BUCKET_MINUTES, keep: list[str] | None = None) -> DataFrame:
+    """Usable OD rows mapped to their count-table key and whole count (plus ``keep`` columns)."""
     usable = od.where(F.col("Category").isNotNull() & F.col("StartTime").isNotNull()
                       & F.col("Count").isNotNull() & ~F.isnan("Count"))
     port = "port" if "port" in od.columns else None
     return usable.select(
+        *(keep or []),
         direction_label("Origin", "Destination").alias("direction"),
         F.col("Category").alias("category"),
         time_bucket("StartTime", minutes).alias("start_time"),
@@ -38,11 +39,12 @@ def od_keys(od: DataFrame, minutes: int = BUCKET_MINUTES) -> DataFrame:
     )
 
 
-def gate_keys(gate: DataFrame, minutes: int = BUCKET_MINUTES) -> DataFrame:
-    """Usable gate crossings mapped to their count-table key."""
+def gate_keys(gate: DataFrame, minutes: int = BUCKET_MINUTES, keep: list[str] | None = None) -> DataFrame:
+    """Usable gate crossings mapped to their count-table key (plus ``keep`` columns)."""
     usable = gate.where(F.col("category").isNotNull() & F.col("trajectory_start_time").isNotNull())
     port = "port" if "port" in gate.columns else None
     return usable.select(
+        *(keep or []),
         F.coalesce(F.col("name").cast("string"), F.lit("unknown")).alias("direction"),
         F.col("category"),
         time_bucket("trajectory_start_time", minutes).alias("start_time"),

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark.operators import forest, report
-from tallyspark.plans import feed_jobs, inputs
+from tallyspark.plans import inputs
+from tallyspark.plans.ingest_jobs import staged_rollups
 from tallyspark.schemas import REPORT_COLUMNS
 from tallyspark.sources.counts import feature_table
 
@@ -37,6 +38,6 @@ def score_new_feeds_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit on stored counts, then score freshly rolled-up feed rows with the fixed cut."""
     model = forest.fit_isolation_forest(inputs.counts(spark, data_dir), ["count"], seed=SEED,
                                         contamination=CONTAMINATION)
-    fresh = feed_jobs.combine_feeds(spark, data_dir)
+    fresh = staged_rollups(spark, data_dir)
     scored = forest.detect_isolation_forest(model, fresh)
     return scored.select("direction", "category", "start_time", "device_id", "count", "anomaly_score", "is_anomaly")
