@@ -126,7 +126,8 @@ def anomaly_tables(counts: DataFrame, method: str = "seasonal", mode: str = "cat
     modes = group_modes(mode)
     out = {}
     for by in modes:
-        scored = detect(fit(features, method, by, weights=weights), features)
+        # Three tables read the verdicts; write them once instead of detecting three times.
+        scored = detect(fit(features, method, by, weights=weights), features).checkpoint()
         rep = report.anomaly_report(scored)
         flags = report.bucket_flags(scored, by)
         suffix = f"_by_{by}" if len(modes) > 1 else ""
