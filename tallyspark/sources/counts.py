@@ -78,3 +78,21 @@ def feature_table(df: DataFrame, ts: str = "start_time") -> DataFrame:
     else:
         out = out.withColumn("direction", F.lit("unknown"))
     return out
+
+
+# Column types of the stored count table in a SQL database (text widths as the table declares them).
+JDBC_COLUMN_TYPES = "direction VARCHAR(255), category VARCHAR(100), device_id VARCHAR(150)"
+
+
+def write_counts_jdbc(df: DataFrame, options: dict, mode: str = "append") -> None:
+    """Write count rows to a database table through JDBC.
+
+    A new table gets bounded text columns, so that filters on them can be
+    pushed into the database's own queries.  ``mode`` is ``append`` or
+    ``overwrite`` (``truncate`` keeps the table definition).
+    """
+    writer = conform_counts(df).write.format("jdbc").options(**options).option(
+        "createTableColumnTypes", JDBC_COLUMN_TYPES)
+    if mode == "overwrite":
+        writer = writer.option("truncate", "true")
+    writer.mode(mode).save()
