@@ -42,3 +42,44 @@ def quantile_labels(scores: DataFrame, col: str, q: float = 0.99, exact: bool =
     """Add a boolean ``out`` flagging scores at or above the shared ``q`` quantile."""
     t = quantile_value(scores, col, q, exact, accuracy)
     return scores.withColumn(out, label_against(col, t))
+
+
+SELECTION_MIN_ROWS = 1_000_000
+SELECTION_ACCURACY = 1_000_000
+
+
+def exact_quantile(scores: DataFrame, col: str, q: float, min_rows: int = SELECTION_MIN_ROWS,
+                   accuracy: int = SELECTION_ACCURACY) -> float | None:
+    """Exact linear ``q`` quantile of ``col`` without holding every value in one task.
+
+    ``percentile`` keeps one entry per distinct value in a single task, which
+    does not fit for billions of distinct scores.  Here a sketch
+    (``percentile_approx``, rank error about ``n / accuracy``) brackets the two
+    order statistics the interpolation needs, one count gives the rank of the
+    bracket's lower edge, and only the values inside the bracket (about
+    ``4 n / accuracy`` of them) are ordered, by a bounded top-k.  If the bracket
+    misses, the plain ``percentile`` is used.  Small inputs use it directly.
+    """
+    clean = scores.where(F.col(col).isNotNull() & ~F.isnan(col)).select(F.col(col).cast("double").alias("v"))
+    n = clean.count()
+    if n == 0:
+        return None
+    if n < min_rows:
+        return clean.agg(F.percentile("v", F.lit(q))).first()[0]
+    pos = (n - 1) * q
+    k = int(pos)
+    frac = pos - k
+    eps = 2.0 / accuracy
+    lo_q, hi_q = max(0.0, q - eps), min(1.0, q + eps)
+    lo, hi = clean.agg(F.percentile_approx("v", F.array(F.lit(lo_q), F.lit(hi_q)), F.lit(accuracy))).first()[0]
+    stats = clean.agg(F.count_if(F.col("v") < lo).alias("below"),
+                      F.count_if((F.col("v") >= lo) & (F.col("v") <= hi)).alias("inside")).first()
+    below, inside = stats["below"], stats["inside"]
+    need = k - below + 2
+    if below > k or below + inside < k + 2 or need > 4 * n / accuracy + 16:
+        return clean.agg(F.percentile("v", F.lit(q))).first()[0]
+    window = (clean.where((F.col("v") >= lo) & (F.col("v") <= hi)).orderBy("v").limit(need)
+              .collect())
+    a = window[k - below]["v"]
+    b = window[k - below + 1]["v"] if k + 1 < n else a
+    return a + frac * (b - a)

@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.operators.quantile import label_against, quantile_value
+from tallyspark.operators.quantile import exact_quantile, label_against
 from tallyspark.operators.series import minmax_scale, row_positions, spread_chunks, with_halo
 from tallyspark.session import ensure_checkpoint_dir, ship_library
 
@@ -192,8 +192,9 @@ def reconstruction_scores(df: DataFrame, weights: LstmWeights, by: str = "catego
     """
     ensure_checkpoint_dir(df.sparkSession)
     scores = window_scores(df, weights, by, length, chunk_rows).checkpoint()
-    t = quantile_value(scores, "anomaly_score", q)
-    labelled = scores.withColumn("_flag", label_against("anomaly_score", t))
+    # One score per row: the threshold is selected exactly without one task holding all scores.
+    t = exact_quantile(scores, "anomaly_score", q)
+    labelled = scores.withColumn("_flag", label_against("anomaly_score", F.lit(t).cast("double")))
     out = df.join(labelled, "id", "left")
     return out.withColumns({
         "anomaly_score": F.coalesce("anomaly_score", F.lit(0.0)),

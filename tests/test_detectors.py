@@ -185,3 +185,13 @@ def test_reconstruction_matches_scalar_network(spark):
     for end in range(5, len(values)):
         assert scored[end + 1] == pytest.approx(scalar_lstm_score(scaled[end - 5:end + 1], params), rel=1e-3, abs=1e-6)
     assert all(scored[i] == 0.0 for i in range(1, 6))
+
+
+@pytest.mark.parametrize("q", [0.99, 0.5, 0.0, 1.0])
+def test_exact_quantile_selection_matches_percentile(spark, q):
+    from tallyspark.operators.quantile import exact_quantile
+    rng = np.random.default_rng(3)
+    vals = np.concatenate([rng.normal(0, 1, 20000), np.full(500, 2.5), [np.nan]])
+    df = spark.createDataFrame([(float(v),) for v in vals], "s double")
+    direct = df.where(~F.isnan("s")).agg(F.percentile("s", F.lit(q))).first()[0]
+    assert exact_quantile(df, "s", q, min_rows=10, accuracy=2000) == pytest.approx(direct, abs=1e-12)
