@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyspark.functions.columns import time_bucket
-from tallyspark.operators.quantile import DEFAULT_ACCURACY, label_against, quantile_value
+from tallyspark.operators.quantile import DEFAULT_ACCURACY, exact_quantile, label_against, quantile_value
 from tallyspark.operators.series import CHUNK_ROWS, forecast_contexts, group_column, regular_series
 from tallyspark.schemas import BUCKET_MINUTES
 
@@ -129,9 +129,17 @@ def forecast_errors(df: DataFrame, by: str = "category", length: int = 256,
 
 
 def label_errors(errors: DataFrame, q: float = 0.99, exact: bool = True,
-                 accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
-    """Flag errors at or above the shared ``q`` quantile of all errors."""
-    t = quantile_value(errors, "error", q, exact, accuracy)
+                 accuracy: int = DEFAULT_ACCURACY, materialized: bool = False) -> DataFrame:
+    """Flag errors at or above the shared ``q`` quantile of all errors.
+
+    For ``materialized`` (checkpointed) errors the exact threshold is selected
+    with :func:`~tallyspark.operators.quantile.exact_quantile`, which never
+    holds every error in one task; otherwise it is a scalar subquery.
+    """
+    if exact and materialized:
+        t = F.lit(exact_quantile(errors, "error", q)).cast("double")
+    else:
+        t = quantile_value(errors, "error", q, exact, accuracy)
     return errors.withColumn("is_anomaly", label_against("error", t))
 
 

@@ -18,7 +18,7 @@ def forecast_report_of(features: DataFrame, by: str = "category", length: int =
     # Bucket errors are small but costly; write them once for the threshold and the join.
     ensure_checkpoint_dir(features.sparkSession)
     errors = forecast.forecast_errors(features, by, length, forecaster).checkpoint()
-    labelled = forecast.label_errors(errors, q, exact)
+    labelled = forecast.label_errors(errors, q, exact, materialized=True)
     scored = forecast.forecast_verdicts(features, labelled, by)
     return report.anomaly_report(scored).select(*REPORT_COLUMNS)
 
@@ -27,7 +27,7 @@ def forecast_errors(spark: SparkSession, data_dir: str, length: int = 256) -> Da
     """Context-median forecast error of every scored category bucket, with its flag."""
     ensure_checkpoint_dir(spark)
     errors = forecast.forecast_errors(inputs.counts(spark, data_dir), "category", length).checkpoint()
-    return forecast.label_errors(errors)
+    return forecast.label_errors(errors, materialized=True)
 
 
 def forecast_threshold(spark: SparkSession, data_dir: str, length: int = 256) -> DataFrame:
