@@ -141,3 +141,17 @@ def test_weekday_hour_matrix_is_seven_by_twenty_four(spark):
     m = describe.weekday_hour_matrix(df).collect()
     assert len(m) == 7 and len(m[0]) == 25
     assert m[0].h8 == 3 and sum(r.h8 for r in m) == 3
+
+
+def test_target_table_precedence(spark):
+    from tallyspark.sources.sites import target_table_names
+    sites = spark.createDataFrame(
+        [("a", "db one", None, 1), ("b", "db-two", "  own  ", 2), ("c", None, None, 3), ("d", " ", "", 4)],
+        "site string, database string, table_name string, site_order int")
+    plain = {r.site: (r.target_table, r.status) for r in target_table_names(sites).collect()}
+    assert plain == {"a": ("traffic_counts_from_db_one", "ok"), "b": ("own", "ok"),
+                     "c": (None, "failed"), "d": (None, "failed")}
+    glob = {r.site: r.target_table for r in target_table_names(sites, default_table=" shared ").collect()}
+    assert glob == {"a": "shared", "b": "own", "c": "shared", "d": "shared"}
+    arg = {r.site: r.target_table for r in target_table_names(sites, table="forced", default_table="shared").collect()}
+    assert set(arg.values()) == {"forced"}
