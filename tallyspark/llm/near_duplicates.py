@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallyspark.llm.common import mix, shingles, slices, staged, words
 from tallyspark.llm.components import connected_components
@@ -17,6 +18,8 @@ from tallyspark.session import job_dir
 
 #: MinHash values joined into one band of either collection.
 ROWS = 3
+#: Documents of one lead that a task compares with as many others at a time.
+CELL = 1000
 
 
 def bands_for(similarity: float, recall: float = 0.998) -> int:
@@ -87,6 +90,36 @@ def _linked(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Itera
         yield batch.select(["a", "b"]).filter(pa.array((same > 0) & (100 * same >= percent * union)))
 
 
+def _across(group: pa.Table, size: int, percent: int, schema: pa.Schema) -> pa.Table:
+    """Links between documents of one cell that lie in different components so far.
+
+    Only documents outside the cell's largest component are compared with all
+    others, as any other pair is in one component already.  Overlaps come from
+    products of membership matrices, a slice of the shingles at a time.
+    """
+    group = group.combine_chunks()
+    values, offsets = shingles(words(group.column("text").combine_chunks()), size)
+    count = np.diff(offsets)
+    part = np.unique(group.column("part").to_numpy(), return_inverse=True)[1]
+    outside = np.flatnonzero(part != np.bincount(part).argmax())
+    owner = np.repeat(np.arange(len(count)), count)
+    order = np.argsort(values, kind="stable")
+    fresh = np.concatenate(([True], np.diff(values[order]) != 0))
+    number = np.cumsum(fresh) - 1
+    shared = np.bincount(number) > 1
+    owner, number = owner[order][shared[number]], (np.cumsum(shared) - 1)[number[shared[number]]]
+    common = np.zeros((len(outside), len(count)), np.float32)
+    for first in range(0, int(shared.sum()), 4096):
+        here = slice(*np.searchsorted(number, (first, first + 4096)))
+        member = np.zeros((len(count), 4096), np.float32)
+        member[owner[here], number[here] - first] = 1
+        common += member[outside] @ member.T
+    union = count[outside][:, None] + count[None] - common
+    a, b = np.nonzero((common > 0) & (100 * common >= percent * union) & (part[outside][:, None] != part[None]))
+    ids = group.column("doc_id")
+    return pa.Table.from_arrays([ids.take(pa.array(outside[a])), ids.take(pa.array(b))], schema=schema)
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """One row per document: ``doc_id, n_shingles, component_id, kept``.
 
@@ -99,9 +132,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
     Documents with equal sets are folded into one first, so a group of copies
     of any size costs one row.  The rest meet in buckets by MinHash key.  Each
-    bucket's smallest id is compared with all its members; what that leaves in
-    other components is then compared with the rest of the bucket, so that pairs
-    inside a linked group are never listed.
+    bucket's smallest id is compared with all its members.  Where that leaves
+    several components, all members of buckets with one smallest id are compared
+    across components, in cells of bounded size, and only links leave a cell.
     """
     spark = docs.sparkSession
     folder = job_dir(spark, "near-duplicates")
@@ -114,7 +147,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         T.StructField("sketch", T.BinaryType())])
     texts = docs.select("doc_id", "text")
     signed = staged(texts.mapInArrow(partial(_signatures, size=shingle_words, bands=bands,
-                                             schema=_arrow(spark, schema)), schema), f"{folder}/signed")
+                                             schema=to_arrow_schema(schema)), schema), f"{folder}/signed")
 
     print_ = ["print_a", "print_b", "n_shingles"]
     classes = staged(signed.where("n_shingles > 0").groupBy(*print_)
@@ -126,36 +159,38 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
                .where("size > 1").drop("size"))
     members = staged(keys.join(buckets, "key"), f"{folder}/members")
 
-    def confirm(pairs: DataFrame, name: str) -> DataFrame:
-        known = classes.select("doc_id", "n_shingles", "sketch")
-        for side in "ab":
-            pairs = pairs.join(known.toDF(side, f"n_{side}", f"sketch_{side}"), side)
-        close = (pairs.where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-                 .mapInArrow(partial(_plausible, share=percent / 100), ids))
-        close = staged(close, f"{folder}/{name}-close")
-        for side in "ab":
-            close = close.join(texts.toDF(side, f"text_{side}"), side)
-        return staged(close.mapInArrow(partial(_linked, size=shingle_words, percent=percent), ids),
-                      f"{folder}/{name}-links")
-
     ids = T.StructType([T.StructField("a", key_type), T.StructField("b", key_type)])
-    links = confirm(members.where("doc_id != lead").select(F.col("lead").alias("a"), F.col("doc_id").alias("b"))
-                    .distinct(), "lead")
+    pairs = members.where("doc_id != lead").select(F.col("lead").alias("a"), F.col("doc_id").alias("b")).distinct()
+    known = classes.select("doc_id", "n_shingles", "sketch")
+    for side in "ab":
+        pairs = pairs.join(known.toDF(side, f"n_{side}", f"sketch_{side}"), side)
+    close = staged(pairs.where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
+                   .mapInArrow(partial(_plausible, share=percent / 100), ids), f"{folder}/close")
+    for side in "ab":
+        close = close.join(texts.toDF(side, f"text_{side}"), side)
+    links = staged(close.mapInArrow(partial(_linked, size=shingle_words, percent=percent), ids),
+                   f"{folder}/lead-links")
     found = connected_components(links, f"{folder}/lead-components")
 
-    placed = (members.join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-              .withColumn("component_id", F.coalesce("component_id", "doc_id")))
-    split = (placed.groupBy("key").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high"),
-                                       F.count("*").alias("size"))
-             .where("low != high and size > 2").select("key"))
-    leads = placed.where("doc_id = lead").select("key", F.col("component_id").alias("lead_component"))
-    open_ = staged(placed.where("doc_id != lead").join(split, "key").join(leads, "key"), f"{folder}/open")
-    outside = open_.where("component_id != lead_component").select(
-        "key", F.col("doc_id").alias("a"), F.col("component_id").alias("part"))
-    rest = (outside.join(open_, "key")
-            .where("component_id != part and (component_id = lead_component or doc_id < a)")
-            .select(F.greatest("a", "doc_id").alias("a"), F.least("a", "doc_id").alias("b")).distinct())
-    links = links.unionByName(confirm(rest, "rest"))
+    placed = (members.select("lead", "doc_id").distinct()
+              .unionByName(members.select("lead", F.col("lead").alias("doc_id")).distinct())
+              .join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+              .withColumn("part", F.coalesce("component_id", "doc_id")).drop("component_id"))
+    split = (placed.groupBy("lead").agg(F.min("part").alias("low"), F.max("part").alias("high"),
+                                        F.count("*").alias("size"))
+             .where("low != high and size > 2")
+             .select("lead", F.ceil(F.col("size") / CELL).alias("blocks")))
+    block = F.pmod(F.xxhash64("doc_id"), "blocks")
+    cells = (placed.join(split, "lead").join(texts, "doc_id")
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .withColumn("row", F.least(block, "other")).withColumn("column", F.greatest(block, "other")))
+    ids_arrow = to_arrow_schema(ids)
+
+    def across(group: pa.Table) -> pa.Table:
+        return _across(group, shingle_words, percent, ids_arrow)
+
+    rest = cells.groupBy("lead", "row", "column").applyInArrow(across, ids)
+    links = links.unionByName(staged(rest.distinct(), f"{folder}/rest-links"))
 
     copies = signed.where("n_shingles > 0").join(classes.select(*print_, F.col("doc_id").alias("b")), print_)
     links = links.unionByName(copies.where("doc_id != b").select(F.col("doc_id").alias("a"), "b"))
@@ -166,11 +201,6 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
                     F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept")))
 
 
-def _arrow(spark: SparkSession, schema: T.StructType) -> pa.Schema:
-    from pyspark.sql.pandas.types import to_arrow_schema
-    return to_arrow_schema(schema)
-
-
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of near-copies among all documents: three-word shingles, similarity 0.85 or more."""
     return near_duplicates(spark.read.parquet(f"{data_dir}/documents.parquet"), 3, 85)
