@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tallyspark.llm.common import mix, shingles, slices, staged, words
+from tallyspark.llm.common import discard, mix, shingles, slices, staged, words
 from tallyspark.llm.components import connected_components
 from tallyspark.session import job_dir
 
@@ -196,9 +196,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     links = links.unionByName(copies.where("doc_id != b").select(F.col("doc_id").alias("a"), "b"))
     found = connected_components(links, f"{folder}/components").withColumnRenamed("id", "doc_id")
     component = F.coalesce("component_id", "doc_id")
-    return (signed.select("doc_id", "n_shingles").join(found, "doc_id", "left")
-            .select("doc_id", "n_shingles", component.alias("component_id"),
-                    F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept")))
+    result = staged(signed.select("doc_id", "n_shingles").join(found, "doc_id", "left")
+                    .select("doc_id", "n_shingles", component.alias("component_id"),
+                            F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept")),
+                    job_dir(spark, "near-duplicate-groups"))
+    discard(spark, folder)
+    return result
 
 
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ among the surroundings of equal anchors, and these are sorted as suffixes.
 
 from __future__ import annotations
 
+import gc
 import hashlib
 from collections.abc import Iterator
 from functools import partial
@@ -19,13 +20,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tallyspark.llm.common import SpanHashes, slices, staged, text_offsets
+from tallyspark.llm.common import SpanHashes, discard, slices, staged, text_offsets
 from tallyspark.session import job_dir
 
 #: Bytes of an anchor.
 ANCHOR = 32
+#: Surroundings cut from a text at a time.
+ROWS = 4096
 #: Surroundings sorted together; larger groups are first split by what they share.
-BLOCK = 4096
+BLOCK = 512
 
 
 def _slide(values: np.ndarray, width: int, least: np.ufunc) -> np.ndarray:
@@ -70,41 +73,52 @@ def _surroundings(batches: Iterator[pa.RecordBatch], length: int, schema: pa.Sch
         text = np.repeat(np.arange(batch.num_rows), count)
         flat = lists.flatten()
         at = flat.field("at").to_numpy().astype(np.int64) + ends[text]
-        for first in range(0, len(at), BLOCK):
-            here = slice(first, first + BLOCK)
+        for first in range(0, len(at), ROWS):
+            here = slice(first, first + ROWS)
             place = at[here, None] - before + np.arange(before + length)
             inside = (place >= ends[text[here], None]) & (place < ends[text[here] + 1, None])
             near = np.where(inside, data[np.clip(place, 0, len(data) - 1)], 0).astype(np.uint8)
             start, size = inside.argmax(axis=1), inside.sum(axis=1)
             yield pa.RecordBatch.from_arrays(
-                [flat.field("key").slice(first, BLOCK), batch.column("doc_id").take(pa.array(text[here])),
-                 flat.field("at").slice(first, BLOCK), pa.array(start.astype(np.int32)),
+                [flat.field("key").slice(first, ROWS), batch.column("doc_id").take(pa.array(text[here])),
+                 flat.field("at").slice(first, ROWS), pa.array(start.astype(np.int32)),
                  pa.array((start + size).astype(np.int32)), pa.array([row.tobytes() for row in near], pa.binary())],
                 schema=schema)
 
 
+def _rank(values: np.ndarray) -> np.ndarray:
+    """Dense ranks of values below 2 ** 44, sorted together with their places."""
+    bits = np.uint64(int(values.size).bit_length())
+    packed = (values.ravel() << bits) | np.arange(values.size, dtype=np.uint64)
+    packed.sort()
+    rank = np.zeros(values.size, np.uint64)
+    order = packed & ((np.uint64(1) << bits) - np.uint64(1))
+    packed >>= bits
+    rank[order[1:]] = np.cumsum(packed[1:] != packed[:-1])
+    return rank.reshape(values.shape)
+
+
 def _order(near: np.ndarray, first: int, last: int, length: int) -> np.ndarray:
     """Rank in suffix order, by ``length`` bytes, of the suffixes at columns first..last - 1.
 
-    Ranks by 8 bytes come from reading them as one number; each further step
+    Ranks by 5 bytes come from reading them as one number; each further step
     joins the ranks of two neighbouring stretches.
     """
     rows, width = near.shape
-    padded = np.concatenate((near, np.zeros((rows, 8), np.uint8)), axis=1)
+    known = 5
+    width -= known - 1
     value = np.zeros((rows, width), np.uint64)
-    for i in range(8):
-        value = (value << np.uint64(8)) | padded[:, i:i + width]
-    rank = np.unique(value, return_inverse=True)[1].reshape(rows, width)
-    known = 8
+    for i in range(known):
+        value = (value << np.uint64(8)) | near[:, i:i + width]
+    rank = _rank(value)
+    bits = np.uint64(int(near.size).bit_length())
     while known < length:
         step = min(known, length - known)
-        pair = rank[:, :width - step] * rank.size + rank[:, step:]
+        pair = (rank[:, :width - step] << bits) | rank[:, step:]
         width -= step
         known += step
-        if known == length:
-            pair = pair[:, first:last]
-        rank = np.unique(pair, return_inverse=True)[1].reshape(pair.shape)
-    return rank
+        rank = _rank(pair[:, first:last] if known == length else pair)
+    return rank.astype(np.int64)
 
 
 def _matches(near: np.ndarray, group: np.ndarray, first: int, last: int,
@@ -151,7 +165,14 @@ def _spans(batches: Iterator[pa.RecordBatch], length: int, keep_first: bool,
         near = np.frombuffer(b"".join(table.column("near").to_pylist()), np.uint8).reshape(len(table), -1)
         key = table.column("key").to_numpy()
         group = np.concatenate(([0], np.cumsum(np.diff(key) != 0)))
-        earlier, later = _matches(near, group, 0, before + 1, length)
+        earlier, later = np.zeros((2, len(table), before + 1), bool)
+        starts = np.searchsorted(group, np.arange(group[-1] + 2))
+        first = 0
+        while first < len(table):  # whole groups, about a block at a time
+            last = int(starts[max(np.searchsorted(starts, first + BLOCK, side="right") - 1, group[first] + 1)])
+            earlier[first:last], later[first:last] = _matches(
+                near[first:last], group[first:last] - group[first], 0, before + 1, length)
+            first = last
         hit = earlier if keep_first else earlier | later
         start = np.arange(before + 1)
         hit &= start >= table.column("start").to_numpy()[:, None]
@@ -168,7 +189,7 @@ def _spans(batches: Iterator[pa.RecordBatch], length: int, keep_first: bool,
         if not batch.num_rows:
             continue
         held.append(batch)
-        if sum(b.num_rows for b in held) < BLOCK or held[0].column("key")[0] == batch.column("key")[-1]:
+        if sum(b.num_rows for b in held) < ROWS or held[0].column("key")[0] == batch.column("key")[-1]:
             continue
         table = pa.Table.from_batches(held)
         key = table.column("key").to_numpy()
@@ -238,9 +259,11 @@ def repeated_spans(docs: DataFrame, length: int = 200, keep_first: bool = True)
     copied = anchors.join(classes.where("copies > 1"), ["key", "around"])
     if keep_first:
         copied = copied.where("doc_id != first.doc_id or at != first.at")
-    return staged(partly.unionByName(copied.select(
+    spans = staged(partly.unionByName(copied.select(
         "doc_id", F.greatest(F.lit(0), F.col("at") - before).alias("start"), (F.col("at") + length).alias("stop"))),
-        f"{folder}/spans")
+        job_dir(docs.sparkSession, "repeated-spans"))
+    discard(docs.sparkSession, folder)
+    return spans
 
 
 def without_repeats(docs: DataFrame, length: int = 200, keep_first: bool = True) -> DataFrame:
@@ -250,7 +273,10 @@ def without_repeats(docs: DataFrame, length: int = 200, keep_first: bool = True)
     bytes; ``kept`` is their text, without characters that a cut left incomplete.
     Null texts count as empty; ids are unique.
     """
-    spans = (repeated_spans(docs, length, keep_first).groupBy("doc_id")
+    found = repeated_spans(docs, length, keep_first)
+    gc.collect()  # with the search's tables gone, Spark drops their shuffle files before texts are shuffled again
+    docs.sparkSession._jvm.System.gc()
+    spans = (found.groupBy("doc_id")
              .agg(F.collect_set(F.struct("start", "stop")).alias("spans")))
     schema = T.StructType([T.StructField("doc_id", docs.schema["doc_id"].dataType),
                            *(T.StructField(c, T.LongType()) for c in ("n_bytes", "n_removed", "n_spans")),

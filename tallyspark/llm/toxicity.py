@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyspark.llm.common import slices, staged
+from tallyspark.llm.common import discard, slices, staged
 from tallyspark.session import job_dir
 
 #: Characters that stand in for a Latin letter: digits, signs, Cyrillic and Greek look-alikes.
@@ -137,10 +137,11 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> L
     the lexicon is empty.
     """
     spark = docs.sparkSession
+    folder = job_dir(spark, "toxicity-sample")
     known = (labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
              .dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample))
     rows = staged(docs.select("doc_id", "text").join(known, "doc_id").repartition(
-        spark.sparkContext.defaultParallelism), f"{job_dir(spark, 'toxicity')}/sample")
+        spark.sparkContext.defaultParallelism), folder)
     sizes = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
     if len(sizes) < 2:
         return Lexicon({})
@@ -168,6 +169,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> L
             yield pa.RecordBatch.from_arrays([*map(pa.array, columns), batch.column("toxic")], [*"abc", "toxic"])
 
     seen = rows.select("text", "toxic").mapInArrow(totals, "a double, b double, c double, toxic int").toPandas()
+    discard(spark, folder)
     lexicon.model = _fit(seen[["a", "b", "c"]].to_numpy(), seen["toxic"].to_numpy())
     return lexicon
 
