@@ -1,25 +1 @@
-"""Column expressions shared by the operators (all native Spark expressions)."""
-
-from tallyspark.functions.columns import (
-    anomaly_reason,
-    bucket_end,
-    bucket_index,
-    clean_direction,
-    device_identity,
-    direction_label,
-    short_label,
-    strip_blanks,
-    time_bucket,
-)
-
-__all__ = [
-    "anomaly_reason",
-    "bucket_end",
-    "bucket_index",
-    "clean_direction",
-    "device_identity",
-    "direction_label",
-    "short_label",
-    "strip_blanks",
-    "time_bucket",
-]
+"""Column expressions shared by operators."""

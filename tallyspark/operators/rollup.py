@@ -25,8 +25,9 @@ def _finish(keyed: DataFrame, count_col, minutes: int) -> DataFrame:
 
 def od_keys(od: DataFrame, minutes: int = BUCKET_MINUTES, keep: list[str] | None = None) -> DataFrame:
     """Usable OD rows mapped to their count-table key and whole count (plus ``keep`` columns)."""
-    usable = od.where(F.col("Category").isNotNull() & F.col("StartTime").isNotNull()
-                      & F.col("Count").isNotNull() & ~F.isnan("Count"))
+    # Counts are truncated toward zero before they are summed; one that is no whole number then is unusable.
+    whole = F.col("Count").try_cast("long")
+    usable = od.where(F.col("Category").isNotNull() & F.col("StartTime").isNotNull() & whole.isNotNull())
     port = "port" if "port" in od.columns else None
     return usable.select(
         *(keep or []),
@@ -34,8 +35,7 @@ def od_keys(od: DataFrame, minutes: int = BUCKET_MINUTES, keep: list[str] | None
         F.col("Category").alias("category"),
         time_bucket("StartTime", minutes).alias("start_time"),
         device_identity("DeviceID", port).alias("device_id"),
-        # Counts are truncated toward zero before they are summed.
-        F.col("Count").cast("long").alias("count"),
+        whole.alias("count"),
     )
 
 

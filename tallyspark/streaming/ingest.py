@@ -18,7 +18,8 @@ from tallyspark.schemas import BUCKET_MINUTES, KEY_COLUMNS
 from tallyspark.sources.table import path_exists
 
 FEED_KEYS = ["feed"] + KEY_COLUMNS
-ID_STRIDE = 1 << 40
+IDS_SCHEMA = ("feed string, direction string, category string, start_time timestamp_ntz, device_id string, "
+              "id bigint, batch_id bigint, day date")
 
 
 def _merge_batch(target: str):
@@ -28,15 +29,14 @@ def _merge_batch(target: str):
         batch.write.mode("overwrite").parquet(f"{target}/updates/batch_id={batch_id}")
         keys = batch.select(*FEED_KEYS).withColumn("day", F.to_date("start_time"))
         ids_root = f"{target}/ids"
+        fresh, highest = keys, 0
         if path_exists(spark, ids_root):
+            earlier = spark.read.schema(IDS_SCHEMA).parquet(ids_root).where(F.col("batch_id") < batch_id)
+            highest = earlier.agg(F.max("id")).first()[0] or 0
             days = [r["day"] for r in keys.select("day").distinct().collect()]
-            known = (spark.read.parquet(ids_root).where((F.col("batch_id") < batch_id) & F.col("day").isin(days))
-                     .select(*FEED_KEYS))
-            fresh = keys.join(known, FEED_KEYS, "left_anti")
-        else:
-            fresh = keys
-        # Ids of one batch share a high part, so batches never collide.
-        with_ids = fresh.withColumn("id", F.lit(batch_id * ID_STRIDE + 1) + F.monotonically_increasing_id())
+            fresh = keys.join(earlier.where(F.col("day").isin(days)).select(*FEED_KEYS), FEED_KEYS, "left_anti")
+        # Each batch counts on from the largest id of all earlier ones, so batches never collide.
+        with_ids = fresh.withColumn("id", F.lit(highest + 1) + F.monotonically_increasing_id())
         with_ids.write.mode("overwrite").partitionBy("day").parquet(f"{ids_root}/batch_id={batch_id}")
         batch.unpersist()
     return merge
@@ -60,7 +60,7 @@ def ingested_table(spark: SparkSession, target: str, minutes: int = BUCKET_MINUT
                                      "device_id string, count bigint")
     counts = spark.read.parquet(f"{target}/updates").groupBy(*FEED_KEYS).agg(
         F.max_by("count", "batch_id").alias("count"))
-    ids = spark.read.parquet(f"{target}/ids").select(*FEED_KEYS, "id")
+    ids = spark.read.schema(IDS_SCHEMA).parquet(f"{target}/ids").select(*FEED_KEYS, "id")
     joined = counts.join(ids, FEED_KEYS)
     return joined.withColumns({"end_time": bucket_end("start_time", minutes),
                                "interval": F.lit(float(minutes))}).select(*cols)

@@ -4,11 +4,12 @@ import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallyspark.functions.columns import anomaly_reason, device_identity, short_label, time_bucket
 from tallyspark.operators import describe, rollup, series
 from tallyspark.schemas import GATE_FEED_SCHEMA, OD_FEED_SCHEMA
-from tallyspark.sources.feeds import normalize_columns, prepare_od_feed
+from tallyspark.sources.feeds import apply_schema, prepare_od_feed
 
 DAY = dt.datetime(2024, 1, 1)
 
@@ -90,10 +91,25 @@ def test_combine_feeds_keeps_equal_keys_apart(spark):
     assert rollup.combine_feeds(rollup.rollup_od(od), rollup.rollup_gate(gate)).count() == 2
 
 
-def test_normalize_columns_matches_lowered_names(spark):
-    df = spark.createDataFrame([(1, 2, 3)], "`START TIME` int, `deviceID` int, other int")
-    assert normalize_columns(df, {"start_time": "StartTime", "deviceid": "DeviceID"}).columns == [
-        "StartTime", "DeviceID", "other"]
+def test_declared_columns_are_found_in_any_spelling(spark):
+    schema = T.StructType([T.StructField("StartTime", T.StringType()), T.StructField("device_id", T.LongType()),
+                           T.StructField("port", T.StringType())])
+    df = spark.createDataFrame([("7", "a", "b", "x.y")], ["Device ID", "STARTTIME", "Start Time", "odd.name"])
+    found = apply_schema(df, schema)
+    assert found.columns == ["StartTime", "device_id", "port", "Start Time", "odd.name"]
+    assert tuple(found.first()) == ("a", 7, None, "b", "x.y")
+    with pytest.raises(ValueError, match="StartTime"):
+        apply_schema(df.drop("STARTTIME"), schema)
+
+
+def test_counts_that_are_no_number_are_rejected(spark):
+    """Made-up feed rows: an infinite, a missing and an oversized count beside a good one."""
+    rows = [("A", "B", "car", "2025-04-01 08:01:00", c) for c in (float("inf"), None, 1e300, float("nan"), -2.9)]
+    feed = prepare_od_feed(spark.createDataFrame(
+        [(*r, "d", "s") for r in rows], "Origin string, Destination string, Category string, StartTime string, "
+        "Count double, DeviceID string, site string"))
+    assert [r["count"] for r in rollup.rollup_od(feed.rows).collect()] == [-2]
+    assert {r.reject_reason for r in feed.rejects.collect()} == {"null_count"} and feed.rejects.count() == 4
 
 
 def test_od_quarantine_reasons_in_order(spark):
