@@ -229,7 +229,7 @@ def class_model_scores(docs: DataFrame, learned: Column) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.arange(buckets, dtype=np.int32)), pa.array([row["slice"]] * buckets),
                      pa.array([word[p].tobytes() for p, _ in parts]), pa.array([p.astype(np.int32).tobytes() for p, _ in parts]),
-                     pa.array([seen[p].tobytes() for p, _ in parts]), pa.array([_pack(s) for _, s in parts])],
+                     pa.array([seen[p].tobytes() for p, _ in parts]), pa.array([s.tobytes() for _, s in parts])],
                     ["bucket", "slice", "words", "places", "seen", "states"])
 
     def answer(group: pa.Table) -> pa.Table:
@@ -239,7 +239,7 @@ def class_model_scores(docs: DataFrame, learned: Column) -> DataFrame:
         seen = np.concatenate([np.frombuffer(r["seen"], np.int32) for r in rows])
         size = [len(r["words"]) // 8 for r in rows]
         ends = np.cumsum(size)
-        state = np.concatenate([_unpack(r["states"], np.uint8, int(seen[e - n:e].sum())) for r, e, n in zip(rows, ends, size)])
+        state = np.concatenate([np.frombuffer(r["states"], np.uint8) for r in rows])
         unique, code = np.unique(word, return_inverse=True)
         total = np.bincount(code, seen, len(unique)).astype(np.int64)
         number = _numbered(unique, frequent)
@@ -268,9 +268,13 @@ def class_model_scores(docs: DataFrame, learned: Column) -> DataFrame:
         ask, "bucket int, slice long, words binary, places binary, seen binary, states binary")
         .groupBy("bucket").applyInArrow(answer, "slice long, stats array<long>, places binary, totals binary, kinds binary"),
         f"{folder}/answers")
-    stats = np.zeros(1 + STATES + STATES * CLASSES)
-    for row in answers.select(F.posexplode("stats").alias("at", "n")).groupBy("at").agg(F.sum("n").alias("n")).collect():
-        stats[row["at"]] = row["n"]
+
+    def added(group: pa.Table) -> pa.Table:
+        return pa.table({"stats": pa.array([np.sum(group.column("stats").to_pylist(), axis=0).tolist()])})
+
+    parts = (answers.where("stats is not null").select("stats", (F.spark_partition_id() % 16).alias("part"))
+             .groupBy("part").applyInArrow(added, "stats array<long>").collect())  # 16 rows at most
+    stats = np.sum([np.zeros(1 + STATES + STATES * CLASSES), *(row["stats"] for row in parts)], axis=0)
     distinct, once, flow = stats[0], stats[1:1 + STATES], stats[1 + STATES:].reshape(STATES, CLASSES)
     tokens = flow.sum()
     mass = flow.sum(axis=0)
