@@ -15,14 +15,16 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyspark.functions.columns import time_bucket
-from tallyspark.operators.quantile import DEFAULT_ACCURACY, exact_quantile, label_against, quantile_value
+from tallyspark.operators.quantile import DEFAULT_ACCURACY, approx_quantile, exact_quantile, label_against
 from tallyspark.operators.series import CHUNK_ROWS, forecast_contexts, group_column, regular_series
 from tallyspark.schemas import BUCKET_MINUTES
+from tallyspark.session import ensure_checkpoint_dir
 
 Forecaster = Callable[[Column, int], Column]
 
@@ -44,75 +46,34 @@ def seasonal_naive(period: int = 96) -> Forecaster:
     return forecast
 
 
-def quantile_point(levels: np.ndarray, quantiles: np.ndarray) -> np.ndarray:
-    """Point forecast from a quantile forecast: the level nearest the median."""
-    return quantiles[:, int(np.argmin(np.abs(np.asarray(levels) - 0.5)))]
+def network_forecaster(weights: DataFrame) -> Forecaster:
+    """Median forecast of a pretrained quantile network, run in Arrow batches.
 
-
-def empirical_quantile_model(levels: tuple[float, ...] = (0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9)):
-    """A probabilistic forecaster that predicts the quantiles of the context itself.
-
-    It needs no weights, so it is the fallback when no pretrained model can be
-    loaded.  Returns ``(levels, predict)`` where ``predict`` maps a
-    ``(batch, length)`` array to ``(batch, len(levels))`` quantiles.
-    """
-    lv = np.asarray(levels, dtype=np.float64)
-
-    def predict(batch: np.ndarray) -> np.ndarray:
-        return np.quantile(batch.astype(np.float64), lv, axis=1).T
-    return lv, predict
-
-
-def batch_forecaster(load_model: Callable[[], tuple], batch_size: int = 256) -> Forecaster:
-    """Forecaster backed by a quantile model run in batches on the executors.
-
-    ``load_model`` is called once per Python worker and returns
-    ``(levels, predict)``; ``predict`` maps a ``(batch, length)`` float array
-    to quantiles per level.  Spark's ``predict_batch_udf`` ships contexts to
-    the model in Arrow batches of ``batch_size``.
+    ``weights (param, shape, vals)`` holds one hidden layer, one output per
+    quantile level, and the levels.  The network sees the context divided by
+    one plus its mean size; the level nearest 0.5 is the forecast.  The few
+    parameters go to the tasks with the function.
     """
-    from pyspark.ml.functions import predict_batch_udf
-
-    from tallyspark.session import ship_library
-
-    def make_predict_fn():
-        levels, predict = load_model()
-
-        def fn(ctx: np.ndarray) -> np.ndarray:
-            return quantile_point(levels, predict(ctx)).astype(np.float64)
-        return fn
+    p = {r["param"]: np.array(r["vals"], np.float64).reshape(r["shape"]) for r in weights.collect()}
+    middle = int(np.argmin(np.abs(p["levels"] - 0.5)))
+    hidden, bias = p["hidden.weight"].T, p["hidden.bias"]
+    out, out_bias = p["out.weight"][middle], p["out.bias"][middle]
+
+    @F.pandas_udf(T.DoubleType())
+    def median(contexts: pd.Series) -> pd.Series:
+        if contexts.empty:
+            return pd.Series([], dtype="float64")
+        x = np.stack(contexts.to_numpy())
+        scale = 1 + np.abs(x).mean(axis=1)
+        return pd.Series(scale * (np.tanh(x / scale[:, None] @ hidden + bias) @ out + out_bias))
 
     def forecast(context: Column, length: int) -> Column:
-        from pyspark.sql import SparkSession
-
-        ship_library(SparkSession.getActiveSession())
-        udf = predict_batch_udf(make_predict_fn, return_type=T.DoubleType(), batch_size=batch_size,
-                                input_tensor_shapes=[[length]])
-        return udf(context.cast("array<float>"))
+        if length != len(hidden):
+            raise ValueError(f"the network needs contexts of {len(hidden)} values")
+        return median(context)
     return forecast
 
 
-def load_pretrained_quantile_model(name: str = "chronos"):
-    """Load a pretrained probabilistic forecaster, or the empirical fallback.
-
-    The pretrained model is used when its package and weights are installed on
-    the workers; otherwise the context's own quantiles stand in for it.
-    """
-    def load():
-        try:
-            from chronos import BaseChronosPipeline  # optional dependency
-        except ImportError:
-            return empirical_quantile_model()
-        pipeline = BaseChronosPipeline.from_pretrained(name)
-        levels = np.asarray(getattr(pipeline, "quantiles", [0.1, 0.5, 0.9]))
-
-        def predict(batch: np.ndarray) -> np.ndarray:
-            q, _ = pipeline.predict_quantiles(batch, prediction_length=1, quantile_levels=list(levels))
-            return np.asarray(q)[:, 0, :]
-        return levels, predict
-    return load
-
-
 def forecast_errors(df: DataFrame, by: str = "category", length: int = 256,
                     forecaster: Forecaster = context_median, minutes: int = BUCKET_MINUTES,
                     chunk_rows: int = CHUNK_ROWS) -> DataFrame:
@@ -129,34 +90,44 @@ def forecast_errors(df: DataFrame, by: str = "category", length: int = 256,
 
 
 def label_errors(errors: DataFrame, q: float = 0.99, exact: bool = True,
-                 accuracy: int = DEFAULT_ACCURACY, materialized: bool = False) -> DataFrame:
+                 accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
     """Flag errors at or above the shared ``q`` quantile of all errors.
 
-    For ``materialized`` (checkpointed) errors the exact threshold is selected
-    with :func:`~tallyspark.operators.quantile.exact_quantile`, which never
-    holds every error in one task; otherwise it is a scalar subquery.
+    The threshold and the labels both read ``errors``: checkpoint them before.
     """
-    if exact and materialized:
-        t = F.lit(exact_quantile(errors, "error", q)).cast("double")
-    else:
-        t = quantile_value(errors, "error", q, exact, accuracy)
+    t = F.lit(exact_quantile(errors, "error", q)).cast("double") if exact else approx_quantile(
+        errors, "error", q, accuracy)
     return errors.withColumn("is_anomaly", label_against("error", t))
 
 
 def threshold_summary(errors: DataFrame, q: float = 0.99) -> DataFrame:
     """One row: scored buckets, the shared threshold and flagged buckets."""
-    t = quantile_value(errors, "error", q)
+    t = F.lit(exact_quantile(errors, "error", q)).cast("double")
     return errors.agg(
         F.count(F.lit(1)).alias("scored_buckets"),
+        t.alias("threshold"),
         F.count_if(label_against("error", t)).alias("flagged_buckets"),
-    ).select("scored_buckets", t.alias("threshold"), "flagged_buckets")
+    )
 
 
 def forecast_verdicts(rows: DataFrame, labelled: DataFrame, by: str,
                       minutes: int = BUCKET_MINUTES) -> DataFrame:
-    """Rows of flagged buckets, each with its bucket's error as ``anomaly_score``."""
-    flagged = labelled.where("is_anomaly").select(by, F.col("start_time").alias("_bucket"),
-                                                   F.col("error").alias("anomaly_score"))
+    """Every row with ``is_anomaly`` (1/0) and, in a flagged bucket, its error as ``anomaly_score``, else 0.0."""
+    flagged = labelled.where("is_anomaly").select(by, F.col("start_time").alias("_bucket"), F.col("error").alias("_error"))
     grouped = group_column(rows, by) if by == "direction" else rows
     keyed = grouped.withColumn("_bucket", time_bucket("start_time", minutes))
-    return keyed.join(flagged, [by, "_bucket"]).drop("_bucket").withColumn("is_anomaly", F.lit(1))
+    return keyed.join(flagged, [by, "_bucket"], "left").withColumns({
+        "anomaly_score": F.coalesce("_error", F.lit(0.0)),
+        "is_anomaly": F.col("_error").isNotNull().cast("int"),
+    }).drop("_bucket", "_error")
+
+
+def detect_forecast(rows: DataFrame, by: str = "category", length: int = 256, q: float = 0.99,
+                    forecaster: Forecaster = context_median, exact: bool = True) -> DataFrame:
+    """Every row of ``rows`` with the verdict of its group's bucket.
+
+    Bucket errors are small but costly; they are written once for the threshold and the join.
+    """
+    ensure_checkpoint_dir(rows.sparkSession)
+    errors = forecast_errors(rows, by, length, forecaster).checkpoint()
+    return forecast_verdicts(rows, label_errors(errors, q, exact), by)

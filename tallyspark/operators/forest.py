@@ -1,18 +1,15 @@
 """Isolation forest (Liu, Ting and Zhou, ICDM 2008) on Spark.
 
-Fit: a pool of at most ``n_trees * max_samples`` rows is chosen by the
-smallest hash of each row's key, a uniform sample whose size does not grow
-with the data.  Every tree draws its own ``m = min(max_samples, n)`` rows from
-the pool without replacement and is grown to depth ``ceil(log2 m)``, each
-split at a uniform point between the node's smallest and largest value of a
-randomly chosen non-constant feature.  Growing 100 trees of 256 points is
-driver-sized work; the trees are broadcast for scoring.
-
-Score: ``2 ** (-mean path length / c(m))``.  Rows are scored per distinct
-feature vector (equal rows get equal scores by construction) and the scores
-are joined back.  The cut is the linear ``1 - contamination`` quantile of the
-training rows' scores, weighted by how many rows share each vector; a row is
-flagged when its score is strictly above it.
+Fit: every tree draws its own ``m = min(max_samples, n)`` rows from the whole
+table, those that hash lowest for this tree, and is grown to depth
+``ceil(log2 m)``, each split at a uniform point between the node's smallest
+and largest value of a randomly chosen non-constant feature.  Trees grow in
+parallel tasks; only their nodes reach the driver.
+
+Score: ``2 ** (-mean path length / c(m))``, computed where the row lies, once
+for equal rows of a batch.  The cut is the linear ``1 - contamination``
+quantile of the training rows' scores; a row is flagged when its score is
+strictly above it.
 """
 
 from __future__ import annotations
@@ -26,6 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyspark.operators.quantile import exact_quantile
+
 EULER_GAMMA = 0.5772156649
 
 
@@ -157,10 +156,10 @@ def score_column(model: IsolationForestModel):
     @F.pandas_udf(T.DoubleType())
     def score(*cols: pd.Series) -> pd.Series:
         x = np.column_stack([c.to_numpy(dtype=np.float64) for c in cols])
-        return pd.Series(packed.value.score(x))
-    # Marked nondeterministic only so that Catalyst does not push a filter on
-    # the score below the per-distinct-vector aggregate (which would run the
-    # model on every row); the scores themselves are deterministic.
+        distinct, back = np.unique(x, axis=0, return_inverse=True)
+        return pd.Series(packed.value.score(distinct)[back.reshape(-1)])
+    # Marked nondeterministic only so that Catalyst does not run the model a
+    # second time to filter by score; the scores themselves are deterministic.
     return score.asNondeterministic()
 
 
@@ -176,34 +175,41 @@ def fit_isolation_forest(df: DataFrame, cols: list[str] | None = None, key: str
                          n_trees: int = 100, max_samples: int = 256, seed: int = 42,
                          contamination: float = 0.05) -> IsolationForestModel:
     """Fit one forest over all rows of ``df`` on ``cols`` (default ``count``)."""
+    from tallyspark.session import ship_library
+
+    ship_library(df.sparkSession)
     cols = cols or ["count"]
     key_col = F.col(key) if key and key in df.columns else F.struct(*[F.col(c) for c in df.columns])
-    feats = feature_columns(cols)
-    # Smallest hashes first: a bounded uniform pool, planned as a map-side top-k.
-    pool = (df.select(F.xxhash64(F.lit(seed), key_col).alias("_h"), *feats)
-            .orderBy("_h").limit(n_trees * max_samples).drop("_h").collect())
-    if not pool:
+    n = df.count()
+    if not n:
         raise ValueError("cannot fit an isolation forest on no rows")
-    x = np.array([list(r) for r in pool], dtype=np.float64)
-    m = min(max_samples, len(x))
+    m = min(max_samples, n)
     max_depth = int(math.ceil(math.log2(max(m, 2))))
-    trees = []
-    for t in range(n_trees):
-        rng = np.random.default_rng([seed, t])
-        sample = rng.choice(len(x), size=m, replace=False)
-        trees.append(grow_tree(x[sample], rng, max_depth))
+    # Twice the wanted share of all hashes holds m rows for every tree, but for odds of about 1e-28.
+    limit = int(min(1.0, 2 * max_samples / n) * (2**63 - 1025))
+    draws = F.transform(F.sequence(F.lit(0), F.lit(n_trees - 1)),
+                        lambda t: F.struct(
+                            t.alias("tree"), F.shiftrightunsigned(F.xxhash64(F.lit(seed), t, F.col("_key")), 1).alias("hash")))
+    drawn = (df.select(key_col.alias("_key"), *feature_columns(cols))
+             .withColumn("_draw", F.explode(F.filter(draws, lambda d: d["hash"] <= limit)))
+             .select("_draw.*", *[f"_f{i}" for i in range(len(cols))]))
+
+    def grow(rows: pd.DataFrame) -> pd.DataFrame:
+        number = int(rows["tree"].iloc[0])
+        rows = rows.sort_values(list(rows.columns[1:])).head(m)
+        tree = grow_tree(rows.iloc[:, 2:].to_numpy(np.float64), np.random.default_rng([seed, number]), max_depth)
+        return pd.DataFrame({"tree": number, "node": range(len(tree["value"])), **tree})
+
+    nodes = (drawn.groupBy("tree").applyInPandas(
+        grow, "tree int, node int, feature long, threshold double, left long, right long, value double").toPandas())
+    trees = [{c: t[c].to_numpy() for c in ("feature", "threshold", "left", "right", "value")}
+             for _, t in nodes.sort_values(["tree", "node"]).groupby("tree")]
     model = IsolationForestModel(cols, m, max_depth, **_pack(trees))
-    scored = score_distinct(model, df)
-    cut = scored.agg(F.percentile("anomaly_score", F.lit(1.0 - contamination), F.col("_rows"))).first()[0]
-    model.cut = float(cut)
+    model.cut = exact_quantile(score_distinct(model, df), "anomaly_score", 1.0 - contamination, weight="_rows")
     return model
 
 
 def detect_isolation_forest(model: IsolationForestModel, df: DataFrame) -> DataFrame:
     """Add ``anomaly_score`` and ``is_anomaly`` (1 when strictly above the fitted cut)."""
-    feats = feature_columns(model.features)
-    names = [f"_f{i}" for i in range(len(feats))]
-    scores = score_distinct(model, df).drop("_rows")
-    keyed = df.withColumns({n: F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for n, c in zip(names, model.features)})
-    out = keyed.join(scores, names)
-    return out.withColumn("is_anomaly", (F.col("anomaly_score") > F.lit(model.cut)).cast("int")).drop(*names)
+    scored = df.withColumn("anomaly_score", score_column(model)(*feature_columns(model.features)))
+    return scored.withColumn("is_anomaly", (F.col("anomaly_score") > F.lit(model.cut)).cast("int"))

@@ -2,30 +2,51 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyspark.session import ensure_checkpoint_dir
+
 DEFAULT_ACCURACY = 100000
 
 
-def quantile_value(scores: DataFrame, col: str, q: float, exact: bool = True,
-                   accuracy: int = DEFAULT_ACCURACY, weight: str | None = None) -> Column:
-    """The ``q`` quantile of ``col`` as a scalar subquery (NULL and NaN left out).
+def approx_quantile(scores: DataFrame, col: str, q: float, accuracy: int = DEFAULT_ACCURACY) -> Column:
+    """The ``q`` quantile of ``col`` as a scalar subquery, from a sketch of bounded size.
 
-    ``exact`` interpolates linearly between sorted values at position
-    ``(n - 1) * q``, as ``percentile`` does; it keeps one entry per distinct
-    value.  The approximate form (``percentile_approx``) keeps a bounded
-    sketch with a rank error of about ``1 / accuracy``.  ``weight`` names a
-    frequency column for pre-aggregated input (exact only).
+    NULL and NaN are left out; the rank is off by about ``1 / accuracy`` of all rows.
     """
     clean = scores.where(F.col(col).isNotNull() & ~F.isnan(col))
-    if exact:
-        agg = F.percentile(col, F.lit(q), F.col(weight) if weight else F.lit(1))
-    else:
-        if weight:
-            raise ValueError("weights need the exact quantile")
-        agg = F.percentile_approx(col, F.lit(q), F.lit(accuracy))
-    return clean.agg(agg.alias("q")).scalar()
+    return clean.agg(F.percentile_approx(col, F.lit(q), F.lit(accuracy)).alias("q")).scalar()
+
+
+def exact_quantile(scores: DataFrame, col: str, q: float, weight: str | None = None) -> float | None:
+    """The ``q`` quantile of ``col``, linear between the values beside position ``(n - 1) * q``.
+
+    Distinct values are counted and laid out in ranges.  The driver gets one
+    total per range, which tells the ranges that hold the two ranks, and only
+    those are searched.  ``weight`` names a column that says how often a row
+    counts.  NULL and NaN are left out; without other values the result is None.
+    """
+    ensure_checkpoint_dir(scores.sparkSession)
+    counted = (scores.where(F.col(col).isNotNull() & ~F.isnan(col)).groupBy(F.col(col).cast("double").alias("value"))
+               .agg(F.sum(weight or F.lit(1)).alias("times")))
+    ranges = counted.repartitionByRange("value").withColumn("part", F.spark_partition_id()).checkpoint()
+    totals = ranges.groupBy("part").agg(F.sum("times").alias("times")).orderBy("part").collect()
+    n = sum(r["times"] for r in totals)
+    if not n:
+        return None
+    rank, rest = divmod((n - 1) * q, 1)
+    found = []
+    for wanted in (int(rank), min(int(rank) + 1, n - 1)):
+        before = 0
+        for part, times in totals:
+            if wanted < before + times:
+                break
+            before += times
+        upto = F.sum("times").over(Window.partitionBy("part").orderBy("value"))
+        found.append(ranges.where(F.col("part") == part).withColumn("upto", upto)
+                     .where(F.col("upto") > wanted - before).agg(F.min("value")).first()[0])
+    return found[0] + rest * (found[1] - found[0])
 
 
 def label_against(col: Column | str, threshold: Column) -> Column:
@@ -35,51 +56,3 @@ def label_against(col: Column | str, threshold: Column) -> Column:
     """
     c = F.col(col) if isinstance(col, str) else col
     return F.coalesce((threshold > 0) & ~F.isnan(c) & (c >= threshold), F.lit(False))
-
-
-def quantile_labels(scores: DataFrame, col: str, q: float = 0.99, exact: bool = True,
-                    accuracy: int = DEFAULT_ACCURACY, out: str = "is_anomaly") -> DataFrame:
-    """Add a boolean ``out`` flagging scores at or above the shared ``q`` quantile."""
-    t = quantile_value(scores, col, q, exact, accuracy)
-    return scores.withColumn(out, label_against(col, t))
-
-
-SELECTION_MIN_ROWS = 1_000_000
-SELECTION_ACCURACY = 1_000_000
-
-
-def exact_quantile(scores: DataFrame, col: str, q: float, min_rows: int = SELECTION_MIN_ROWS,
-                   accuracy: int = SELECTION_ACCURACY) -> float | None:
-    """Exact linear ``q`` quantile of ``col`` without holding every value in one task.
-
-    ``percentile`` keeps one entry per distinct value in a single task, which
-    does not fit for billions of distinct scores.  Here a sketch
-    (``percentile_approx``, rank error about ``n / accuracy``) brackets the two
-    order statistics the interpolation needs, one count gives the rank of the
-    bracket's lower edge, and only the values inside the bracket (about
-    ``4 n / accuracy`` of them) are ordered, by a bounded top-k.  If the bracket
-    misses, the plain ``percentile`` is used.  Small inputs use it directly.
-    """
-    clean = scores.where(F.col(col).isNotNull() & ~F.isnan(col)).select(F.col(col).cast("double").alias("v"))
-    n = clean.count()
-    if n == 0:
-        return None
-    if n < min_rows:
-        return clean.agg(F.percentile("v", F.lit(q))).first()[0]
-    pos = (n - 1) * q
-    k = int(pos)
-    frac = pos - k
-    eps = 2.0 / accuracy
-    lo_q, hi_q = max(0.0, q - eps), min(1.0, q + eps)
-    lo, hi = clean.agg(F.percentile_approx("v", F.array(F.lit(lo_q), F.lit(hi_q)), F.lit(accuracy))).first()[0]
-    stats = clean.agg(F.count_if(F.col("v") < lo).alias("below"),
-                      F.count_if((F.col("v") >= lo) & (F.col("v") <= hi)).alias("inside")).first()
-    below, inside = stats["below"], stats["inside"]
-    need = k - below + 2
-    if below > k or below + inside < k + 2 or need > 4 * n / accuracy + 16:
-        return clean.agg(F.percentile("v", F.lit(q))).first()[0]
-    window = (clean.where((F.col("v") >= lo) & (F.col("v") <= hi)).orderBy("v").limit(need)
-              .collect())
-    a = window[k - below]["v"]
-    b = window[k - below + 1]["v"] if k + 1 < n else a
-    return a + frac * (b - a)

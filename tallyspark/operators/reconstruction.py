@@ -128,10 +128,6 @@ def limit_blas_threads() -> None:
                 break
 
 
-def _sigmoid(z: np.ndarray) -> np.ndarray:
-    return 0.5 * (np.tanh(0.5 * z) + 1.0)
-
-
 def load_lstm_weights(weights: DataFrame) -> LstmWeights:
     """Build the network from rows ``(param, shape, vals)`` (row-major values).
 

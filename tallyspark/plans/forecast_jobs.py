@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyspark.operators import forecast, report
 from tallyspark.plans import inputs
+from tallyspark.plans.seasonal_jobs import group_modes
 from tallyspark.schemas import REPORT_COLUMNS
 from tallyspark.session import ensure_checkpoint_dir
 from tallyspark.sources.counts import feature_table
@@ -15,11 +19,7 @@ def forecast_report_of(features: DataFrame, by: str = "category", length: int =
                        forecaster: forecast.Forecaster = forecast.context_median,
                        exact: bool = True) -> DataFrame:
     """Feature rows in buckets with the largest forecast errors, with reasons."""
-    # Bucket errors are small but costly; write them once for the threshold and the join.
-    ensure_checkpoint_dir(features.sparkSession)
-    errors = forecast.forecast_errors(features, by, length, forecaster).checkpoint()
-    labelled = forecast.label_errors(errors, q, exact, materialized=True)
-    scored = forecast.forecast_verdicts(features, labelled, by)
+    scored = forecast.detect_forecast(features, by, length, q, forecaster, exact)
     return report.anomaly_report(scored).select(*REPORT_COLUMNS)
 
 
@@ -27,7 +27,7 @@ def forecast_errors(spark: SparkSession, data_dir: str, length: int = 256) -> Da
     """Context-median forecast error of every scored category bucket, with its flag."""
     ensure_checkpoint_dir(spark)
     errors = forecast.forecast_errors(inputs.counts(spark, data_dir), "category", length).checkpoint()
-    return forecast.label_errors(errors, materialized=True)
+    return forecast.label_errors(errors)
 
 
 def forecast_threshold(spark: SparkSession, data_dir: str, length: int = 256) -> DataFrame:
@@ -58,9 +58,15 @@ def approx_forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_report_of(feature_table(inputs.counts(spark, data_dir)), "category", exact=False)
 
 
-def pretrained_forecast_report(spark: SparkSession, data_dir: str, model: str = "chronos") -> DataFrame:
-    """Forecast-error report from a pretrained quantile forecaster run as batch inference."""
-    fc = forecast.batch_forecaster(forecast.load_pretrained_quantile_model(model))
-    return forecast_report_of(feature_table(inputs.counts(spark, data_dir)), "category", forecaster=fc)
+def pretrained_forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Anomaly report from the errors of a pretrained quantile network per category."""
+    network = forecast.network_forecaster(inputs.forecast_weights(spark, data_dir))
+    return forecast_report_of(feature_table(inputs.counts(spark, data_dir)), "category", forecaster=network)
 
 
+def forecast_report_both_modes(spark: SparkSession, data_dir: str, mode: str = "both") -> DataFrame:
+    """Forecast-error reports for the groupings of ``mode``, labelled by ``group_mode``."""
+    features = feature_table(inputs.counts(spark, data_dir))
+    return reduce(DataFrame.unionByName, [
+        forecast_report_of(features, by).select(F.lit(by).alias("group_mode"), *REPORT_COLUMNS)
+        for by in group_modes(mode)])

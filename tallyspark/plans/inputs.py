@@ -36,3 +36,8 @@ def sites(spark: SparkSession, data_dir: str) -> DataFrame:
 def lstm_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weights of the pretrained sequence network, one row per parameter."""
     return spark.read.parquet(table_path(data_dir, "lstm_weights"))
+
+
+def forecast_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weights of the pretrained forecast network, one row per parameter."""
+    return spark.read.parquet(table_path(data_dir, "forecast_weights"))

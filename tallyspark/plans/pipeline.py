@@ -2,14 +2,17 @@
 
 ``fit`` returns a model that can score new data; ``detect`` gives every row
 ``anomaly_score`` and ``is_anomaly``.  The two neural methods only load
-weights when fitted.  ``run_pipeline`` is the detect-and-explain run;
+weights when fitted.  ``detect_and_explain`` is the main run;
 ``profile_tables`` and ``anomaly_tables`` are the descriptive and anomaly
 dashboard jobs.
 """
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Iterable
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +23,8 @@ from tallyspark.schemas import REPORT_COLUMNS
 from tallyspark.session import ensure_checkpoint_dir
 from tallyspark.sources.counts import feature_table
 
-METHODS = ("seasonal", "isolation_forest", "lstm", "forecast")
+METHODS = ("seasonal", "isolation_forest", "reconstruction", "forecast")
+log = logging.getLogger(__name__)
 
 
 @dataclass
@@ -33,17 +37,22 @@ class DetectorModel:
 
 def fit(df: DataFrame, method: str = "seasonal", by: str = "category", cols: list[str] | None = None,
         weights: DataFrame | None = None, **options) -> DetectorModel:
-    """Fit a detector; unknown methods raise."""
+    """Fit a detector; unknown methods raise.
+
+    ``weights`` is the weight table of the method's network.  Reconstruction
+    needs one; forecasting takes the median of the context without it.
+    """
     if method == "seasonal":
         return DetectorModel(method, by, seasonal.fit_seasonal(df, by, options.pop("period", 96)), options)
     if method == "isolation_forest":
         return DetectorModel(method, by, forest.fit_isolation_forest(df, cols or ["count"], **options))
-    if method == "lstm":
+    if method == "reconstruction":
         if weights is None:
-            raise ValueError("the lstm method needs a weight table")
+            raise ValueError("the reconstruction method needs a weight table")
         return DetectorModel(method, by, reconstruction.load_lstm_weights(weights), options)
     if method == "forecast":
-        return DetectorModel(method, by, options.pop("forecaster", forecast.context_median), options)
+        network = forecast.context_median if weights is None else forecast.network_forecaster(weights)
+        return DetectorModel(method, by, network, options)
     raise ValueError(f"unknown method {method!r}; use one of {METHODS}")
 
 
@@ -53,48 +62,31 @@ def detect(model: DetectorModel, df: DataFrame) -> DataFrame:
         return seasonal.detect_new(model.state, df)
     if model.method == "isolation_forest":
         return forest.detect_isolation_forest(model.state, df)
-    if model.method == "lstm":
+    if model.method == "reconstruction":
         return reconstruction.reconstruction_scores(df, model.state, model.by, **model.options)
-    if model.method == "forecast":
-        length = model.options.get("length", 256)
-        errors = forecast.forecast_errors(df, model.by, length, model.state)
-        labelled = forecast.label_errors(errors, model.options.get("q", 0.99))
-        flagged = forecast.forecast_verdicts(df, labelled, model.by)
-        keys = [c for c in ("id",) if c in df.columns]
-        if not keys:
-            raise ValueError("forecast detection needs an id column to attach verdicts")
-        hits = flagged.select("id", F.col("anomaly_score").alias("_s"))
-        out = df.join(hits, "id", "left")
-        return out.withColumns({"anomaly_score": F.coalesce("_s", F.lit(0.0)),
-                                "is_anomaly": F.when(F.col("_s").isNotNull(), 1).otherwise(0)}).drop("_s")
-    raise ValueError(f"unknown method {model.method!r}")
-
-
-def detect_by_modes(features: DataFrame, mode: str = "category", method: str = "seasonal",
-                    weights: DataFrame | None = None) -> DataFrame:
-    """Detect per grouping of ``mode``, labelled by ``group_mode``.
-
-    Only the seasonal model depends on the grouping, so the forest is fitted
-    once and reused for every mode.
-    """
-    shared = fit(features, method, "category", weights=weights) if method == "isolation_forest" else None
-    out = None
-    for by in group_modes(mode):
-        model = shared or fit(features, method, by, weights=weights)
-        if model.method != "seasonal":
-            model.by = by
-        scored = detect(model, features).withColumn("group_mode", F.lit(by))
-        out = scored if out is None else out.unionByName(scored)
-    return out
+    return forecast.detect_forecast(df, model.by, forecaster=model.state, **model.options)
+
 
+def detect_and_explain(counts: DataFrame, methods: Iterable[str] = METHODS, mode: str = "both",
+                       weights: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Flagged rows with reasons, for each of ``methods`` and each grouping of ``mode``.
 
-def run_pipeline(counts: DataFrame, method: str = "seasonal", mode: str = "category",
-                 weights: DataFrame | None = None) -> DataFrame:
-    """Features, detection and the report; in ``both`` mode the category report."""
-    features = feature_table(counts)
-    by = group_modes(mode)[0]
-    scored = detect(fit(features, method, by, weights=weights), features)
-    return report.anomaly_report(scored).select(*REPORT_COLUMNS)
+    ``weights`` maps methods to their weight tables.  The forest does not depend
+    on the grouping and is fitted once.  The numbers of flagged rows are logged.
+    """
+    ensure_checkpoint_dir(counts.sparkSession)
+    features, modes, reports = feature_table(counts), group_modes(mode), []
+    for method in methods:
+        model = None
+        for by in modes:
+            if model is None or method != "isolation_forest":
+                model = fit(features, method, by, weights=(weights or {}).get(method))
+            reports.append(report.anomaly_report(detect(model, features)).select(
+                F.lit(method).alias("method"), F.lit(by).alias("group_mode"), *REPORT_COLUMNS))
+    found = reduce(DataFrame.unionByName, reports).checkpoint()
+    for row in found.groupBy("method", "group_mode").count().collect():
+        log.info("%s by %s: %d rows flagged", *row)
+    return found
 
 
 def profile_tables(counts: DataFrame) -> dict[str, DataFrame]:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyspark.operators import forecast, forest, reconstruction, seasonal
-from tallyspark.operators.quantile import label_against, quantile_value
+from tallyspark.operators.quantile import exact_quantile, label_against
 
 DAY = dt.datetime(2024, 1, 1)
 
@@ -55,7 +55,7 @@ def test_seasonal_scores_new_rows_by_fitted_phase(spark):
 
 def quantile_threshold(spark, values):
     df = spark.createDataFrame([(float(v),) for v in values], "s double")
-    t = quantile_value(df, "s", 0.99)
+    t = F.lit(exact_quantile(df, "s", 0.99))
     out = df.withColumn("flag", label_against("s", t)).agg(F.first(t).alias("t"), F.count_if("flag").alias("n"))
     return out.first()
 
@@ -188,10 +188,38 @@ def test_reconstruction_matches_scalar_network(spark):
 
 
 @pytest.mark.parametrize("q", [0.99, 0.5, 0.0, 1.0])
-def test_exact_quantile_selection_matches_percentile(spark, q):
-    from tallyspark.operators.quantile import exact_quantile
+def test_exact_quantile_matches_percentile(spark, q):
     rng = np.random.default_rng(3)
     vals = np.concatenate([rng.normal(0, 1, 20000), np.full(500, 2.5), [np.nan]])
     df = spark.createDataFrame([(float(v),) for v in vals], "s double")
     direct = df.where(~F.isnan("s")).agg(F.percentile("s", F.lit(q))).first()[0]
-    assert exact_quantile(df, "s", q, min_rows=10, accuracy=2000) == pytest.approx(direct, abs=1e-12)
+    assert exact_quantile(df, "s", q) == pytest.approx(direct, abs=1e-12)
+
+
+def test_exact_quantile_of_heavy_ties(spark):
+    df = spark.createDataFrame([(1.0, 6), (5.0, 3), (9.0, 1), (None, 50), (math.nan, 50)], "s double, times long")
+    assert exact_quantile(df, "s", 0.5, weight="times") == 1.0
+    assert exact_quantile(df, "s", 0.6, weight="times") == pytest.approx(1 + 0.4 * 4)
+    assert exact_quantile(df, "s", 0.95, weight="times") == pytest.approx(5 + 0.55 * 4)
+    assert exact_quantile(df.where("s is null"), "s", 0.5) is None
+
+
+def test_network_forecast(spark):
+    weights = spark.createDataFrame([
+        ("hidden.weight", [1, 2], [0.5, 1.0]), ("hidden.bias", [1], [0.25]), ("out.weight", [3, 1], [9.0, 2.0, 9.0]),
+        ("out.bias", [3], [9.0, 0.5, 9.0]), ("levels", [3], [0.1, 0.5, 0.9])],
+        "param string, shape array<int>, vals array<double>")
+    errors = forecast.forecast_errors(counts_frame(spark, [1, 3, 7]), length=2,
+                                      forecaster=forecast.network_forecaster(weights))
+    want = 3 * (2 * math.tanh(0.5 / 3 + 3 / 3 + 0.25) + 0.5)
+    assert errors.first().forecast == pytest.approx(want)
+
+
+def test_forest_draws_from_the_whole_table(spark):
+    """With one row in each tree's sample of two from far apart, splits must reach both halves."""
+    df = spark.range(20000).select("id", (F.col("id") % 2 * 1000 + F.col("id") % 7).alias("count"))
+    model = forest.fit_isolation_forest(df, ["count"], n_trees=20, max_samples=64)
+    assert model.sample_size == 64 and model.feature.shape[0] == 20
+    assert len(set(model.threshold[:, 0])) == 20
+    plan = forest.detect_isolation_forest(model, df)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Join" not in plan
