@@ -26,6 +26,8 @@ from pyspark.sql import types as T
 from tallyspark.operators.quantile import exact_quantile
 
 EULER_GAMMA = 0.5772156649
+#: The largest double below 2**63, where the hashes that draw rows end.
+HASHES = 2.0**63 - 1024
 
 
 def average_path_length(k) -> np.ndarray:
@@ -185,13 +187,19 @@ def fit_isolation_forest(df: DataFrame, cols: list[str] | None = None, key: str
         raise ValueError("cannot fit an isolation forest on no rows")
     m = min(max_samples, n)
     max_depth = int(math.ceil(math.log2(max(m, 2))))
-    # Twice the wanted share of all hashes holds m rows for every tree, but for odds of about 1e-28.
-    limit = int(min(1.0, 2 * max_samples / n) * (2**63 - 1025))
+    # Every tree takes each row with the same chance, high enough for twice the rows it needs (it gets
+    # fewer than m once in about 1e28 fits).  One hash first rules out the rows that no tree takes.
+    share = min(1.0, 2 * max_samples / n)
+    any_tree = min(1.0, n_trees * share)
+
+    def drawn_hash(tree):
+        return F.shiftrightunsigned(F.xxhash64(F.lit(seed), tree, F.col("_key")), 1)
+
     draws = F.transform(F.sequence(F.lit(0), F.lit(n_trees - 1)),
-                        lambda t: F.struct(
-                            t.alias("tree"), F.shiftrightunsigned(F.xxhash64(F.lit(seed), t, F.col("_key")), 1).alias("hash")))
+                        lambda t: F.struct(t.alias("tree"), drawn_hash(t).alias("hash")))
     drawn = (df.select(key_col.alias("_key"), *feature_columns(cols))
-             .withColumn("_draw", F.explode(F.filter(draws, lambda d: d["hash"] <= limit)))
+             .where(drawn_hash(F.lit(-1)) <= int(any_tree * HASHES))
+             .withColumn("_draw", F.explode(F.filter(draws, lambda d: d["hash"] <= int(share / any_tree * HASHES))))
              .select("_draw.*", *[f"_f{i}" for i in range(len(cols))]))
 
     def grow(rows: pd.DataFrame) -> pd.DataFrame:
