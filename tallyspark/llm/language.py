@@ -117,9 +117,16 @@ def fit_languages(texts: list[str], labels: list[str], epochs: int = 8, rate: fl
 
 
 def learn_languages(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel | None:
-    """Fit on at most ``sample`` rows of ``docs (doc_id, text, lang)`` with a language; None without any."""
-    rows = (docs.where("lang is not null and text is not null").select("doc_id", "text", "lang")
-            .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).toPandas())
+    """Fit on at most ``sample`` rows of ``docs (doc_id, text, lang)`` with a language; None without any.
+
+    Takes the ids that hash lowest.  Rows far above the expected cut are left out
+    first, so that tasks do not each send a whole sample of texts to the driver.
+    """
+    known = docs.where("lang is not null")
+    share = min(1.0, 1.5 * sample / max(1, known.count()))
+    order = F.xxhash64("doc_id")
+    rows = (known.where("text is not null").where(order <= (2 * share - 1) * 2.0**63)
+            .select("doc_id", "text", "lang").orderBy(order, "doc_id").limit(sample).toPandas())
     return fit_languages(rows["text"].tolist(), rows["lang"].tolist()) if len(rows) else None
 
 
