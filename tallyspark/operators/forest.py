@@ -26,8 +26,6 @@ from pyspark.sql import types as T
 from tallyspark.operators.quantile import exact_quantile
 
 EULER_GAMMA = 0.5772156649
-#: The largest double below 2**63, where the hashes that draw rows end.
-HASHES = 2.0**63 - 1024
 
 
 def average_path_length(k) -> np.ndarray:
@@ -198,8 +196,8 @@ def fit_isolation_forest(df: DataFrame, cols: list[str] | None = None, key: str
     draws = F.transform(F.sequence(F.lit(0), F.lit(n_trees - 1)),
                         lambda t: F.struct(t.alias("tree"), drawn_hash(t).alias("hash")))
     drawn = (df.select(key_col.alias("_key"), *feature_columns(cols))
-             .where(drawn_hash(F.lit(-1)) <= int(any_tree * HASHES))
-             .withColumn("_draw", F.explode(F.filter(draws, lambda d: d["hash"] <= int(share / any_tree * HASHES))))
+             .where(drawn_hash(F.lit(-1)) <= any_tree * 2.0**63)
+             .withColumn("_draw", F.explode(F.filter(draws, lambda d: d["hash"] <= share / any_tree * 2.0**63)))
              .select("_draw.*", *[f"_f{i}" for i in range(len(cols))]))
 
     def grow(rows: pd.DataFrame) -> pd.DataFrame:
