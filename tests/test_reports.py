@@ -5,7 +5,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tallyspark.plans import dashboard_jobs, describe_jobs, forecast_jobs, forest_jobs, reconstruction_jobs, seasonal_jobs
+from tallyspark.plans import (
+    dashboard_jobs,
+    describe_jobs,
+    forecast_jobs,
+    forest_jobs,
+    ingest_jobs,
+    reconstruction_jobs,
+    seasonal_jobs,
+)
 
 
 def scores(df):
@@ -53,3 +61,11 @@ def test_pretrained_forecasts_follow_the_weight_table(spark, data_root):
     found = {round(r.anomaly_score, 4) for r in forecast_jobs.pretrained_forecast_report(spark, d).collect()}
     assert found and found <= want
     assert max(found) == pytest.approx(max(errors), abs=1e-3)
+
+
+def test_append_reports_its_rows(spark, data_root, caplog):
+    d = f"{data_root}/sf0.001"
+    with caplog.at_level("INFO", "tallyspark"):
+        after = ingest_jobs.append_counts(spark, d).count()
+    added = after - spark.read.parquet(f"{d}/traffic_counts.parquet").count()
+    assert added > 0 and f"{added} rows appended" in caplog.messages
