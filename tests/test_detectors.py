@@ -216,7 +216,7 @@ def test_network_forecast(spark):
 
 
 def test_forest_draws_from_the_whole_table(spark):
-    """With one row in each tree's sample of two from far apart, splits must reach both halves."""
+    """Trees draw different rows of a large table, and rows are scored without a shuffle."""
     df = spark.range(20000).select("id", (F.col("id") % 2 * 1000 + F.col("id") % 7).alias("count"))
     model = forest.fit_isolation_forest(df, ["count"], n_trees=20, max_samples=64)
     assert model.sample_size == 64 and model.feature.shape[0] == 20
