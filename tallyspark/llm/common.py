@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 #: ASCII white space: what separates words in most operators.
 SPACES = bytes([0x20, *range(0x09, 0x0E)])
-_BASE = 0x9E3779B97F4A7C15
+#: Odd factor of the rolling hashes.
+HASH_BASE = 0x9E3779B97F4A7C15
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -78,8 +79,9 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 @cache
-def _byte_values() -> np.ndarray:
-    return mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
+def byte_values() -> np.ndarray:
+    """What each byte adds to a rolling hash."""
+    return mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(HASH_BASE))
 
 
 @cache
@@ -88,7 +90,7 @@ def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
         steps = np.full(1 << bits, base, np.uint64)
         steps[0] = 1
         return np.multiply.accumulate(steps)
-    return run(_BASE), run(pow(_BASE, -1, 1 << 64))
+    return run(HASH_BASE), run(pow(HASH_BASE, -1, 1 << 64))
 
 
 class SpanHashes:
@@ -97,7 +99,7 @@ class SpanHashes:
     def __init__(self, data: np.ndarray):
         up, self._down = _powers(max(16, int(len(data)).bit_length()))
         self._sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_byte_values()[data] * up[:len(data)], out=self._sums[1:])
+        np.cumsum(byte_values()[data] * up[:len(data)], out=self._sums[1:])
 
     def __call__(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         """Equal spans have equal hashes wherever they lie."""
@@ -149,7 +151,7 @@ def shingles(text_words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     value = np.zeros(len(at), np.uint64)
     padded = np.concatenate((hashes, np.zeros(size, np.uint64)))
     for i in range(size):
-        value = (value + np.where(left > i, padded[at + i], np.uint64(i + 1))) * np.uint64(_BASE)
+        value = (value + np.where(left > i, padded[at + i], np.uint64(i + 1))) * np.uint64(HASH_BASE)
     value = mix(value)
     for a, b in zip(offsets[:-1], offsets[1:]):
         value[a:b].sort()

@@ -20,15 +20,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tallyspark.llm.common import SpanHashes, discard, slices, staged, text_offsets
+from tallyspark.llm.common import HASH_BASE, SpanHashes, byte_values, discard, slices, staged, text_offsets
 from tallyspark.session import job_dir
 
 #: Bytes of an anchor.
 ANCHOR = 32
 #: Surroundings cut from a text at a time.
 ROWS = 4096
-#: Surroundings sorted together; larger groups are first split by what they share.
-BLOCK = 512
 
 
 def _slide(values: np.ndarray, width: int, least: np.ufunc) -> np.ndarray:
@@ -86,74 +84,44 @@ def _surroundings(batches: Iterator[pa.RecordBatch], length: int, schema: pa.Sch
                 schema=schema)
 
 
-def _rank(values: np.ndarray) -> np.ndarray:
-    """Dense ranks of values below 2 ** 44, sorted together with their places."""
-    bits = np.uint64(int(values.size).bit_length())
-    packed = (values.ravel() << bits) | np.arange(values.size, dtype=np.uint64)
-    packed.sort()
-    rank = np.zeros(values.size, np.uint64)
-    order = packed & ((np.uint64(1) << bits) - np.uint64(1))
-    packed >>= bits
-    rank[order[1:]] = np.cumsum(packed[1:] != packed[:-1])
-    return rank.reshape(values.shape)
+def _repeats(near: np.ndarray, start: np.ndarray, stop: np.ndarray, length: int,
+             keep_first: bool) -> tuple[np.ndarray, np.ndarray]:
+    """First and last column of each row at which a ``length``-byte window repeats in another row; -1 for none.
 
-
-def _order(near: np.ndarray, first: int, last: int, length: int) -> np.ndarray:
-    """Rank in suffix order, by ``length`` bytes, of the suffixes at columns first..last - 1.
-
-    Ranks by 5 bytes come from reading them as one number; each further step
-    joins the ranks of two neighbouring stretches.
+    Walks from the last column to the first and keeps the rows in suffix order:
+    a stable sort by the byte in front turns the order of one column into that of
+    the next.  In suffix order rows with equal windows are neighbours.  Among
+    them, all but the smallest position have a longest previous factor of at
+    least ``length``; with ``keep_first`` only those count.  Rows come in the
+    order of their positions.  Windows outside start..stop take no part.
     """
-    rows, width = near.shape
-    known = 5
-    width -= known - 1
-    value = np.zeros((rows, width), np.uint64)
-    for i in range(known):
-        value = (value << np.uint64(8)) | near[:, i:i + width]
-    rank = _rank(value)
-    bits = np.uint64(int(near.size).bit_length())
-    while known < length:
-        step = min(known, length - known)
-        pair = (rank[:, :width - step] << bits) | rank[:, step:]
-        width -= step
-        known += step
-        rank = _rank(pair[:, first:last] if known == length else pair)
-    return rank.astype(np.int64)
-
-
-def _matches(near: np.ndarray, group: np.ndarray, first: int, last: int,
-             length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Which suffixes at columns first..last - 1 match an earlier, and which a later row of their group.
-
-    This is the longest-previous-factor test: among the suffixes smaller and
-    larger in order, the nearest one from an earlier row shares most.  Within
-    equal ``length``-byte ranks rows stay in input order, so the previous one is
-    that neighbour, and beyond them no match is long enough.
-    """
-    rows = len(near)
-    earlier, later = np.zeros((2, rows, last - first), bool)
-    if rows > BLOCK and last - first > 1:
-        middle = (first + last) // 2
-        for a, b in ((first, middle), (middle, last)):
-            shared = np.ascontiguousarray(near[:, b - 1:a + length])
-            part = np.unique(shared.view(f"V{shared.shape[1]}").ravel(), return_inverse=True)[1]
-            order = np.argsort(part, kind="stable")
-            for same in np.split(order, np.flatnonzero(np.diff(part[order])) + 1):
-                if len(same) > 1:
-                    found = _matches(near[same], group[same], a, b, length)
-                    earlier[same, a - first:b - first], later[same, a - first:b - first] = found
-        return earlier, later
-    if last - first == 1:
-        view = np.ascontiguousarray(near[:, first:first + length]).view(f"V{length}")
-        rank = np.unique(view.ravel(), return_inverse=True)[1][:, None]
-    else:
-        rank = _order(near, first, last, length)
-    place = (rank * (last - first) + np.arange(last - first)) * rows + group[:, None]
-    order = np.argsort(place.ravel(), kind="stable")
-    same = np.diff(place.ravel()[order]) == 0
-    earlier.ravel()[order[1:][same]] = True
-    later.ravel()[order[:-1][same]] = True
-    return earlier, later
+    columns = np.ascontiguousarray(near.T)
+    enter = byte_values()
+    base = np.uint64(HASH_BASE)
+    leave = enter * np.uint64(pow(HASH_BASE, length, 1 << 64))
+    window = np.zeros(len(near), np.uint64)  # rolling hash, which tells whether neighbours share the whole window
+    order = np.arange(len(near))
+    first, last = np.full((2, len(near)), -1)
+    for at in range(len(columns) - 1, -1, -1):
+        order = order[np.argsort(columns[at][order], kind="stable")]
+        window = window * base + enter[columns[at]]
+        if at + length > len(columns):
+            continue
+        if at + length < len(columns):
+            window -= leave[columns[at + length]]
+        rows = order[((start <= at) & (stop >= at + length))[order]]
+        if not len(rows):
+            continue
+        value = window[rows]
+        runs = np.flatnonzero(np.concatenate(([True], value[1:] != value[:-1])))
+        size = np.diff(np.append(runs, len(rows)))
+        if keep_first:
+            hit = rows[rows > np.repeat(np.minimum.reduceat(rows, runs), size)]
+        else:
+            hit = rows[np.repeat(size > 1, size)]
+        first[hit] = at
+        last[hit] = np.maximum(last[hit], at)
+    return first, last
 
 
 def _spans(batches: Iterator[pa.RecordBatch], length: int, keep_first: bool,
@@ -163,26 +131,12 @@ def _spans(batches: Iterator[pa.RecordBatch], length: int, keep_first: bool,
 
     def spans(table: pa.Table) -> pa.RecordBatch:
         near = np.frombuffer(b"".join(table.column("near").to_pylist()), np.uint8).reshape(len(table), -1)
-        key = table.column("key").to_numpy()
-        group = np.concatenate(([0], np.cumsum(np.diff(key) != 0)))
-        earlier, later = np.zeros((2, len(table), before + 1), bool)
-        starts = np.searchsorted(group, np.arange(group[-1] + 2))
-        first = 0
-        while first < len(table):  # whole groups, about a block at a time
-            last = int(starts[max(np.searchsorted(starts, first + BLOCK, side="right") - 1, group[first] + 1)])
-            earlier[first:last], later[first:last] = _matches(
-                near[first:last], group[first:last] - group[first], 0, before + 1, length)
-            first = last
-        hit = earlier if keep_first else earlier | later
-        start = np.arange(before + 1)
-        hit &= start >= table.column("start").to_numpy()[:, None]
-        hit &= start + length <= table.column("stop").to_numpy()[:, None]
-        some = hit.any(axis=1)
-        at = table.column("at").to_numpy() - before
-        first, last = at + hit.argmax(axis=1), at + before - hit[:, ::-1].argmax(axis=1) + length
+        first, last = _repeats(near, table.column("start").to_numpy(), table.column("stop").to_numpy(),
+                               length, keep_first)
+        at = table.column("at").to_numpy() - before  # windows of one row all hold its anchor, so they form one span
         return pa.RecordBatch.from_arrays(
-            [table.column("doc_id").combine_chunks(), pa.array(first.astype(np.int32)),
-             pa.array(last.astype(np.int32))], schema=schema).filter(pa.array(some))
+            [table.column("doc_id").combine_chunks(), pa.array((at + first).astype(np.int32)),
+             pa.array((at + last + length).astype(np.int32))], schema=schema).filter(pa.array(last >= 0))
 
     held: list[pa.RecordBatch] = []
     for batch in batches:

@@ -38,7 +38,8 @@ def made_up_rows():
 
     shared = [text(n) for n in (180, 190, 200, 230, 400)]
     rows = [(i, text(draw.randrange(300)) + draw.choice(shared) + text(draw.randrange(300))) for i in range(60)]
-    return rows + [(70, "z" * 700), (71, "ab" * 400), (72, "z" * 199), (73, None), (74, ""), (75, shared[4]), (76, shared[4])]
+    return rows + [(70, "z" * 700), (71, "ab" * 400), (72, "z" * 199), (73, None), (74, ""), (75, shared[4]), (76, shared[4]),
+                   (77, shared[3][:199]), (78, shared[3][:199] + "\0"), (79, shared[3][:199] + "\0")]
 
 
 @pytest.mark.parametrize("keep_first", [True, False])
@@ -48,15 +49,20 @@ def test_spans_match_all_windows(spark, keep_first):
     assert result(without_repeats(docs, keep_first=keep_first)) == expected(rows, 200, keep_first)
 
 
-def test_large_groups_are_split_exactly(monkeypatch):
+@pytest.mark.parametrize("keep_first", [True, False])
+def test_repeats_among_surroundings(keep_first):
     draw = np.random.default_rng(1)
     near = np.tile(draw.integers(97, 99, 368, np.uint8), (50, 1))
     near[np.arange(50), draw.integers(0, 368, 50)] = 0
-    group = np.arange(50) // 30
-    whole = repeated_passages._matches(near, group, 0, 169, 200)
-    monkeypatch.setattr(repeated_passages, "BLOCK", 4)
-    split = repeated_passages._matches(near, group, 0, 169, 200)
-    assert all((a == b).all() for a, b in zip(whole, split)) and whole[0].any()
+    start, stop = draw.integers(0, 60, 50), draw.integers(300, 369, 50)
+    found = repeated_passages._repeats(near, start, stop, 200, keep_first)
+    for row in range(50):
+        hits = [at for at in range(start[row], stop[row] - 199)
+                if any((near[row, at:at + 200] == near[other, at:at + 200]).all()
+                       and start[other] <= at <= stop[other] - 200
+                       for other in range(row if keep_first else 50) if other != row)]
+        assert (found[0][row], found[1][row]) == ((hits[0], hits[-1]) if hits else (-1, -1))
+    assert (found[1] >= 0).any()
 
 
 def test_empty_table(spark):
