@@ -84,20 +84,26 @@ def byte_values() -> np.ndarray:
     return mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(HASH_BASE))
 
 
-@cache
-def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
-    def run(base: int) -> np.ndarray:
-        steps = np.full(1 << bits, base, np.uint64)
-        steps[0] = 1
-        return np.multiply.accumulate(steps)
-    return run(HASH_BASE), run(pow(HASH_BASE, -1, 1 << 64))
+_power_tables = (np.zeros(0, np.uint64), np.zeros(0, np.uint64))
+
+
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """At least ``size`` powers of the hash factor and of its inverse; only the longest tables are kept."""
+    global _power_tables
+    if len(_power_tables[0]) < size:
+        def run(base: int) -> np.ndarray:
+            steps = np.full(1 << max(16, size.bit_length()), base, np.uint64)
+            steps[0] = 1
+            return np.multiply.accumulate(steps, out=steps)
+        _power_tables = run(HASH_BASE), run(pow(HASH_BASE, -1, 1 << 64))
+    return _power_tables
 
 
 class SpanHashes:
     """64-bit hashes of any spans of one byte array, each in constant time."""
 
     def __init__(self, data: np.ndarray):
-        up, self._down = _powers(max(16, int(len(data)).bit_length()))
+        up, self._down = _powers(len(data) + 1)
         self._sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(byte_values()[data] * up[:len(data)], out=self._sums[1:])
 

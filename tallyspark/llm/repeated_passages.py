@@ -25,6 +25,8 @@ from tallyspark.session import job_dir
 
 #: Bytes of an anchor.
 ANCHOR = 32
+#: Bytes of text worked on at a time; hashing needs many times as much memory.
+SLICE = 1 << 20
 #: Surroundings cut from a text at a time.
 ROWS = 4096
 
@@ -40,7 +42,7 @@ def _slide(values: np.ndarray, width: int, least: np.ufunc) -> np.ndarray:
 def _anchors(batches: Iterator[pa.RecordBatch], length: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """Anchors of every window: their hash, the hash of their surroundings, and where they are."""
     choices = length - ANCHOR + 1
-    for batch in slices(batches):
+    for batch in slices(batches, max_bytes=SLICE):
         data, ends = text_offsets(batch.column("text"))
         if len(data) < length:
             continue
@@ -64,7 +66,7 @@ def _anchors(batches: Iterator[pa.RecordBatch], length: int, schema: pa.Schema)
 def _surroundings(batches: Iterator[pa.RecordBatch], length: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """The bytes around the listed anchors of each text, padded so that anchors line up."""
     before = length - ANCHOR
-    for batch in slices(batches):
+    for batch in slices(batches, max_bytes=SLICE):
         data, ends = text_offsets(batch.column("text"))
         lists = batch.column("anchors")
         count = np.diff(lists.offsets.to_numpy())
@@ -156,7 +158,7 @@ def _spans(batches: Iterator[pa.RecordBatch], length: int, keep_first: bool,
 
 def _cut(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """Each text without its spans, and what was removed."""
-    for batch in slices(batches):
+    for batch in slices(batches, max_bytes=SLICE):
         texts = batch.column("text").cast(pa.large_binary()).fill_null(b"").to_pylist()
         kept, removed, runs = [], [], []
         for text, spans in zip(texts, batch.column("spans").to_pylist()):
