@@ -198,7 +198,10 @@ def repeated_spans(docs: DataFrame, length: int = 200, keep_first: bool = True)
 
     schema = fields(doc_id, ("at", T.IntegerType()), ("key", T.LongType()), ("around", T.LongType()))
     anchors = staged(texts.mapInArrow(partial(_anchors, length=length, schema=to_arrow_schema(schema)), schema),
-                     f"{folder}/anchors")
+                     f"{folder}/all-anchors")
+    found_again = staged(anchors.groupBy("key").count().where("count > 1").select("key"), f"{folder}/keys")
+    anchors = staged(anchors.join(found_again, "key", "left_semi"), f"{folder}/anchors")
+    discard(docs.sparkSession, f"{folder}/all-anchors")
     classes = staged(anchors.groupBy("key", "around").agg(F.count("*").alias("copies"),
                                                           F.min(F.struct("doc_id", "at")).alias("first")),
                      f"{folder}/classes")
