@@ -92,6 +92,14 @@ def _states(classes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.where(latest >= 0, 1 + 2 * classes[latest] + adjacent, 0).astype(np.uint8)
 
 
+def count_cells(word: np.ndarray, state: np.ndarray, states: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct ``word * states + state`` in order, and how often each occurs.
+
+    However frequent a word is, it has at most ``states`` of them.
+    """
+    return np.unique(word * np.int64(states) + state, return_counts=True)
+
+
 def exchange_classes(pairs: np.ndarray, classes: int = CLASSES, passes: int = 8) -> np.ndarray:
     """Class of each word, from counts ``pairs[before, after]``, by exchange clustering.
 
@@ -222,15 +230,19 @@ def class_model_scores(docs: DataFrame, learned: Column) -> DataFrame:
                 place = np.empty(len(order), np.int64)
                 place[order] = np.arange(len(order))
                 use = np.repeat(use, sizes)
-                state = state[use][np.argsort(place[code[use]], kind="stable")]
+                cell, times = count_cells(place[code[use]], state[use], STATES)
                 cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
-                marks = np.concatenate(([0], np.cumsum(seen[order])))
-                parts = [(order[a:b], state[marks[a]:marks[b]]) for a, b in zip(cuts[:-1], cuts[1:])]
+                marks = np.searchsorted(cell, cuts * STATES)
+                parts = [(order[a:b], cell[c:d] - a * STATES, times[c:d])
+                         for a, b, c, d in zip(cuts[:-1], cuts[1:], marks[:-1], marks[1:])]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.arange(buckets, dtype=np.int32)), pa.array([row["slice"]] * buckets),
-                     pa.array([word[p].tobytes() for p, _ in parts]), pa.array([p.astype(np.int32).tobytes() for p, _ in parts]),
-                     pa.array([seen[p].tobytes() for p, _ in parts]), pa.array([s.tobytes() for _, s in parts])],
-                    ["bucket", "slice", "words", "places", "seen", "states"])
+                     pa.array([word[p].tobytes() for p, _, _ in parts]),
+                     pa.array([p.astype(np.int32).tobytes() for p, _, _ in parts]),
+                     pa.array([seen[p].tobytes() for p, _, _ in parts]),
+                     pa.array([c.astype(np.int32).tobytes() for _, c, _ in parts]),
+                     pa.array([t.astype(np.int32).tobytes() for _, _, t in parts])],
+                    ["bucket", "slice", "words", "places", "seen", "cells", "times"])
 
     def answer(group: pa.Table) -> pa.Table:
         """Count and class of a bucket's words for each slice, and what the bucket adds to the model's counts."""
@@ -239,19 +251,21 @@ def class_model_scores(docs: DataFrame, learned: Column) -> DataFrame:
         seen = np.concatenate([np.frombuffer(r["seen"], np.int32) for r in rows])
         size = [len(r["words"]) // 8 for r in rows]
         ends = np.cumsum(size)
-        state = np.concatenate([np.frombuffer(r["states"], np.uint8) for r in rows])
         unique, code = np.unique(word, return_inverse=True)
         total = np.bincount(code, seen, len(unique)).astype(np.int64)
         number = _numbered(unique, frequent)
         kind = np.where(number >= 0, classes[number] if len(classes) else 0, 0)
-        owner = np.repeat(code, seen)
+        cell = np.concatenate([np.frombuffer(r["cells"], np.int32) + (e - n) * np.int64(STATES)
+                               for r, e, n in zip(rows, ends, size)])
+        owner, state = code[cell // STATES], cell % STATES
+        times = np.concatenate([np.frombuffer(r["times"], np.int32) for r in rows])
         for first in range(0, len(unique), 1 << 16):  # other words: the class that their states suit best
             last = min(first + (1 << 16), len(unique))
             mine = (owner >= first) & (owner < last)
-            table = np.bincount((owner[mine] - first) * STATES + state[mine], minlength=(last - first) * STATES)
+            table = np.bincount((owner[mine] - first) * STATES + state[mine], times[mine], (last - first) * STATES)
             best = (table.reshape(-1, STATES) @ fit).argmax(axis=1)
             kind[first:last] = np.where(number[first:last] >= 0, kind[first:last], best)
-        flow = np.bincount(state * np.int64(CLASSES) + kind[owner], minlength=STATES * CLASSES)
+        flow = np.bincount(state * CLASSES + kind[owner], times, STATES * CLASSES)
         once = np.bincount(state[total[owner] == 1], minlength=STATES)
         stats = np.concatenate(([int((total > 0).sum())], once, flow)).astype(np.int64)
         cut = [slice(e - n, e) for e, n in zip(ends, size)]
@@ -265,7 +279,7 @@ def class_model_scores(docs: DataFrame, learned: Column) -> DataFrame:
     # Chance of each class after each state, from the frequent words alone, to place the others.
     fit = _class_fit(packed, frequent, classes)
     answers = staged(packed.drop("doc_ids").mapInArrow(
-        ask, "bucket int, slice long, words binary, places binary, seen binary, states binary")
+        ask, "bucket int, slice long, words binary, places binary, seen binary, cells binary, times binary")
         .groupBy("bucket").applyInArrow(answer, "slice long, stats array<long>, places binary, totals binary, kinds binary"),
         f"{folder}/answers")
 

@@ -3,10 +3,11 @@
 import math
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyspark.llm.class_model import class_model_scores, document_likelihoods
+from tallyspark.llm.class_model import class_model_scores, count_cells, document_likelihoods
 
 
 def test_base_score_by_hand(spark):
@@ -32,3 +33,9 @@ def test_held_out_texts_are_likelier_than_under_frequencies(spark, data_root):
     base, score = (document_likelihoods(spark, f"{data_root}/sf0.01").where("held_out")
                    .agg(F.sum("base_score"), F.sum("score")).first())
     assert score > 0.96 * base
+
+
+def test_frequent_word_sends_few_counts():
+    """A word that fills a whole slice sends one count for each state, not one for each occurrence."""
+    cells, times = count_cells(np.zeros(100_000, int), np.arange(100_000) % 3, 61)
+    assert cells.tolist() == [0, 1, 2] and times.sum() == 100_000
