@@ -17,6 +17,8 @@ from tallyspark.session import job_dir
 
 #: Elements whose content is not text to read.
 SILENT = frozenset("script style noscript template textarea select option button svg math iframe object title head".split())
+#: What a head can hold; anything else ends it, as its end tag may be left out.
+HEAD_PARTS = frozenset("head title meta link base script style noscript template".split())
 #: Elements around the main text rather than in it.
 ASIDE = frozenset("nav header footer aside form dialog menu".split())
 #: Words in a class, id or role that say the same.
@@ -84,11 +86,15 @@ def parse(html: str) -> Page:
 
     at = 0
     for token in _TOKEN.finditer(html):
+        if silent == "head" and html[at:token.start()].strip():
+            silent = None
         if not silent and token.start() > at:
             text.append(html[at:token.start()])
             linked += link * (token.start() - at)
         at = token.end()
         name = (token["name"] or "").lower()
+        if silent == "head" and name and not token["close"] and name not in HEAD_PARTS:
+            silent = None
         if silent:
             silent = None if token["close"] and name == silent else silent
             continue
@@ -121,7 +127,7 @@ def parse(html: str) -> Page:
                         above.aside or name in ASIDE or (name not in ("html", "body") and bool(words & ASIDE_WORDS)))
             page.nodes.append(node)
             open_.append(node)
-    if not silent:
+    if not silent or silent == "head":
         text.append(html[at:])
     finish()
     return page

@@ -28,3 +28,9 @@ def test_host_agrees_on_path(spark):
     found = {r.page_id: (r.text, r.n_chars) for r in extract_pages(pages).collect()}
     assert found[4] == ("Short.", 6) and found[5] == ("", 0) and found[6] == ("plain", 5)
     assert extract_pages(pages.limit(0)).collect() == []
+
+
+def test_head_without_end_tag():
+    start = "<!doctype html><html><head><meta charset=utf-8><title>t</title><script>x</script><link href=a>"
+    for body in ("<body><p>Some text.</p>", "<p>Some text.", "Some text."):
+        assert main_text(parse(start + body), None) == "Some text."
