@@ -1,8 +1,7 @@
 """Scores of texts under a class-based bigram model learned from the corpus.
 
-Frequent words are put into classes by exchange clustering; every other word joins
-the class that fits the contexts it was seen in.  A token then depends on the class
-of the latest frequent word before it:
+Every learned word has a class, found by exchange clustering.  A token depends on
+the class of the word directly before it:
 
     P(w | state) = P(class of w | state) * P(w | class of w)
 
@@ -10,11 +9,14 @@ smoothed with word frequencies, and with room for unseen words.
 
 The vocabulary grows with the corpus, so no task holds it.  Documents are packed
 into slices with a dictionary each.  Slices send their words to buckets by hash;
-a bucket sees all counts and contexts of its words and answers with count and class.
+a bucket sees all counts and neighbours of its words and answers with count and
+class.  The most frequent words are clustered first, in one place; around their
+classes, all other words are clustered in rounds of exchanges.
 """
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,16 +24,24 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
-from tallyspark.llm.common import mix, slices, staged, words
+from tallyspark.llm.common import discard, mix, slices, staged, words
 from tallyspark.session import job_dir
 
 CLASSES = 30
-#: A frequent word makes up at least this share of the tokens, so there are at most 4,000.
+#: Rounds of exchanges over all other words; in each, half of them may move.
+ROUNDS = 6
+#: A word whose classes the rounds start from makes up at least this share of the tokens, so there are at most 4,000.
 FREQUENT = 1 / 4000
 #: Weight of the class model against plain word frequencies.
 CLASS_WEIGHT = 0.8
-STATES = 1 + 2 * CLASSES
+#: What a token depends on: the start of a text, the class of the word before, or that this word is unseen.
+STATES = CLASSES + 2
+UNSEEN = CLASSES + 1
+#: What is counted of a word's neighbours: the state before it, the class after it, and the word itself after it.
+CELLS = 2 * CLASSES + 2
+TWICE = CELLS - 1
 _END = mix(np.array([7], np.uint64))[0]
 
 
@@ -85,19 +95,72 @@ def _latest(frequent: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.where(latest >= np.repeat(np.cumsum(sizes) - sizes, sizes), latest, -1)
 
 
-def _states(classes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """What each token depends on: the latest known class before it, and whether it is adjacent; 0 for none."""
-    latest = _latest(classes >= 0, sizes)
-    adjacent = latest == np.arange(len(latest)) - 1
-    return np.where(latest >= 0, 1 + 2 * classes[latest] + adjacent, 0).astype(np.uint8)
+def _before(token: np.ndarray, sizes: np.ndarray, start: int) -> np.ndarray:
+    """What stands before each token in the same document; ``start`` for the first ones."""
+    before = np.concatenate(([start], token[:-1]))
+    before[np.cumsum(sizes) - sizes] = start
+    return before
 
 
-def count_cells(word: np.ndarray, state: np.ndarray, states: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct ``word * states + state`` in order, and how often each occurs.
+def count_cells(code: np.ndarray, sizes: np.ndarray, learned: np.ndarray,
+                kind: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct ``word * CELLS + cell`` of the learned texts in order, and how often each occurs.
 
-    However frequent a word is, it has at most ``states`` of them.
+    ``kind`` is the class of each word, or -1.  However frequent a word is, it
+    has at most ``CELLS`` of them.
     """
-    return np.unique(word * np.int64(states) + state, return_counts=True)
+    use = np.repeat(learned, sizes)
+    before = _before(code, sizes, -1)
+    state = np.where(before >= 0, kind[before] + 1, 0)
+    twice = before == code
+    follows = use & (before >= 0) & ~twice & (kind[code] >= 0)
+    return np.unique(np.concatenate((
+        code[use] * np.int64(CELLS) + np.where(twice, TWICE, state)[use],
+        before[follows] * np.int64(CELLS) + CLASSES + 1 + kind[code[follows]])), return_counts=True)
+
+
+def _gain(counts: np.ndarray) -> np.ndarray:
+    return counts * np.log(np.maximum(counts, 1))
+
+
+def exchange_round(word: np.ndarray, cell: np.ndarray, times: np.ndarray, old: np.ndarray, joint: np.ndarray) -> np.ndarray:
+    """The class of each word that makes the class bigrams likeliest while all other words stay.
+
+    ``times`` counts the ``cell`` of each ``word``, in the order of words; ``old``
+    has the words' classes, or -1; ``joint[state, class]`` counts all class bigrams.
+    """
+    best = np.zeros(len(old), np.int64)
+    step = 1 << 11
+    diagonal = np.arange(1, CLASSES + 1), np.arange(CLASSES)
+    for first in range(0, len(old), step):
+        size = min(step, len(old) - first)
+        part = slice(*np.searchsorted(word, (first, first + size)))
+        w, c, n = word[part] - first, cell[part], times[part].astype(float)
+        table = np.bincount(w * CELLS + c, n, size * CELLS).reshape(size, CELLS)
+        before, after, own = table[:, :CLASSES + 1], table[:, CLASSES + 1:TWICE], table[:, TWICE:]
+        had = old[first:first + size]
+        held = (had[:, None] == np.arange(CLASSES)).astype(float)  # 1 at the class that the word leaves
+
+        both = before[:, 1:] + after + own
+        rest = joint[diagonal] - held * both
+        value = _gain(rest + both) - _gain(rest)
+        for chosen, counts, other, shift in ((c <= CLASSES, joint, after, 1),
+                                             ((c > CLASSES) & (c < TWICE), joint[1:].T, before[:, 1:], 0)):
+            at, near, k = w[chosen], c[chosen] - (0 if shift else CLASSES + 1), n[chosen, None]
+            rest = counts[near] - held[at] * k
+            inner = near - shift == had[at]  # a neighbour's class that the word leaves has lost its other side too
+            rest[inner & (had[at] >= 0)] -= (other * (1 - held))[at[inner & (had[at] >= 0)]]
+            change = _gain(rest + k) - _gain(rest)
+            change[(near - shift)[:, None] == np.arange(CLASSES)] = 0  # counted with both sides above
+            np.add.at(value, at, change)
+        for total, mine in ((joint[1:].sum(axis=1), after.sum(axis=1, keepdims=True) + own),
+                            (joint.sum(axis=0), before.sum(axis=1, keepdims=True) + own)):
+            rest = total - held * mine
+            value -= _gain(rest + mine) - _gain(rest)
+        choice = value.argmax(axis=1)
+        stay = (had >= 0) & (value[np.arange(size), had] >= value.max(axis=1) - 1e-6)
+        best[first:first + size] = np.where(stay, had, choice)
+    return best
 
 
 def exchange_classes(pairs: np.ndarray, classes: int = CLASSES, passes: int = 8) -> np.ndarray:
@@ -109,9 +172,6 @@ def exchange_classes(pairs: np.ndarray, classes: int = CLASSES, passes: int = 8)
     size = len(pairs)
     member = np.arange(size) % classes
 
-    def gain(counts: np.ndarray) -> np.ndarray:
-        return counts * np.log(np.maximum(counts, 1))
-
     pairs = pairs.astype(float)
     joint = np.zeros((classes, classes))
     np.add.at(joint, (member[:, None], member[None]), pairs)
@@ -127,11 +187,11 @@ def exchange_classes(pairs: np.ndarray, classes: int = CLASSES, passes: int = 8)
             joint[:, old] -= before
             joint[old, old] -= own
             rows, columns = joint.sum(axis=1), joint.sum(axis=0)
-            value = (gain(joint + after) - gain(joint)).sum(axis=1) + (gain(joint + before[:, None]) - gain(joint)).sum(axis=0)
+            value = (_gain(joint + after) - _gain(joint)).sum(axis=1) + (_gain(joint + before[:, None]) - _gain(joint)).sum(axis=0)
             diagonal = np.diag(joint)
-            value += (gain(diagonal + after + before + own) - gain(diagonal + after) - gain(diagonal + before)
-                      + gain(diagonal))
-            value -= gain(rows + after.sum() + own) - gain(rows) + gain(columns + before.sum() + own) - gain(columns)
+            value += (_gain(diagonal + after + before + own) - _gain(diagonal + after) - _gain(diagonal + before)
+                      + _gain(diagonal))
+            value -= _gain(rows + after.sum() + own) - _gain(rows) + _gain(columns + before.sum() + own) - _gain(columns)
             new = int(value.argmax()) if value.max() > value[old] + 1e-6 else old
             joint[new] += after
             joint[:, new] += before
@@ -193,6 +253,37 @@ def _pair_counts(packed: DataFrame, frequent: np.ndarray) -> np.ndarray:
     return pairs.reshape(len(frequent), -1)
 
 
+def _flow(kind: np.ndarray, state: np.ndarray, use: np.ndarray) -> np.ndarray:
+    """How often each class comes up in each state."""
+    use = use & (kind >= 0)
+    return np.bincount(state[use] * np.int64(CLASSES) + kind[use], minlength=STATES * CLASSES)
+
+
+def _added(found: DataFrame, size: int) -> np.ndarray:
+    """Sum of the arrays in ``flow``."""
+    def add(group: pa.Table) -> pa.Table:
+        return pa.table({"flow": pa.array([np.sum(group.column("flow").to_pylist(), axis=0).tolist()])})
+
+    parts = (found.where("flow is not null").select("flow", (F.spark_partition_id() % 16).alias("part"))
+             .groupBy("part").applyInArrow(add, "flow array<long>").collect())  # 16 rows at most
+    return np.sum([np.zeros(size), *(row["flow"] for row in parts)], axis=0)
+
+
+def _with_answers(packed: DataFrame, answers: DataFrame) -> PandasCogroupedOps:
+    """Each slice with what the buckets say about its words."""
+    return packed.groupBy("slice").cogroup(answers.where("slice is not null").drop("distinct").groupBy("slice"))
+
+
+def _answered(row: dict, answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Count and class of each word of a slice; 0 and -1 for words never learned."""
+    total, kind = np.zeros((2, len(row["words"]) // 8), np.int64)
+    for part in answers.to_pylist():
+        place = np.frombuffer(part["places"], np.int32)
+        total[place] = np.frombuffer(part["totals"], np.int64)
+        kind[place] = np.frombuffer(part["kinds"], np.int8)
+    return total, kind
+
+
 def class_model_scores(docs: DataFrame, learned: Column) -> DataFrame:
     """``doc_id, n_tokens, n_known, train_tokens, base_score, score`` for every row of ``docs``.
 
@@ -213,39 +304,49 @@ def class_model_scores(docs: DataFrame, learned: Column) -> DataFrame:
         _slices, T.StructType([T.StructField(*f) for f in fields]))
         .withColumn("slice", F.monotonically_increasing_id()), f"{folder}/slices")
     frequent = _frequent_words(packed)
-    classes = exchange_classes(_pair_counts(packed, frequent)) if len(frequent) else np.zeros(0, int)
+    first_classes = exchange_classes(_pair_counts(packed, frequent)) if len(frequent) else np.zeros(0, int)
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    slim = packed.drop("doc_ids")
+
+    def ask(row: dict, kind: np.ndarray) -> pa.Table:
+        """A slice's words by bucket, with their neighbours' classes, and its class bigrams."""
+        sizes, learned, code = _read(row)
+        word, seen = np.frombuffer(row["words"], np.int64), np.frombuffer(row["seen"], np.int32)
+        bucket = (word.view(np.uint64) >> np.uint64(20)) % np.uint64(buckets)
+        order = np.argsort(bucket, kind="stable")
+        place = np.empty(len(order), np.int64)
+        place[order] = np.arange(len(order))
+        cell, times = count_cells(place[code], sizes, learned, kind[order])
+        cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
+        marks = np.searchsorted(cell, cuts * CELLS)
+        parts = [(order[a:b], cell[c:d] - a * CELLS, times[c:d])
+                 for a, b, c, d in zip(cuts[:-1], cuts[1:], marks[:-1], marks[1:]) if b > a]
+        flow = _flow(kind[code], _before(kind[code] + 1, sizes, 0), np.repeat(learned, sizes))
+
+        def column(values: Iterator[np.ndarray], kind: type) -> pa.Array:
+            return pa.array([None, *(v.astype(kind).tobytes() for v in values)], pa.binary())
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each slice's words by bucket, with the states in which they were learned."""
+        return pa.table({
+            "flow": pa.array([flow.tolist()] + [None] * len(parts), pa.list_(pa.int64())),
+            "bucket": pa.array([None, *np.flatnonzero(np.diff(cuts)).tolist()], pa.int32()),
+            "slice": pa.array([row["slice"]] * (len(parts) + 1), pa.int64()),
+            "words": column((word[p] for p, _, _ in parts), np.int64), "places": column((p for p, _, _ in parts), np.int32),
+            "seen": column((seen[p] for p, _, _ in parts), np.int32), "kinds": column((kind[p] for p, _, _ in parts), np.int8),
+            "cells": column((c for _, c, _ in parts), np.int32), "times": column((t for _, _, t in parts), np.int32)})
+
+    def ask_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                sizes, use, code = _read(row)
-                word, seen = np.frombuffer(row["words"], np.int64), np.frombuffer(row["seen"], np.int32)
-                number = _numbered(word, frequent)
-                known = np.where(number >= 0, classes[number] if len(classes) else -1, -1)
-                state = _states(known[code], sizes)
-                bucket = (word.view(np.uint64) >> np.uint64(20)) % np.uint64(buckets)
-                order = np.argsort(bucket, kind="stable")
-                place = np.empty(len(order), np.int64)
-                place[order] = np.arange(len(order))
-                use = np.repeat(use, sizes)
-                cell, times = count_cells(place[code[use]], state[use], STATES)
-                cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
-                marks = np.searchsorted(cell, cuts * STATES)
-                parts = [(order[a:b], cell[c:d] - a * STATES, times[c:d])
-                         for a, b, c, d in zip(cuts[:-1], cuts[1:], marks[:-1], marks[1:])]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.arange(buckets, dtype=np.int32)), pa.array([row["slice"]] * buckets),
-                     pa.array([word[p].tobytes() for p, _, _ in parts]),
-                     pa.array([p.astype(np.int32).tobytes() for p, _, _ in parts]),
-                     pa.array([seen[p].tobytes() for p, _, _ in parts]),
-                     pa.array([c.astype(np.int32).tobytes() for _, c, _ in parts]),
-                     pa.array([t.astype(np.int32).tobytes() for _, _, t in parts])],
-                    ["bucket", "slice", "words", "places", "seen", "cells", "times"])
+                number = _numbered(np.frombuffer(row["words"], np.int64), frequent)
+                kind = np.where(number >= 0, first_classes[number] if len(frequent) else -1, -1)
+                yield from ask(row, kind).to_batches()
+
+    def ask_again(left: pa.Table, right: pa.Table) -> pa.Table:
+        row = left.to_pylist()[0]
+        return ask(row, _answered(row, right)[1])
 
     def answer(group: pa.Table) -> pa.Table:
-        """Count and class of a bucket's words for each slice, and what the bucket adds to the model's counts."""
+        """Count and class of a bucket's words for each slice, and how many words were learned."""
         rows = group.to_pylist()
         word = np.concatenate([np.frombuffer(r["words"], np.int64) for r in rows])
         seen = np.concatenate([np.frombuffer(r["seen"], np.int32) for r in rows])
@@ -253,59 +354,75 @@ def class_model_scores(docs: DataFrame, learned: Column) -> DataFrame:
         ends = np.cumsum(size)
         unique, code = np.unique(word, return_inverse=True)
         total = np.bincount(code, seen, len(unique)).astype(np.int64)
-        number = _numbered(unique, frequent)
-        kind = np.where(number >= 0, classes[number] if len(classes) else 0, 0)
-        cell = np.concatenate([np.frombuffer(r["cells"], np.int32) + (e - n) * np.int64(STATES)
+        old = np.zeros(len(unique), np.int64)
+        old[code] = np.concatenate([np.frombuffer(r["kinds"], np.int8) for r in rows])
+        cell = np.concatenate([np.frombuffer(r["cells"], np.int32) + (e - n) * np.int64(CELLS)
                                for r, e, n in zip(rows, ends, size)])
-        owner, state = code[cell // STATES], cell % STATES
         times = np.concatenate([np.frombuffer(r["times"], np.int32) for r in rows])
-        for first in range(0, len(unique), 1 << 16):  # other words: the class that their states suit best
-            last = min(first + (1 << 16), len(unique))
-            mine = (owner >= first) & (owner < last)
-            table = np.bincount((owner[mine] - first) * STATES + state[mine], times[mine], (last - first) * STATES)
-            best = (table.reshape(-1, STATES) @ fit).argmax(axis=1)
-            kind[first:last] = np.where(number[first:last] >= 0, kind[first:last], best)
-        flow = np.bincount(state * CLASSES + kind[owner], times, STATES * CLASSES)
-        once = np.bincount(state[total[owner] == 1], minlength=STATES)
-        stats = np.concatenate(([int((total > 0).sum())], once, flow)).astype(np.int64)
+        cell, at = np.unique(code[cell // CELLS] * CELLS + cell % CELLS, return_inverse=True)
+        sums = np.bincount(at, times, len(cell))
+        kind = exchange_round(cell // CELLS, cell % CELLS, sums, old, joint)
+        # If all moved at once, neighbours would keep changing sides together.
+        turns = mix(unique.view(np.uint64) + np.uint64(turn // 2)) % np.uint64(2) == turn % 2
+        kind = np.where((old < 0) | turns & (_numbered(unique, frequent) < 0), kind, old)
+        # Words that hardly ever stand beside a classed one start apart, or they could not be told apart later.
+        beside = np.bincount(cell // CELLS, sums * ((cell % CELLS > 0) & (cell % CELLS < TWICE)), len(unique))
+        apart = (old < 0) & (4 * beside <= total)
+        kind[apart] = mix(unique[apart].view(np.uint64)) % np.uint64(CLASSES)
+        kind[total == 0] = -1
         cut = [slice(e - n, e) for e, n in zip(ends, size)]
-        none = pa.array([stats.tolist()] + [None] * len(rows), pa.list_(pa.int64()))
         return pa.table({
-            "slice": pa.array([None, *(r["slice"] for r in rows)], pa.int64()), "stats": none,
+            "slice": pa.array([None, *(r["slice"] for r in rows)], pa.int64()),
+            "distinct": pa.array([int((total > 0).sum())] + [None] * len(rows), pa.int64()),
             "places": pa.array([None, *(r["places"] for r in rows)], pa.binary()),
             "totals": pa.array([None, *(total[code[c]].tobytes() for c in cut)], pa.binary()),
-            "kinds": pa.array([None, *(kind[code[c]].astype(np.uint8).tobytes() for c in cut)], pa.binary())})
-
-    # Chance of each class after each state, from the frequent words alone, to place the others.
-    fit = _class_fit(packed, frequent, classes)
-    answers = staged(packed.drop("doc_ids").mapInArrow(
-        ask, "bucket int, slice long, words binary, places binary, seen binary, cells binary, times binary")
-        .groupBy("bucket").applyInArrow(answer, "slice long, stats array<long>, places binary, totals binary, kinds binary"),
-        f"{folder}/answers")
-
-    def added(group: pa.Table) -> pa.Table:
-        return pa.table({"stats": pa.array([np.sum(group.column("stats").to_pylist(), axis=0).tolist()])})
-
-    parts = (answers.where("stats is not null").select("stats", (F.spark_partition_id() % 16).alias("part"))
-             .groupBy("part").applyInArrow(added, "stats array<long>").collect())  # 16 rows at most
-    stats = np.sum([np.zeros(1 + STATES + STATES * CLASSES), *(row["stats"] for row in parts)], axis=0)
-    distinct, once, flow = stats[0], stats[1:1 + STATES], stats[1 + STATES:].reshape(STATES, CLASSES)
-    tokens = flow.sum()
-    mass = flow.sum(axis=0)
+            "kinds": pa.array([None, *(kind[code[c]].astype(np.int8).tobytes() for c in cut)], pa.binary())})
+
+    asking = ("flow array<long>, bucket int, slice long, words binary, places binary, seen binary, kinds binary, "
+              "cells binary, times binary")
+    answers = None
+    for turn in range(ROUNDS):
+        asked = staged(slim.mapInArrow(ask_first, asking) if answers is None else
+                       _with_answers(slim, answers).applyInArrow(ask_again, asking), f"{folder}/asked-{turn}")
+        if answers is not None:
+            discard(spark, f"{folder}/answers-{turn - 1}")
+        joint = _added(asked, CLASSES * STATES).reshape(STATES, CLASSES)[:UNSEEN]
+        answers = staged(asked.where("bucket is not null").drop("flow").groupBy("bucket").applyInArrow(
+            answer, "slice long, distinct long, places binary, totals binary, kinds binary"), f"{folder}/answers-{turn}")
+        discard(spark, f"{folder}/asked-{turn}")
+        gc.collect()  # with the round's tables gone, Spark drops their shuffle files
+        spark._jvm.System.gc()
+
+    def tally(left: pa.Table, right: pa.Table) -> pa.Table:
+        """Class bigrams of a slice, then how many words seen once come up in each state.
+
+        Words seen once stand for unseen ones: what follows them is counted for these too.
+        """
+        row = left.to_pylist()[0]
+        sizes, learned, code = _read(row)
+        total, kind = _answered(row, right)
+        use = np.repeat(learned, sizes)
+        state = _before(kind[code] + 1, sizes, 0)
+        rare = use & _before(total[code] == 1, sizes, False)
+        flow = _flow(kind[code], state, use) + _flow(kind[code], np.full(len(code), UNSEEN), rare)
+        once = total[code] == 1
+        new = np.bincount(state[use & once], minlength=STATES)
+        new[UNSEEN] = (rare & once).sum()
+        return pa.table({"flow": pa.array([np.concatenate((flow, new)).tolist()], pa.list_(pa.int64()))})
+
+    counts = _added(_with_answers(slim, answers).applyInArrow(tally, "flow array<long>"), STATES * (CLASSES + 1))
+    flow, once = counts[:STATES * CLASSES].reshape(STATES, CLASSES), counts[STATES * CLASSES:]
+    distinct = answers.agg(F.sum("distinct")).first()[0] or 0
+    mass = flow[:UNSEEN].sum(axis=0)
+    tokens = mass.sum()
     after = (flow + (mass + 1) / (tokens + CLASSES)) / (flow.sum(axis=1, keepdims=True) + 1)
-    fresh = (once + once.sum() / max(tokens, 1) + 1 / (tokens + 2)) / (flow.sum(axis=1) + 2)
+    fresh = (once + once[:UNSEEN].sum() / max(tokens, 1) + 1 / (tokens + 2)) / (flow.sum(axis=1) + 2)
 
     def score(left: pa.Table, right: pa.Table) -> pa.Table:
         row = left.to_pylist()[0]
         sizes, _, code = _read(row)
-        word = np.frombuffer(row["words"], np.int64)
-        total, kind = np.zeros(len(word), np.int64), np.zeros(len(word), np.int64)
-        for part in right.to_pylist():
-            place = np.frombuffer(part["places"], np.int32)
-            total[place] = np.frombuffer(part["totals"], np.int64)
-            kind[place] = np.frombuffer(part["kinds"], np.uint8)
-        number = _numbered(word, frequent)
-        state = _states(np.where(number >= 0, kind, -1)[code], sizes)
+        total, kind = _answered(row, right)
+        state = _before(np.where(kind >= 0, kind + 1, UNSEEN)[code], sizes, 0)
         count, kind = total[code], kind[code]
         known = CLASS_WEIGHT * after[state, kind] * count / np.maximum(mass[kind], 1) + (1 - CLASS_WEIGHT) * count / max(tokens, 1)
         chance = np.where(count > 0, (1 - fresh[state]) * known, fresh[state] / (distinct + 1))
@@ -319,28 +436,7 @@ def class_model_scores(docs: DataFrame, learned: Column) -> DataFrame:
 
     result = T.StructType([key, *(T.StructField(c, T.LongType()) for c in ("n_tokens", "n_known", "train_tokens")),
                            T.StructField("base_score", T.DoubleType()), T.StructField("score", T.DoubleType())])
-    return packed.drop("seen").groupBy("slice").cogroup(
-        answers.where("slice is not null").drop("stats").groupBy("slice")).applyInArrow(score, result)
-
-
-def _class_fit(packed: DataFrame, frequent: np.ndarray, classes: np.ndarray) -> np.ndarray:
-    """Log-likelihood of each class given each state, counted over frequent words."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        flow = np.zeros(STATES * CLASSES, np.int64)
-        for batch in batches:
-            for row in batch.to_pylist():
-                sizes, learned, code = _read(row)
-                number = _numbered(np.frombuffer(row["words"], np.int64), frequent)
-                known = np.where(number >= 0, classes[number] if len(classes) else -1, -1)[code]
-                use = (known >= 0) & np.repeat(learned, sizes)
-                flow += np.bincount(_states(known, sizes)[use] * np.int64(CLASSES) + known[use], minlength=len(flow))
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flow))), pa.array(flow)], ["at", "n"])
-
-    flow = np.zeros(STATES * CLASSES)
-    for row in packed.drop("doc_ids").mapInArrow(count, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).collect():
-        flow[row["at"]] = row["n"]
-    flow = flow.reshape(STATES, CLASSES) + 0.5
-    return np.log(flow / flow.sum(axis=1, keepdims=True)) - np.log(flow.sum(axis=0) / flow.sum())
+    return _with_answers(packed.drop("seen"), answers).applyInArrow(score, result)
 
 
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyspark.llm.class_model import class_model_scores, count_cells, document_likelihoods
+from tallyspark.llm.class_model import (
+    CELLS,
+    CLASSES,
+    class_model_scores,
+    count_cells,
+    document_likelihoods,
+    exchange_round,
+)
 
 
 def test_base_score_by_hand(spark):
@@ -36,6 +43,43 @@ def test_held_out_texts_are_likelier_than_under_frequencies(spark, data_root):
 
 
 def test_frequent_word_sends_few_counts():
-    """A word that fills a whole slice sends one count for each state, not one for each occurrence."""
-    cells, times = count_cells(np.zeros(100_000, int), np.arange(100_000) % 3, 61)
-    assert cells.tolist() == [0, 1, 2] and times.sum() == 100_000
+    """A word that fills half a slice sends one count for each neighbouring class, not one for each occurrence."""
+    code = np.arange(100_000) % 2
+    cells, times = count_cells(code, np.array([len(code)]), np.array([True]), np.array([0, 1]))
+    assert len(cells) == 5 and times.sum() == 2 * len(code) - 1
+
+
+def test_exchange_round_takes_the_likeliest_class():
+    """Compares with the likelihood of whole corpora, one for each class a word can move to."""
+    draw = np.random.default_rng(5)
+    code, kind = draw.integers(0, 12, 400), draw.integers(0, 4, 12)
+    sizes, learned = np.array([150, 250]), np.array([True, True])
+
+    def joint(kinds):
+        table = np.zeros((CLASSES + 1, CLASSES))
+        for text in np.split(code, [150]):
+            np.add.at(table, (np.concatenate(([0], kinds[text[:-1]] + 1)), kinds[text]), 1)
+        return table
+
+    def likelihood(kinds):
+        table = joint(kinds)
+        return sum(sign * (x * np.log(np.maximum(x, 1))).sum()
+                   for sign, x in ((1, table), (-1, table[1:].sum(axis=1)), (-1, table.sum(axis=0))))
+
+    cells, times = count_cells(code, sizes, learned, kind)
+    found = exchange_round(cells // CELLS, cells % CELLS, times, kind, joint(kind))
+    for word in range(12):
+        values = [likelihood(np.where(np.arange(12) == word, k, kind)) for k in range(CLASSES)]
+        assert values[found[word]] == pytest.approx(max(values))
+
+
+def test_rare_words_have_transitions(spark):
+    """Two invented languages with below 1% of the tokens each: a text that keeps to one at a time is likelier."""
+    draw = np.random.default_rng(1)
+    texts = [" ".join(f"w{draw.integers(10)}" for _ in range(500)) for _ in range(400)]
+    texts += [" ".join(f"{'xy'[i % 2]}{draw.integers(20)}" for _ in range(16)) for i in range(80)]
+    asked = {1000: "x1 x2 x3 x4 x5 y1 y2 y3 y4 y5", 1001: "x1 y1 x2 y2 x3 y3 x4 y4 x5 y5"}
+    docs = spark.createDataFrame([*enumerate(texts), *asked.items()], "doc_id long, text string")
+    found = class_model_scores(docs, F.col("doc_id") < 1000).where("doc_id >= 1000").orderBy("doc_id").collect()
+    assert found[0].base_score == pytest.approx(found[1].base_score)
+    assert found[0].score > found[1].score + 1
