@@ -21,7 +21,7 @@ SILENT = frozenset("script style noscript template textarea select option button
 HEAD_PARTS = frozenset("head title meta link base script style noscript template".split())
 #: Elements around the main text rather than in it.
 ASIDE = frozenset("nav header footer aside form dialog menu".split())
-#: Words in a class, id or role that say the same.
+#: Words that say the same: for sure as a whole class, id or role, perhaps as a part of one.
 ASIDE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie "
     "cookies dialog disqus footer form gdpr header masthead menu modal nav navbar navigation newsletter notice notices "
@@ -44,15 +44,25 @@ _SPACE = re.compile(r"\s+")
 
 @dataclass
 class Node:
-    """An open container: its generalised path, and whether it stands beside the main text."""
+    """A container: its generalised path, and whether it stands beside the main text.
+
+    ``mark`` says how surely its tag and names put it there; ``size`` counts the
+    characters of all text in it.
+    """
 
     name: str
     path: str
     parent: Node | None
-    aside: bool
+    mark: int = 0
+    aside: bool = False
+    size: int = 0
     score: float = 0.0
 
 
+#: Marks of a container: a part of a name, a whole name, or the tag says that it stands beside the main text.
+PERHAPS, NAMED, TAGGED = 1, 2, 3
+
+
 @dataclass
 class Page:
     """Containers of a page, and its blocks of text with the container of each."""
@@ -61,6 +71,50 @@ class Page:
     blocks: list[tuple[Node, str]] = field(default_factory=list)
 
 
+def _mark(name: str, names: dict[str, str]) -> int:
+    if name in ASIDE:
+        return PERHAPS if name == "form" else TAGGED  # some pages are one form as a whole
+    if name in ("html", "body"):
+        return 0
+    text = " ".join(names.values()).lower()
+    if ASIDE_WORDS.intersection(text.split()):
+        return NAMED
+    return PERHAPS if ASIDE_WORDS.intersection(re.split(r"[^a-z]+", text)) else 0
+
+
+def _set_aside(nodes: list[Node]) -> None:
+    """Tell surroundings from wrappers and articles that are only named after them.
+
+    Names do not count for what holds the page's largest article, nor parts of
+    names for what holds most of its text.
+    """
+    for node in reversed(nodes[1:]):  # parents come first
+        node.parent.size += node.size
+    sure = set()
+    rest = nodes[0].size
+    for node in nodes[1:]:
+        if id(node.parent) in sure:
+            sure.add(id(node))
+        elif node.mark >= NAMED:
+            sure.add(id(node))
+            rest -= node.size
+    tagged = set()
+    article = None
+    for node in nodes[1:]:
+        if node.mark == TAGGED or id(node.parent) in tagged:
+            tagged.add(id(node))
+        elif (node.name == "article" and (not node.mark or id(node) not in sure and 2 * node.size > rest)
+              and node.size > (article.size if article else 0)):
+            article = node
+    holders = set()
+    while article:
+        holders.add(id(article))
+        article = article.parent
+    for node in nodes[1:]:
+        most = node.mark == PERHAPS and 2 * node.size > rest
+        node.aside = node.parent.aside or node.mark == TAGGED or (node.mark > 0 and id(node) not in holders and not most)
+
+
 def parse(html: str) -> Page:
     """Split a page into blocks of text; unclosed, stray and broken tags do no harm.
 
@@ -68,7 +122,7 @@ def parse(html: str) -> Page:
     agree.  A container scores the characters of its blocks outside links, and
     half of what its children score.
     """
-    root = Node("", "", None, False)
+    root = Node("", "", None)
     page, open_, text = Page([root]), [root], []
     silent, link, linked = None, False, 0
 
@@ -77,6 +131,7 @@ def parse(html: str) -> Page:
         block = _SPACE.sub(" ", unescape("".join(text))).strip()
         if block:
             page.blocks.append((open_[-1], block))
+            open_[-1].size += len(block)
             gain = float(max(0, len(block) - 2 * linked))
             open_[-1].score += gain
             if open_[-1].parent:
@@ -120,16 +175,15 @@ def parse(html: str) -> Page:
             finish()
         if name in CONTAINERS:
             names = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _NAMES.finditer(token["more"])}
-            words = set(re.split(r"[^a-z]+", " ".join(names.values()).lower()))
             kind = ".".join(sorted({re.sub(r"\d+", "", c) for c in names.get("class", "").split()} - {""}))
             above = open_[-1]
-            node = Node(name, f"{above.path}>{name}{'.' * bool(kind)}{kind}", above,
-                        above.aside or name in ASIDE or (name not in ("html", "body") and bool(words & ASIDE_WORDS)))
+            node = Node(name, f"{above.path}>{name}{'.' * bool(kind)}{kind}", above, _mark(name, names))
             page.nodes.append(node)
             open_.append(node)
     if not silent or silent == "head":
         text.append(html[at:])
     finish()
+    _set_aside(page.nodes)
     return page
 
 

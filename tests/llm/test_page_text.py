@@ -34,3 +34,12 @@ def test_head_without_end_tag():
     start = "<!doctype html><html><head><meta charset=utf-8><title>t</title><script>x</script><link href=a>"
     for body in ("<body><p>Some text.</p>", "<p>Some text.", "Some text."):
         assert main_text(parse(start + body), None) == "Some text."
+
+
+def test_wrappers_named_after_surroundings():
+    text, side = "<p>" + "The text to read. " * 9 + "</p>", "<div class='sidebar-left'><p>Other things.</p></div>"
+    for inner in (f"<div class='has-sidebar'><div>{text}</div>{side}</div>", f"<article class='comments-open'>{text}</article>{side}",
+                  f"<div class='sidebar'><article>{text}</article>{side}</div>", f"<form id=all><div>{text}</div>{side}</form>"):
+        assert main_text(parse(f"<body>{inner}</body>"), None) == ("The text to read. " * 9).strip()
+    comments = f"<div class='comment-list'><article class='comment-body'>{text * 3}</article></div>"
+    assert main_text(parse(f"<body><article><p>Short one.</p></article><div class=comments>{comments}</div>"), None) == "Short one."
