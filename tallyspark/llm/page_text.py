@@ -29,6 +29,8 @@ ASIDE_WORDS = frozenset(
     "sponsored subscribe toolbar widget".split())
 #: Elements that can hold the main text.
 CONTAINERS = frozenset("html body main article section div td blockquote figure table tbody tr ul ol dl".split()) | ASIDE
+#: Containers that are parts of a text rather than texts of their own.
+PARTS = frozenset("section ul ol dl table tbody tr td blockquote figure".split())
 #: Elements that begin and end a block of text.
 BLOCKS = CONTAINERS | frozenset("p h1 h2 h3 h4 h5 h6 li dt dd th pre address caption figcaption fieldset hr details summary".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -56,6 +58,7 @@ class Node:
     mark: int = 0
     aside: bool = False
     size: int = 0
+    gain: int = 0
     score: float = 0.0
 
 
@@ -119,8 +122,9 @@ def parse(html: str) -> Page:
     """Split a page into blocks of text; unclosed, stray and broken tags do no harm.
 
     Paths are made of tags and classes without digits, so that numbered variants
-    agree.  A container scores the characters of its blocks outside links, and
-    half of what its children score.
+    agree.  A container scores the characters of its blocks outside links, all that
+    its lists, tables, quotes, figures and sections score, and half of what its
+    other children's blocks score.  Surroundings score nothing.
     """
     root = Node("", "", None)
     page, open_, text = Page([root]), [root], []
@@ -132,10 +136,7 @@ def parse(html: str) -> Page:
         if block:
             page.blocks.append((open_[-1], block))
             open_[-1].size += len(block)
-            gain = float(max(0, len(block) - 2 * linked))
-            open_[-1].score += gain
-            if open_[-1].parent:
-                open_[-1].parent.score += gain / 2
+            open_[-1].gain += max(0, len(block) - 2 * linked)
         text.clear()
         linked = 0
 
@@ -184,9 +185,23 @@ def parse(html: str) -> Page:
         text.append(html[at:])
     finish()
     _set_aside(page.nodes)
+    _score(page.nodes)
     return page
 
 
+def _score(nodes: list[Node]) -> None:
+    for node in nodes:
+        gain, at = node.gain, node
+        if node.aside or not gain:
+            continue
+        at.score += gain
+        while at.name in PARTS and at.parent:
+            at = at.parent
+            at.score += gain
+        if at.parent:
+            at.parent.score += gain / 2
+
+
 def best_node(page: Page, path: str | None = None) -> Node | None:
     """The highest-scoring container, the first of equals; with ``path``, among those at it."""
     found = [n for n in page.nodes if not n.aside and n.score > 0 and (path is None or n.path == path)]
@@ -194,16 +209,17 @@ def best_node(page: Page, path: str | None = None) -> Node | None:
 
 
 def main_text(page: Page, path: str | None) -> str:
-    """Blocks of the container at the host's path, else of the page's own best one, joined by line breaks."""
+    """Blocks of all containers at the host's path, else at that of the page's own best one, joined by line breaks."""
     node = best_node(page, path) or best_node(page)
+    path = node and node.path
     inside: dict[int, bool] = {id(None): False}
 
     def within(other: Node | None) -> bool:
         chain = []
-        while id(other) not in inside and other is not node:
+        while id(other) not in inside and other.path != path:
             chain.append(other)
             other = other.parent
-        answer = other is node or inside[id(other)]
+        answer = inside[id(other)] if id(other) in inside else True
         inside.update((id(n), answer) for n in chain)
         return answer
 

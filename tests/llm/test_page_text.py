@@ -43,3 +43,13 @@ def test_wrappers_named_after_surroundings():
         assert main_text(parse(f"<body>{inner}</body>"), None) == ("The text to read. " * 9).strip()
     comments = f"<div class='comment-list'><article class='comment-body'>{text * 3}</article></div>"
     assert main_text(parse(f"<body><article><p>Short one.</p></article><div class=comments>{comments}</div>"), None) == "Short one."
+
+
+def test_parts_of_an_article_stay_together():
+    """Headings, leads and all sections are kept, however long a list or a single section is."""
+    items = "".join(f"<li>Item {i} of a long list.</li>" for i in range(30))
+    parts = f"<h1>Heading</h1><p>A short lead.</p><ul>{items}</ul><section><p>One.</p></section><section><p>Two.</p></section>"
+    text = main_text(parse(f"<body><nav>Menu</nav><article>{parts}</article></body>"), None)
+    assert text.startswith("Heading\nA short lead.\nItem 0") and text.endswith("Item 29 of a long list.\nOne.\nTwo.")
+    cards = "<div class=part><p>First part.</p></div><div class=part><p>The second part.</p></div>"
+    assert main_text(parse(f"<body>{cards}</body>"), ">body>div.part") == "First part.\nThe second part."
