@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -15,7 +15,7 @@ from tallyspark.llm.common import lower_ascii, slices, text_offsets
 
 #: Bytes of a subword, number of hashed subwords, and size of an embedding.
 SIZES, BUCKETS, WIDTH = (3, 4), 1 << 15, 8
-#: Labelled documents that the model is fitted on at most, by hash of their ids.
+#: Labelled documents that the model is fitted on at most, by hash of their ids within each language.
 SAMPLE = 4000
 UNKNOWN = "und"
 _LETTER = np.zeros(256, bool)
@@ -116,18 +116,34 @@ def fit_languages(texts: list[str], labels: list[str], epochs: int = 8, rate: fl
     return model
 
 
+def language_quotas(counts: dict[str, int], sample: int) -> dict[str, int]:
+    """Rows to take of each language: equal shares, where what rare ones leave over goes to the others."""
+    quotas: dict[str, int] = {}
+    for name, count in sorted(counts.items(), key=lambda item: (item[1], item[0])):
+        quotas[name] = min(count, sample // (len(counts) - len(quotas)))
+        sample -= quotas[name]
+    return quotas
+
+
 def learn_languages(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel | None:
     """Fit on at most ``sample`` rows of ``docs (doc_id, text, lang)`` with a language; None without any.
 
-    Takes the ids that hash lowest.  Rows far above the expected cut are left out
-    first, so that tasks do not each send a whole sample of texts to the driver.
+    Takes the ids that hash lowest within each language, so that rare ones are
+    learned too.  Rows far above the expected cut are left out first, so that
+    texts of a common language do not all go to one task.
     """
-    known = docs.where("lang is not null")
-    share = min(1.0, 1.5 * sample / max(1, known.count()))
+    known = docs.where("lang is not null and text is not null").select("doc_id", "text", "lang")
+    counts = {row["lang"]: row["count"] for row in known.groupBy("lang").count().collect()}
+    if not counts:
+        return None
+    cuts = [(name, quota, (2 * min(1.0, (1.5 * quota + 50) / counts[name]) - 1) * 2.0**63)
+            for name, quota in language_quotas(counts, sample).items()]
+    cuts = docs.sparkSession.createDataFrame(cuts, "lang string, quota long, cut double")
     order = F.xxhash64("doc_id")
-    rows = (known.where("text is not null").where(order <= (2 * share - 1) * 2.0**63)
-            .select("doc_id", "text", "lang").orderBy(order, "doc_id").limit(sample).toPandas())
-    return fit_languages(rows["text"].tolist(), rows["lang"].tolist()) if len(rows) else None
+    rows = (known.join(F.broadcast(cuts), "lang").where(order <= F.col("cut"))
+            .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy(order, "doc_id")))
+            .where("place <= quota").orderBy(order, "doc_id").select("text", "lang").toPandas())
+    return fit_languages(rows["text"].tolist(), rows["lang"].tolist())
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel | None, reject: float = 0.0) -> DataFrame:

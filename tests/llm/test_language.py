@@ -23,3 +23,10 @@ def test_odd_rows_and_rejection(spark):
     none = docs.withColumn("lang", F.lit(None).cast("string"))
     assert learn_languages(none) is None
     assert {r.lang_pred for r in predict_languages(docs, None).collect()} == {"und"}
+
+
+def test_rare_language_is_learned(spark):
+    """Invented texts: 3 of 2,000 are German, and 40 are learned from."""
+    rows = [(i, "der Hund und die Katze" if i % 700 == 5 else "the cat and the dog") for i in range(2000)]
+    docs = spark.createDataFrame([(i, t, "de" if t[0] == "d" else "en") for i, t in rows], "doc_id long, text string, lang string")
+    assert learn_languages(docs, sample=40).languages == ["de", "en"]
