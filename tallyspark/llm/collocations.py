@@ -32,18 +32,17 @@ class _Suffixes:
         ends[list(BREAKS)] = True
         text = np.repeat(np.arange(batch.num_rows), np.diff(found.first))
         piece = np.searchsorted(np.flatnonzero(ends[found.data]), found.start) + text
-        letters = np.zeros(len(found.data) + 1, np.int8)
-        letters[found.start] += 1
-        np.subtract.at(letters, found.end, 1)
+        separates = ends.copy()
+        separates[list(b" \t")] = True
         offsets = np.concatenate(([0], np.cumsum(found.end - found.start)))
-        inside = found.data[np.cumsum(letters[:-1], dtype=np.int8) > 0]
+        inside = found.data[~separates[found.data]]
         flat = pa.Array.from_buffers(pa.large_binary(), count, [None, pa.py_buffer(offsets), pa.py_buffer(inside)])
         flat = flat.dictionary_encode()
         #: Distinct words; number 0 stands for no word.
         self.words = pa.concat_arrays([pa.array([b""], pa.large_binary()), flat.dictionary])
         langs = batch.column("lang").dictionary_encode()
         self.langs = langs.dictionary.to_pylist()
-        self.lang = langs.indices.to_numpy()[text]
+        self.lang = langs.indices.to_numpy()[text].astype(np.int32)
         ids = flat.indices.to_numpy() + 1
         self.columns = [ids]
         for step in range(1, depth):
@@ -114,34 +113,40 @@ def _leaves(docs: DataFrame, depth: int, long: list[np.ndarray], groups: int) ->
     group: its words, and for each suffix the places of its words among them.
     """
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, max_bytes=8 << 20):
+        for batch in slices(batches):
             found = _Suffixes(batch, depth)
             names = list(found.prints())
-            size, open_ = np.ones(len(found.lang), np.int64), np.ones(len(found.lang), bool)
+            size, open_ = np.ones(len(found.lang), np.int8), np.ones(len(found.lang), bool)
             for level, listed in enumerate(long):
                 open_ &= _is_long(names[level], listed)
                 size += open_
             name = np.choose(size - 1, names)
             keep = np.choose(np.maximum(size, 2) - 1, found.columns) > 0
-            keys = {"group": size * groups + (name % np.uint64(groups)).astype(np.int64), "lang": found.lang}
+            keys = {"group": size.astype(np.int64) * groups + (name % np.uint64(groups)).astype(np.int64), "lang": found.lang}
             keys |= {f"w{i}": c for i, c in enumerate(found.columns)}
             rows = _totals({k: v[keep] for k, v in keys.items()})
-            order = np.lexsort((rows["lang"], rows["group"]))
+            order = np.lexsort((rows["w0"], rows["lang"], rows["group"]))
             rows = {k: v[order] for k, v in rows.items()}
-            columns = np.stack([rows[f"w{i}"] for i in range(depth)])
             cuts = np.flatnonzero((np.diff(rows["group"]) != 0) | (np.diff(rows["lang"]) != 0)) + 1
-            out = []
-            for a, b in zip([0, *cuts], [*cuts, len(order)]):
-                if b > a:
-                    used, places = np.unique(columns[:, a:b], return_inverse=True)
-                    spelled = b"\n".join(found.words.take(pa.array(used)).to_pylist()).decode()
-                    out.append((found.langs[rows["lang"][a]], int(rows["group"][a]), spelled,
-                                places.astype(np.int32).tobytes(), rows["n"][a:b].astype(np.int64).tobytes()))
-            for i in range(0, len(out), 1000):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*out[i:i + 1000]), (pa.string(), pa.int64(), pa.string(),
-                                                                           pa.binary(), pa.binary()))],
-                    ["lang", "tree", "words", "places", "n"])
+            most = 65_535 // depth  # so that two bytes number all words of a row
+            cuts = [i for a, b in zip([0, *cuts], [*cuts, len(order)]) for i in range(a, b, most)] + [len(order)]
+            for i in range(0, len(cuts) - 1, 200):
+                yield packed(found, rows, cuts[i:i + 201])
+
+    def packed(found: _Suffixes, rows: dict[str, np.ndarray], cuts: list[int]) -> pa.RecordBatch:
+        parts = list(zip(cuts, cuts[1:]))
+        used, places = zip(*(np.unique(np.stack([rows[f"w{i}"][a:b] for i in range(depth)]), return_inverse=True)
+                             for a, b in parts))
+        ends = np.concatenate(([0], np.cumsum([len(u) for u in used])))
+        spelled = pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
+                                           found.words.take(pa.array(np.concatenate(used))).cast(pa.binary()))
+        heads = pa.array(cuts[:-1])
+        return pa.RecordBatch.from_arrays(
+            [pa.array(found.langs, pa.string()).take(pa.array(rows["lang"]).take(heads)),
+             pa.array(rows["group"]).take(heads), pc.binary_join(spelled, b"\n").cast(pa.string()),
+             pa.array([p.astype(np.uint16).tobytes() for p in places], pa.binary()),
+             pa.array([rows["n"][a:b].astype(np.int64).tobytes() for a, b in parts], pa.binary())],
+            ["lang", "tree", "words", "places", "n"])
 
     return docs.mapInArrow(deal, "lang string, tree long, words string, places binary, n binary")
 
@@ -152,7 +157,7 @@ def _subtree_counts(depth: int, groups: int, least: int):
         spelled = pc.split_pattern(table.column("words").combine_chunks().cast(pa.large_string()), "\n")
         flat = spelled.flatten().dictionary_encode()
         ids, base = flat.indices.to_numpy(), spelled.offsets.to_numpy() - spelled.offsets.to_numpy()[0]
-        columns = np.concatenate([ids[np.frombuffer(p, np.int32) + b].reshape(depth, -1)
+        columns = np.concatenate([ids[np.frombuffer(p, np.uint16).astype(np.int64) + b].reshape(depth, -1)
                                   for p, b in zip(table.column("places").to_pylist(), base)], axis=1)
         n = np.concatenate([np.frombuffer(c, np.int64) for c in table.column("n").to_pylist()])
         # Leaves in suffix order: all below one inner node of the tree are neighbours.
