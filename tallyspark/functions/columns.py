@@ -64,18 +64,14 @@ def strip_blanks(c: ColumnOrName) -> Column:
 def device_identity(device: ColumnOrName, port: ColumnOrName | None = None) -> Column:
     """Identity stored for a sensor: ``device:port``, or the device alone.
 
-    Both parts are stripped of surrounding spaces and tabs; a NULL, empty or
-    blank port is left out and a NULL device is written ``unknown``.
+    Both parts are stripped of surrounding spaces and tabs; a NULL device is
+    written ``unknown`` and a NULL, empty or blank port is left out.
     """
-    dev = strip_blanks(device)
+    dev = F.coalesce(strip_blanks(device), F.lit(UNKNOWN))
     if port is None:
-        return F.coalesce(dev, F.lit(UNKNOWN))
+        return dev
     p = F.nullif(strip_blanks(port), F.lit(""))
-    return (
-        F.when(_col(device).isNull(), F.lit(UNKNOWN))
-        .when(p.isNull(), dev)
-        .otherwise(F.concat(dev, F.lit(":"), p))
-    )
+    return F.when(p.isNull(), dev).otherwise(F.concat(dev, F.lit(":"), p))
 
 
 def direction_label(origin: ColumnOrName, destination: ColumnOrName) -> Column:

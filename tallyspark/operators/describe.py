@@ -115,3 +115,29 @@ def top_direction_series(df: DataFrame, n: int = 5, ts: str = "start_time") -> D
     rows = df.join(F.broadcast(top), "direction", "left_semi")
     series = (rows.where(F.col(ts).isNotNull()).groupBy("direction", ts).agg(_total().alias("total")))
     return series.withColumn("label", short_label("direction")).orderBy("direction", ts)
+
+
+def peak_hours(df: DataFrame) -> DataFrame:
+    """Volume, busiest hour and peak-hour factor of each cleaned direction and date.
+
+    The hour is the four quarters in a row with the largest sum, within the
+    date and the earliest of equals; quarters without rows count 0.  The factor
+    compares it with four times its largest quarter and is NULL if that is 0
+    or less.  Rows without a time are left out.
+    """
+    quarter = F.hour("start_time") * 4 + F.floor(F.minute("start_time") / 15)
+    quarters = (df.where(F.col("start_time").isNotNull())
+                .groupBy(clean_direction("direction").alias("direction"), F.to_date("start_time").alias("date"),
+                         quarter.cast("int").alias("quarter"))
+                .agg(F.sum(F.coalesce("count", F.lit(0))).alias("n")))
+    days = quarters.groupBy("direction", "date").agg(
+        F.sum("n").alias("total"), F.map_from_entries(F.collect_list(F.struct("quarter", "n"))).alias("found"))
+    filled = days.withColumn("day", F.transform(F.sequence(F.lit(0), F.lit(95)), lambda i: F.coalesce(
+        F.try_element_at("found", i), F.lit(0).cast("long"))))
+    # Among equal sums the largest struct is the one with the smallest place.
+    hours = filled.withColumn("hour", F.expr(
+        "array_max(transform(sequence(0, 92), i -> struct(day[i] + day[i + 1] + day[i + 2] + day[i + 3] as n, -i as place)))"))
+    largest = F.array_max(F.slice("day", 1 - F.col("hour.place"), 4))
+    start = F.col("date").cast("timestamp_ntz") - F.col("hour.place") * F.expr("INTERVAL '15' MINUTE")
+    return hours.select("direction", "date", "total", start.alias("peak_start"), F.col("hour.n").alias("peak_count"),
+                        F.when(largest > 0, F.col("hour.n") / (4 * largest)).alias("peak_hour_factor"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyspark.session import ensure_checkpoint_dir
+from tallyspark.session import ensure_checkpoint_dir, stored
 
 DEFAULT_ACCURACY = 100000
 
@@ -49,6 +49,39 @@ def exact_quantile(scores: DataFrame, col: str, q: float, weight: str | None = N
     return found[0] + rest * (found[1] - found[0])
 
 
+def group_quantiles(df: DataFrame, by: str, col: str, qs: list[float], weight: str | None = None) -> DataFrame:
+    """``by, quantiles``: the quantiles ``qs`` of ``col`` in each group, linear between neighbours.
+
+    The search of :func:`exact_quantile` for all groups at once: distinct
+    values are counted and laid out in ranges, each group's totals per range
+    tell where its ranks lie, and only those ranges are searched.  No task
+    holds the values of a group.  NULL and NaN are left out, and groups
+    without other values are missing.
+    """
+    counted = (df.where(F.col(col).isNotNull() & ~F.isnan(col)).groupBy(by, F.col(col).alias("value"))
+               .agg(F.sum(weight or F.lit(1)).alias("times")))
+    ranges = stored(counted.repartitionByRange(by, "value").withColumn("part", F.spark_partition_id()), "value-ranges")
+    group = Window.partitionBy(by)
+    totals = (ranges.groupBy(by, "part").agg(F.sum("times").alias("times"))
+              .withColumn("reached", F.sum("times").over(group.orderBy("part")))
+              .withColumn("n", F.sum("times").over(group)))
+    places = totals.select(by, "part", "times", "reached", F.posexplode(
+        F.array(*[(F.col("n") - 1) * F.lit(float(q)) for q in qs])).alias("q", "place"))
+    ranks = places.withColumn("rank", F.explode(F.array_distinct(F.array(F.floor("place"), F.ceil("place"))))).where(
+        (F.col("rank") < F.col("reached")) & (F.col("rank") >= F.col("reached") - F.col("times")))
+    ranks = ranks.select(by, "part", "q", "place", (F.col("rank") - F.col("reached") + F.col("times")).alias("rank"))
+    near = ranges.join(ranks.select(by, "part").distinct(), [by, "part"], "left_semi")
+    upto = near.withColumn("upto", F.sum("times").over(Window.partitionBy(by, "part").orderBy("value")))
+    found = upto.join(ranks, [by, "part"]).where(
+        (F.col("rank") < F.col("upto")) & (F.col("rank") >= F.col("upto") - F.col("times")))
+    share = F.col("place") - F.floor("place")
+    return (found.groupBy(by, "q", "place").agg(F.min("value").alias("low"), F.max("value").alias("high"))
+            .withColumn("value", F.when(F.col("low") == F.col("high"), F.col("low"))
+                        .otherwise((1 - share) * F.col("low") + share * F.col("high")))
+            .groupBy(by).agg(F.transform(F.array_sort(F.collect_list(F.struct("q", "value"))),
+                                         lambda v: v["value"]).alias("quantiles")))
+
+
 def label_against(col: Column | str, threshold: Column) -> Column:
     """Flag ``col >= threshold``; nothing is flagged when the threshold is <= 0 or NULL.
 

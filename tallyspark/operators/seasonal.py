@@ -18,9 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.functions.columns import bucket_index, time_bucket
-from tallyspark.operators.quantile import DEFAULT_ACCURACY
-from tallyspark.operators.series import bucket_sums, group_column, regular_series, series_bounds
+from tallyspark.operators.quantile import DEFAULT_ACCURACY, group_quantiles
+from tallyspark.operators.series import bucket_sums, fill_series, group_column, regular_series, series_bounds
 from tallyspark.schemas import BUCKET_MINUTES
+from tallyspark.session import stored
 
 DAILY_PERIOD = 96
 WEEKLY_PERIOD = 672
@@ -30,8 +31,8 @@ WEEKLY_PERIOD = 672
 class SeasonalModel:
     """A fitted seasonal model.
 
-    ``profile`` has one row per (group, phase), ``bounds`` one per group, and
-    ``sums`` the training buckets that hold rows with their phase.
+    ``profile`` has one row per (group, phase) and ``bounds`` one per group.
+    ``sums`` holds the training buckets that have rows.
     """
 
     by: str
@@ -40,12 +41,11 @@ class SeasonalModel:
     profile: DataFrame
     bounds: DataFrame
     sums: DataFrame
-    training: DataFrame
 
     def verdicts(self) -> DataFrame:
         """Verdict for every bucket of every fitted group's training series, gaps included."""
         by = self.by
-        series = regular_series(self.training, by, minutes=self.minutes).where(F.col("buckets") >= self.period)
+        series = fill_series(self.sums.join(self.bounds.select(by), by), by, self.minutes)
         phased = series.withColumn("phase", (F.col("idx") % self.period).cast("int"))
         joined = (phased.join(self.profile.select(by, "phase", "profile"), [by, "phase"])
                   .join(self.bounds.select(by, "bound"), by))
@@ -56,30 +56,27 @@ class SeasonalModel:
         )
 
 
-def _fit_exact(sums: DataFrame, fitted: DataFrame, by: str, period: int, c: float, minutes: int):
-    """Profile and quartiles from the populated buckets alone.
+def _phased(sums: DataFrame, fitted: DataFrame, by: str, period: int, minutes: int) -> DataFrame:
+    """Buckets of fitted groups with their position in the period."""
+    return (sums.join(fitted.select(by, "first_bucket"), by)
+            .withColumn("phase", F.pmod(bucket_index("start_time", "first_bucket", minutes), F.lit(period)).cast("int")))
 
-    A gap bucket holds 0, so it adds nothing to a phase's sum; the number of
-    buckets at each phase follows from the series length.  Its residual is
-    exactly the phase's profile, so all gaps of one phase enter the quartiles
-    as one value weighted by their number.  The series grid of zeros is never
-    built, so the cost grows with populated buckets, not with the time span.
+
+def _fit_profile(sums: DataFrame, fitted: DataFrame, by: str, period: int, minutes: int) -> DataFrame:
+    """``by, phase, profile, buckets, gaps``: the mean of each phase, from the buckets that have rows.
+
+    A gap bucket holds 0, so it adds nothing to a phase's sum, and the number
+    of buckets at each phase follows from the series length.  The grid of
+    zeros is never built, so the cost grows with populated buckets, not with
+    the time span.
     """
-    phased = (sums.join(fitted.select(by, "first_bucket", "buckets"), by)
-              .withColumn("phase", (bucket_index("start_time", "first_bucket", minutes) % period).cast("int")))
-    observed = phased.groupBy(by, "phase").agg(F.sum("value").alias("_sum"), F.count(F.lit(1)).alias("_rows"))
+    observed = (_phased(sums, fitted, by, period, minutes).groupBy(by, "phase")
+                .agg(F.sum("value").alias("total"), F.count(F.lit(1)).alias("filled")))
     phases = fitted.select(by, "buckets", F.explode(F.sequence(F.lit(0), F.lit(period - 1))).alias("phase"))
-    per_phase = (phases.join(observed, [by, "phase"], "left")
-                 .withColumn("_n", F.floor((F.col("buckets") - 1 - F.col("phase")) / period).cast("long") + 1))
-    profile = per_phase.select(
-        by, "phase", (F.coalesce("_sum", F.lit(0.0)) / F.col("_n")).alias("profile"), F.col("_n").alias("buckets"),
-        (F.col("_n") - F.coalesce("_rows", F.lit(0))).alias("_gaps"))
-    filled = (phased.join(profile.select(by, "phase", "profile"), [by, "phase"])
-              .select(by, F.abs(F.col("value") - F.col("profile")).alias("residual"), F.lit(1).cast("long").alias("_w")))
-    gaps = profile.where(F.col("_gaps") > 0).select(by, F.col("profile").alias("residual"), F.col("_gaps").alias("_w"))
-    residuals = filled.unionByName(gaps)
-    qs = residuals.groupBy(by).agg(F.percentile("residual", F.array(F.lit(0.25), F.lit(0.75)), F.col("_w")).alias("_q"))
-    return profile.drop("_gaps"), qs, phased
+    size = F.floor((F.col("buckets") - 1 - F.col("phase")) / period).cast("long") + 1
+    return (phases.withColumn("size", size).join(observed, [by, "phase"], "left")
+            .select(by, "phase", (F.coalesce("total", F.lit(0.0)) / F.col("size")).alias("profile"),
+                    F.col("size").alias("buckets"), (F.col("size") - F.coalesce("filled", F.lit(0))).alias("gaps")))
 
 
 def fit_seasonal(df: DataFrame, by: str = "category", period: int = DAILY_PERIOD, c: float = 3.0,
@@ -87,31 +84,29 @@ def fit_seasonal(df: DataFrame, by: str = "category", period: int = DAILY_PERIOD
                  accuracy: int = DEFAULT_ACCURACY) -> SeasonalModel:
     """Fit the profile and residual bound of each group with at least ``period`` buckets.
 
-    ``exact`` quartiles interpolate linearly between sorted residuals.  The
-    approximate ones (``percentile_approx``, a bounded sketch per group) are
-    taken over the gap-filled series.
+    ``exact`` quartiles interpolate linearly between sorted residuals; the
+    others come from a sketch of bounded size per group.  The residual of a
+    gap is its phase's profile, so all gaps of a phase count as one weighted
+    value.  ``df`` is read once; bucket sums, profile and bounds are stored.
     """
-    training = group_column(df, by) if by == "direction" else df
-    sums = bucket_sums(training, by, minutes=minutes)
-    fitted = series_bounds(sums, by, minutes).where(F.col("buckets") >= period)
+    sums = stored(bucket_sums(df, by, minutes=minutes), "bucket-sums")
+    fitted = stored(series_bounds(sums, by, minutes).where(F.col("buckets") >= period), "series-bounds")
+    profile = stored(_fit_profile(sums, fitted, by, period, minutes), "profile")
+    filled = (_phased(sums, fitted, by, period, minutes).join(profile, [by, "phase"])
+              .select(by, F.abs(F.col("value") - F.col("profile")).alias("residual"), F.lit(1).cast("long").alias("times")))
+    residuals = filled.unionByName(profile.where("gaps > 0").select(
+        by, F.col("profile").alias("residual"), F.col("gaps").alias("times")))
     if exact:
-        profile, qs, phased = _fit_exact(sums, fitted, by, period, c, minutes)
+        quartiles = group_quantiles(residuals, by, "residual", [0.25, 0.75], "times")
     else:
-        series = regular_series(training, by, minutes=minutes).where(F.col("buckets") >= period)
-        grid = series.withColumn("phase", (F.col("idx") % period).cast("int"))
-        profile = grid.groupBy(by, "phase").agg(F.avg("value").alias("profile"), F.count(F.lit(1)).alias("buckets"))
-        resid = grid.join(profile.select(by, "phase", "profile"), [by, "phase"]).withColumn(
-            "residual", F.abs(F.col("value") - F.col("profile")))
-        qs = resid.groupBy(by).agg(
-            F.percentile_approx("residual", F.array(F.lit(0.25), F.lit(0.75)), F.lit(accuracy)).alias("_q"))
-        phased = (sums.join(fitted.select(by, "first_bucket"), by)
-                  .withColumn("phase", (bucket_index("start_time", "first_bucket", minutes) % period).cast("int")))
-    q1, q3 = F.col("_q")[0], F.col("_q")[1]
-    bounds = qs.join(fitted.select(by, "first_bucket", "buckets"), by).select(
+        each = residuals.withColumn("residual", F.explode(F.array_repeat("residual", F.col("times").cast("int"))))
+        quartiles = each.groupBy(by).agg(
+            F.percentile_approx("residual", F.array(F.lit(0.25), F.lit(0.75)), F.lit(accuracy)).alias("quantiles"))
+    q1, q3 = F.col("quantiles")[0], F.col("quantiles")[1]
+    bounds = stored(quartiles.join(fitted, by).select(
         by, "first_bucket", F.col("buckets").cast("long").alias("buckets"),
-        q1.alias("q1"), q3.alias("q3"), (q3 + F.lit(c) * (q3 - q1)).alias("bound"))
-    return SeasonalModel(by, period, minutes, profile, bounds, phased.select(by, "start_time", "value", "phase"),
-                         training)
+        q1.alias("q1"), q3.alias("q3"), (q3 + F.lit(c) * (q3 - q1)).alias("bound")), "bounds")
+    return SeasonalModel(by, period, minutes, profile.drop("gaps"), bounds, sums)
 
 
 def flagged_buckets(model: SeasonalModel) -> DataFrame:
@@ -121,19 +116,20 @@ def flagged_buckets(model: SeasonalModel) -> DataFrame:
     not scored here (see :meth:`SeasonalModel.verdicts` for those).
     """
     by = model.by
-    scored = (model.sums.join(model.profile.select(by, "phase", "profile"), [by, "phase"])
+    scored = (_phased(model.sums, model.bounds, by, model.period, model.minutes)
+              .join(model.profile.select(by, "phase", "profile"), [by, "phase"])
               .join(model.bounds.select(by, "bound"), by))
-    return (scored.where(F.abs(F.col("value") - F.col("profile")) > F.col("bound"))
-            .select(by, F.col("start_time").alias("_bucket")))
+    return stored(scored.where(F.abs(F.col("value") - F.col("profile")) > F.col("bound"))
+                  .select(by, F.col("start_time").alias("_bucket")), "flagged-buckets")
 
 
 def attach_bucket_verdicts(rows: DataFrame, flagged: DataFrame, by: str,
                            minutes: int = BUCKET_MINUTES) -> DataFrame:
     """Give every row its bucket's verdict: ``anomaly_score`` 1.0/0.0, ``is_anomaly`` 1/0.
 
-    ``flagged`` holds (group, ``_bucket``) pairs.  It is usually a small
-    fraction of all buckets, so AQE broadcasts it and the rows are not
-    shuffled.  Rows with a NULL group or time get 0.
+    ``flagged`` holds (group, ``_bucket``) pairs.  They are usually a small
+    fraction of all buckets; stored as a table, they are broadcast and the
+    rows are not shuffled.  Rows with a NULL group or time get 0.
     """
     keyed = rows.withColumn("_bucket", time_bucket("start_time", minutes))
     marked = flagged.select(by, "_bucket", F.lit(True).alias("_hit"))

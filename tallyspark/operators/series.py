@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions.columns import bucket_index, clean_direction, time_bucket
 from tallyspark.schemas import BUCKET_MINUTES
+from tallyspark.session import stored
 
 CHUNK_ROWS = 8192
 FAR_FUTURE = "9999-12-31 00:00:00"
@@ -88,15 +89,13 @@ def bucket_grid(bounds: DataFrame, by: str, minutes: int = BUCKET_MINUTES) -> Da
     return slots.withColumn("idx", bucket_index("start_time", "first_bucket", minutes)).drop("last_bucket")
 
 
-def regular_series(df: DataFrame, by: str = "category", ts: str = "start_time", value: str = "count",
-                   minutes: int = BUCKET_MINUTES) -> DataFrame:
-    """Gap-free series per group, with bookkeeping columns.
+def fill_series(sums: DataFrame, by: str, minutes: int = BUCKET_MINUTES) -> DataFrame:
+    """Gap-free series per group from its bucket sums, with bookkeeping columns.
 
     Columns: group, ``start_time``, ``value`` (double, gaps 0.0), ``idx``
     (bucket position from the group's first bucket), ``first_bucket``,
     ``buckets`` (series length) and ``has_rows`` (false for gap buckets).
     """
-    sums = bucket_sums(df, by, ts, value, minutes)
     grid = bucket_grid(series_bounds(sums, by, minutes), by, minutes)
     joined = grid.join(sums.withColumn("has_rows", F.lit(True)), [by, "start_time"], "left")
     return joined.select(
@@ -105,6 +104,12 @@ def regular_series(df: DataFrame, by: str = "category", ts: str = "start_time",
     )
 
 
+def regular_series(df: DataFrame, by: str = "category", ts: str = "start_time", value: str = "count",
+                   minutes: int = BUCKET_MINUTES) -> DataFrame:
+    """The :func:`fill_series` of ``df``, whose rows are read once."""
+    return fill_series(stored(bucket_sums(df, by, ts, value, minutes), "bucket-sums"), by, minutes)
+
+
 def regularize(df: DataFrame, by: str = "category", ts: str = "start_time", value: str = "count",
                minutes: int = BUCKET_MINUTES) -> DataFrame:
     """Gap-free 15-minute series per group: ``(group, start_time, value)``."""
@@ -114,13 +119,12 @@ def regularize(df: DataFrame, by: str = "category", ts: str = "start_time", valu
 def minmax_scale(df: DataFrame, by: str = "category", value: str = "count", out: str = "scaled") -> DataFrame:
     """Scale ``value`` (NULL as 0) to [0, 1] within each group over its raw rows.
 
-    The per-group minimum and maximum form a table with one row per group,
-    which is joined back (a broadcast under AQE) instead of shuffling the rows
-    into a window.  A constant group scales to 0.0.
+    The per-group minimum and maximum are stored as a table with one row per
+    group, which is broadcast to the rows.  A constant group scales to 0.0.
     """
     src = group_column(df, by).where(F.col(by).isNotNull())
     c = F.coalesce(F.col(value), F.lit(0)).cast("double")
-    stats = src.groupBy(by).agg(F.min(c).alias("_lo"), F.max(c).alias("_hi"))
+    stats = stored(src.groupBy(by).agg(F.min(c).alias("_lo"), F.max(c).alias("_hi")), "group-ranges")
     joined = src.join(stats, by)
     scaled = F.when(F.col("_hi") == F.col("_lo"), F.lit(0.0)).otherwise(
         (c - F.col("_lo")) / (F.col("_hi") - F.col("_lo")))
@@ -210,10 +214,10 @@ def forecast_contexts(series: DataFrame, by: str = "category", length: int = 256
 def series_coverage(df: DataFrame, by: str = "category", context: int = 256, window: int = 96,
                     minutes: int = BUCKET_MINUTES) -> DataFrame:
     """Per group: raw rows, series points, usable windows and whether detectors skip it."""
-    src = group_column(df, by).where(F.col(by).isNotNull())
-    rows = src.groupBy(by).agg(F.count(F.lit(1)).alias("rows"))
-    points = series_bounds(bucket_sums(df, by, minutes=minutes), by, minutes).select(by, F.col("buckets").alias("points"))
-    joined = rows.join(points, by, "left").withColumn("points", F.coalesce("points", F.lit(0)).cast("long"))
+    bucket = time_bucket("start_time", minutes)
+    joined = (group_column(df, by).where(F.col(by).isNotNull()).groupBy(by)
+              .agg(F.count(F.lit(1)).alias("rows"), F.min(bucket).alias("first"), F.max(bucket).alias("last"))
+              .withColumn("points", F.coalesce(bucket_index("last", "first", minutes) + 1, F.lit(0)).cast("long")))
     return joined.select(
         by, "rows", "points",
         F.greatest(F.col("points") - context, F.lit(0)).cast("long").alias("forecast_windows"),

@@ -87,3 +87,8 @@ def forecast_contexts(spark: SparkSession, data_dir: str, length: int = 256) ->
 def series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, series points and usable windows per category."""
     return series.series_coverage(inputs.counts(spark, data_dir), "category")
+
+
+def peak_hour_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily volume, busiest hour and peak-hour factor per direction, as traffic studies report them."""
+    return describe.peak_hours(inputs.counts(spark, data_dir))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.operators import report
+from tallyspark.operators.incidents import incidents
 from tallyspark.operators.seasonal import (
     DAILY_PERIOD,
     WEEKLY_PERIOD,
@@ -91,6 +92,16 @@ def seasonal_outage_buckets(spark: SparkSession, data_dir: str, by: str = "categ
     return v.join(m.bounds.select(by, "bound"), by).select(by, "start_time", "profile", "bound")
 
 
+def seasonal_outage_buckets_by_direction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flagged buckets in which a direction has no stored row: corridors whose sensors went silent."""
+    return seasonal_outage_buckets(spark, data_dir, "direction")
+
+
+def anomaly_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flagged buckets in a row as one incident per direction, with missing or surplus traffic."""
+    return incidents(seasonal_bucket_verdicts(spark, data_dir, "direction"), "direction")
+
+
 def seasonal_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored rows in buckets that break their category's daily pattern, with reasons."""
     return seasonal_report_of(feature_table(inputs.counts(spark, data_dir)), "category")

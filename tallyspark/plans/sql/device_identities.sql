@@ -1,9 +1,8 @@
 -- Raw (device, port) pairs of both feeds with their stored identity and row count.
 SELECT raw_device, raw_port,
-       CASE WHEN raw_device IS NULL THEN 'unknown'
-            WHEN nullif(regexp_replace(raw_port, '^[ \t]+|[ \t]+$', '', 'g'), '') IS NULL
-              THEN regexp_replace(raw_device, '^[ \t]+|[ \t]+$', '', 'g')
-            ELSE regexp_replace(raw_device, '^[ \t]+|[ \t]+$', '', 'g') || ':' ||
+       CASE WHEN nullif(regexp_replace(raw_port, '^[ \t]+|[ \t]+$', '', 'g'), '') IS NULL
+              THEN regexp_replace(coalesce(raw_device, 'unknown'), '^[ \t]+|[ \t]+$', '', 'g')
+            ELSE regexp_replace(coalesce(raw_device, 'unknown'), '^[ \t]+|[ \t]+$', '', 'g') || ':' ||
                  regexp_replace(raw_port, '^[ \t]+|[ \t]+$', '', 'g') END AS device_identity,
        COUNT(*)::BIGINT AS "rows"
 FROM (SELECT DeviceID AS raw_device, port AS raw_port FROM od_feed

@@ -6,10 +6,9 @@ FROM (
   SELECT coalesce(Origin, 'unknown') || ' - ' || coalesce(Destination, 'unknown') AS direction,
          Category AS category,
          time_bucket(INTERVAL 15 MINUTE, StartTime) AS start_time,
-         CASE WHEN DeviceID IS NULL THEN 'unknown'
-              WHEN nullif(regexp_replace(port, '^[ \t]+|[ \t]+$', '', 'g'), '') IS NULL
-                THEN regexp_replace(DeviceID, '^[ \t]+|[ \t]+$', '', 'g')
-              ELSE regexp_replace(DeviceID, '^[ \t]+|[ \t]+$', '', 'g') || ':' ||
+         CASE WHEN nullif(regexp_replace(port, '^[ \t]+|[ \t]+$', '', 'g'), '') IS NULL
+                THEN regexp_replace(coalesce(DeviceID, 'unknown'), '^[ \t]+|[ \t]+$', '', 'g')
+              ELSE regexp_replace(coalesce(DeviceID, 'unknown'), '^[ \t]+|[ \t]+$', '', 'g') || ':' ||
                    regexp_replace(port, '^[ \t]+|[ \t]+$', '', 'g') END AS device_id,
          trunc("Count")::BIGINT AS cnt
   FROM od_feed
@@ -20,10 +19,9 @@ GROUP BY direction, category, start_time, device_id) UNION ALL (SELECT direction
 FROM (
   SELECT coalesce(name, 'unknown') AS direction, category,
          time_bucket(INTERVAL 15 MINUTE, trajectory_start_time) AS start_time,
-         CASE WHEN device_id IS NULL THEN 'unknown'
-              WHEN nullif(regexp_replace(port, '^[ \t]+|[ \t]+$', '', 'g'), '') IS NULL
-                THEN regexp_replace(device_id, '^[ \t]+|[ \t]+$', '', 'g')
-              ELSE regexp_replace(device_id, '^[ \t]+|[ \t]+$', '', 'g') || ':' ||
+         CASE WHEN nullif(regexp_replace(port, '^[ \t]+|[ \t]+$', '', 'g'), '') IS NULL
+                THEN regexp_replace(coalesce(device_id, 'unknown'), '^[ \t]+|[ \t]+$', '', 'g')
+              ELSE regexp_replace(coalesce(device_id, 'unknown'), '^[ \t]+|[ \t]+$', '', 'g') || ':' ||
                    regexp_replace(port, '^[ \t]+|[ \t]+$', '', 'g') END AS device_id
   FROM gate_crossings
   WHERE category IS NOT NULL AND trajectory_start_time IS NOT NULL

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -24,6 +24,18 @@ def job_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/tallyspark/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written below the shared folder and read back.
+
+    For results that several steps read: they are computed once and outlive a
+    lost executor, and Spark knows their size, so small ones are broadcast
+    without a shuffle of the other side.
+    """
+    path = job_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point ``SparkContext`` checkpoints at the shared folder if not set yet."""
     if spark.sparkContext.getCheckpointDir() is None:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyspark.operators import forecast, forest, reconstruction, seasonal
-from tallyspark.operators.quantile import exact_quantile, label_against
+from tallyspark.operators.quantile import exact_quantile, group_quantiles, label_against
 
 DAY = dt.datetime(2024, 1, 1)
 
@@ -196,6 +196,19 @@ def test_exact_quantile_matches_percentile(spark, q):
     assert exact_quantile(df, "s", q) == pytest.approx(direct, abs=1e-12)
 
 
+def test_group_quantiles_equal_percentile(spark):
+    """Groups of one value, ties, weights and one group that spans many ranges."""
+    rows = [("big", float((i * 7919) % 5003) / 7, 1) for i in range(9000)] + [("one", 4.0, 1), ("gone", None, 1)]
+    rows += [("ties", float(v), w) for v, w in ((1, 3), (2, 1), (9, 4))] + [("gone", float("nan"), 1)]
+    df = spark.createDataFrame(rows, "g string, s double, w long").repartition(7)
+    qs = [0.0, 0.25, 0.37, 0.75, 1.0]
+    got = {r.g: r.quantiles for r in group_quantiles(df, "g", "s", qs, "w").collect()}
+    want = df.where("s = s and s is not null and not isnan(s)").groupBy("g").agg(
+        F.percentile("s", F.array(*map(F.lit, qs)), F.col("w")).alias("q"))
+    assert got == {r.g: pytest.approx(r.q, abs=1e-12) for r in want.collect()}
+    assert set(got) == {"big", "one", "ties"}
+
+
 def test_exact_quantile_of_heavy_ties(spark):
     df = spark.createDataFrame([(1.0, 6), (5.0, 3), (9.0, 1), (None, 50), (math.nan, 50)], "s double, times long")
     assert exact_quantile(df, "s", 0.5, weight="times") == 1.0

@@ -26,10 +26,10 @@ def test_time_bucket_floors_and_keeps_ntz(spark):
 
 
 def test_device_identity_strips_spaces_and_tabs(spark):
-    rows = [(" cam1 ", "8080"), ("cam1\t", " 8080 "), ("cam2", None), ("cam3", ""), ("cam3", "  "), (None, "8080")]
+    rows = [(" cam1 ", "8080"), ("cam1\t", " 8080 "), ("cam2", None), ("cam3", ""), ("cam3", "  "), (None, " 8080 "), (None, None)]
     df = spark.createDataFrame(rows, "d string, p string")
     got = [r.i for r in df.select(device_identity("d", "p").alias("i")).collect()]
-    assert got == ["cam1:8080", "cam1:8080", "cam2", "cam3", "cam3", "unknown"]
+    assert got == ["cam1:8080", "cam1:8080", "cam2", "cam3", "cam3", "unknown:8080", "unknown"]
 
 
 def test_short_label_counts_characters(spark):

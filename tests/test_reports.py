@@ -1,10 +1,14 @@
 """The main run against the single reports, and the pretrained network against plain NumPy."""
 
+import datetime as dt
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tallyspark.operators.describe import peak_hours
+from tallyspark.operators.incidents import incidents
 from tallyspark.plans import (
     dashboard_jobs,
     describe_jobs,
@@ -69,3 +73,32 @@ def test_append_reports_its_rows(spark, data_root, caplog):
         after = ingest_jobs.append_counts(spark, d).count()
     added = after - spark.read.parquet(f"{d}/traffic_counts.parquet").count()
     assert added > 0 and f"{added} rows appended" in caplog.messages
+
+
+@pytest.mark.parametrize("chunk", [2, 3, 2880])
+def test_incidents_cross_midnight_and_chunks(spark, chunk):
+    """Flagged: five buckets around midnight, one of them silent, and a single one after a gap of one."""
+    start = dt.datetime(2025, 3, 3, 23, 15)
+    flags = [False, True, True, True, True, True, False, True]
+    rows = [("N", start + dt.timedelta(minutes=15 * i), float(i), 10.0, 10.0 - i, f, i != 3) for i, f in enumerate(flags)]
+    rows += [("S", start, 1.0, 2.0, 1.0, True, True), ("T", start, 1.0, 2.0, 1.0, False, True)]
+    verdicts = spark.createDataFrame(rows, "direction string, start_time timestamp_ntz, value double, profile double, "
+                                           "residual double, is_anomaly boolean, has_rows boolean")
+    got = sorted(tuple(r) for r in incidents(verdicts, "direction", chunk_buckets=chunk).collect())
+    assert got == [
+        ("N", dt.datetime(2025, 3, 3, 23, 30), dt.datetime(2025, 3, 4, 0, 45), 5, 1, 15.0, 50.0, 9.0),
+        ("N", dt.datetime(2025, 3, 4, 1, 0), dt.datetime(2025, 3, 4, 1, 15), 1, 0, 7.0, 10.0, 3.0),
+        ("S", start, dt.datetime(2025, 3, 3, 23, 30), 1, 0, 1.0, 2.0, 1.0)]
+
+
+def test_peak_hour_within_its_date(spark):
+    """Ties go to the earliest hour, an hour stays within its date, and negative counts leave the factor NULL."""
+    def at(day, hour, minute):
+        return dt.datetime(2025, 3, day, hour, minute)
+    rows = [("N", at(3, 8, 45), 6), ("N", at(3, 20, 0), 6), ("N", at(3, 8, 45), None),
+            (None, at(4, 23, 45), 4), ("", at(4, 23, 30), 2), ("unknown", at(5, 0, 0), 9), ("S", at(3, 12, 0), -3),
+            ("S", None, 50)]
+    df = spark.createDataFrame(rows, "direction string, start_time timestamp_ntz, count long")
+    got = {(r.direction, r.date.day): tuple(r)[2:] for r in peak_hours(df).collect()}
+    assert got == {("N", 3): (12, at(3, 8, 0), 6, 0.25), ("unknown", 4): (6, at(4, 23, 0), 6, 0.375),
+                   ("unknown", 5): (9, at(5, 0, 0), 9, 0.25), ("S", 3): (-3, at(3, 0, 0), 0, None)}
