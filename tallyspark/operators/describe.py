@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions.columns import clean_direction, short_label
+from tallyspark.operators.series import number_rows
 
 def _total():
     """Sum of ``count`` with NULL as 0 (an all-NULL group sums to 0)."""
@@ -82,8 +83,7 @@ def facet_values(df: DataFrame, by: str = "category") -> DataFrame:
     if by not in df.columns:
         return df.sparkSession.createDataFrame([], f"`{by}` string, position int")
     vals = df.where(F.col(by).isNotNull()).select(F.col(by).cast("string").alias(by)).distinct()
-    w = Window.orderBy(by)
-    return vals.withColumn("position", F.row_number().over(w)).orderBy("position")
+    return number_rows(vals, [by]).select(by, (F.col("pos") + 1).cast("int").alias("position")).orderBy("position")
 
 
 def top_directions(df: DataFrame, n: int = 10) -> DataFrame:

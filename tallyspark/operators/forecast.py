@@ -5,9 +5,10 @@ the ``length`` values before a bucket and predicts it; the error is the
 absolute difference.  One threshold, a quantile of all errors of all groups,
 flags the largest errors.
 
-A forecaster is a function from the context column (array of doubles, oldest
-first) to a forecast column.  The built-in ones are native expressions; a
-model forecaster runs as batched inference in Python workers.
+A forecaster is a function from a stretch of a series (oldest first) and the
+context length to the forecasts of all its values that have a full context.
+Series are cut into chunks that start with the context of their first value,
+so tasks share a long series and contexts are never copied per bucket.
 """
 
 from __future__ import annotations
@@ -16,38 +17,35 @@ from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyspark.functions.columns import time_bucket
 from tallyspark.operators.quantile import DEFAULT_ACCURACY, approx_quantile, exact_quantile, label_against
-from tallyspark.operators.series import CHUNK_ROWS, forecast_contexts, group_column, regular_series
+from tallyspark.operators.series import CHUNK_ROWS, group_column, regular_series, spread_chunks, with_halo
 from tallyspark.schemas import BUCKET_MINUTES
-from tallyspark.session import ensure_checkpoint_dir
+from tallyspark.session import ensure_checkpoint_dir, ship_library
 
-Forecaster = Callable[[Column, int], Column]
+Forecaster = Callable[[np.ndarray, int], np.ndarray]
 
 
-def context_median(context: Column, length: int) -> Column:
-    """Median of the context: the middle value, or the mean of the two middle values."""
-    s = F.array_sort(context)
-    if length % 2:
-        return F.try_element_at(s, F.lit(length // 2 + 1))
-    return (F.try_element_at(s, F.lit(length // 2)) + F.try_element_at(s, F.lit(length // 2 + 1))) / 2.0
+def context_median(values: np.ndarray, length: int) -> np.ndarray:
+    """Median of the context, from a sorted window that gains and loses one value per step."""
+    return pd.Series(values).rolling(length).median().to_numpy()[length - 1:-1]
 
 
 def seasonal_naive(period: int = 96) -> Forecaster:
     """Forecast a bucket by the value ``period`` buckets earlier (the same slot a day before)."""
-    def forecast(context: Column, length: int) -> Column:
+    def forecast(values: np.ndarray, length: int) -> np.ndarray:
         if period > length:
             raise ValueError("the period must fit in the context")
-        return F.try_element_at(context, F.lit(length - period + 1))
+        return values[length - period:len(values) - period]
     return forecast
 
 
 def network_forecaster(weights: DataFrame) -> Forecaster:
-    """Median forecast of a pretrained quantile network, run in Arrow batches.
+    """Median forecast of a pretrained quantile network.
 
     ``weights (param, shape, vals)`` holds one hidden layer, one output per
     quantile level, and the levels.  The network sees the context divided by
@@ -59,34 +57,58 @@ def network_forecaster(weights: DataFrame) -> Forecaster:
     hidden, bias = p["hidden.weight"].T, p["hidden.bias"]
     out, out_bias = p["out.weight"][middle], p["out.bias"][middle]
 
-    @F.pandas_udf(T.DoubleType())
-    def median(contexts: pd.Series) -> pd.Series:
-        if contexts.empty:
-            return pd.Series([], dtype="float64")
-        x = np.stack(contexts.to_numpy())
-        scale = 1 + np.abs(x).mean(axis=1)
-        return pd.Series(scale * (np.tanh(x / scale[:, None] @ hidden + bias) @ out + out_bias))
-
-    def forecast(context: Column, length: int) -> Column:
+    def forecast(values: np.ndarray, length: int) -> np.ndarray:
         if length != len(hidden):
             raise ValueError(f"the network needs contexts of {len(hidden)} values")
-        return median(context)
+        x = np.lib.stride_tricks.sliding_window_view(values, length)[:-1]
+        scale = 1 + np.abs(x).mean(axis=1)
+        return scale * (np.tanh(x / scale[:, None] @ hidden + bias) @ out + out_bias)
     return forecast
 
 
+def forecast_series(df: DataFrame, by: str, forecasters: dict[str, Forecaster], length: int = 256,
+                    minutes: int = BUCKET_MINUTES, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """Group, ``start_time``, ``value`` and one forecast per forecaster, for every bucket with a full context.
+
+    All forecasters see the same contexts, in one pass over the series.
+    Groups with ``length`` or fewer buckets give no rows.
+    """
+    ship_library(df.sparkSession)
+    series = regular_series(df, by, minutes=minutes).select(by, "start_time", "value", "idx")
+    haloed = spread_chunks(with_halo(series, "idx", length, chunk_rows), by)
+
+    def predict(chunk: pd.DataFrame) -> pd.DataFrame:
+        chunk = chunk.sort_values("idx")
+        scored, values = chunk[[by, "start_time", "value"]].iloc[length:], chunk["value"].to_numpy()
+        return scored.assign(**{name: f(values, length) if len(scored) else 0.0 for name, f in forecasters.items()})
+
+    schema = T.StructType([*series.select(by, "start_time", "value").schema,
+                           *[T.StructField(name, T.DoubleType()) for name in forecasters]])
+    return haloed.groupBy(by, "chunk").applyInPandas(predict, schema)
+
+
 def forecast_errors(df: DataFrame, by: str = "category", length: int = 256,
                     forecaster: Forecaster = context_median, minutes: int = BUCKET_MINUTES,
                     chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """One-step forecast error of every bucket with a full context.
 
     Output: group, ``start_time``, ``value``, ``forecast``, ``error``.
-    Groups with ``length`` or fewer buckets give no rows.
     """
-    s = regular_series(df, by, minutes=minutes)
-    ctx = forecast_contexts(s, by, length, chunk_rows)
-    fc = ctx.withColumn("forecast", forecaster(F.col("context"), length).cast("double"))
-    return fc.select(by, "start_time", "value", "forecast",
-                     F.abs(F.col("value") - F.col("forecast")).alias("error"))
+    return forecast_series(df, by, {"forecast": forecaster}, length, minutes, chunk_rows).withColumn(
+        "error", F.abs(F.col("value") - F.col("forecast")))
+
+
+def backtest(df: DataFrame, forecasters: dict[str, Forecaster], by: str = "category", length: int = 256) -> DataFrame:
+    """How far each forecaster is off per group, over the same buckets, and which has the smallest mean error.
+
+    Output: group, ``forecaster``, ``scored_buckets``, ``mean_error``, ``rms_error``, ``is_best``.
+    """
+    each = F.explode(F.array(*[F.struct(F.lit(name).alias("forecaster"), (F.col("value") - F.col(name)).alias("off"))
+                               for name in forecasters]))
+    errors = (forecast_series(df, by, forecasters, length).select(by, each.alias("f")).groupBy(by, "f.forecaster")
+              .agg(F.count(F.lit(1)).alias("scored_buckets"), F.avg(F.abs("f.off")).alias("mean_error"),
+                   F.sqrt(F.avg(F.col("f.off") * F.col("f.off"))).alias("rms_error")))
+    return errors.withColumn("is_best", F.col("mean_error") == F.min("mean_error").over(Window.partitionBy(by)))
 
 
 def label_errors(errors: DataFrame, q: float = 0.99, exact: bool = True,

@@ -18,7 +18,6 @@ from tallyspark.schemas import BUCKET_MINUTES
 from tallyspark.session import stored
 
 CHUNK_ROWS = 8192
-FAR_FUTURE = "9999-12-31 00:00:00"
 
 
 def _shuffle_partitions(df: DataFrame) -> int:
@@ -147,27 +146,28 @@ def sequence_order(by: str) -> list[Column]:
             F.col("id").asc_nulls_last()]
 
 
-def row_positions(df: DataFrame, by: str, minutes: int = BUCKET_MINUTES) -> DataFrame:
-    """Add ``pos``, the 0-based position of each row in its group's sequence order.
+def number_rows(df: DataFrame, order: list[Column | str], by: str | None = None, out: str = "pos") -> DataFrame:
+    """Add ``out``, the 0-based position of each row in ``order``, within its group if ``by`` is given.
 
-    Rows are split into blocks (group, bucket); rows without a time are blocked
-    by the next ordering column.  Block sizes form a small table whose running
-    sum gives each block's offset, and a window numbers the rows inside each
-    block.  No task ever holds a whole group.
+    The rows are sorted in ranges, one per task, and stored with their place
+    in it; the sizes of the ranges then say where each begins.  No task holds
+    a whole group, however it is made up.
     """
-    other = _other_order_column(by)
-    blk_t = F.coalesce(time_bucket("start_time", minutes), F.lit(FAR_FUTURE).cast("timestamp_ntz"))
-    blk_s = F.when(F.col("start_time").isNull(),
-                   F.concat(F.when(other.isNull(), F.lit("1")).otherwise(F.lit("0")),
-                            F.coalesce(other, F.lit("")))).otherwise(F.lit(""))
-    blocked = df.withColumns({"_blk_t": blk_t, "_blk_s": blk_s})
-    sizes = blocked.groupBy(by, "_blk_t", "_blk_s").agg(F.count(F.lit(1)).alias("_n"))
-    w_off = Window.partitionBy(by).orderBy("_blk_t", "_blk_s").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.withColumn("_off", F.coalesce(F.sum("_n").over(w_off), F.lit(0))).drop("_n")
-    w_row = Window.partitionBy(by, "_blk_t", "_blk_s").orderBy(*sequence_order(by))
-    numbered = blocked.join(offsets, [by, "_blk_t", "_blk_s"]).withColumn(
-        "pos", F.col("_off") + F.row_number().over(w_row) - 1)
-    return numbered.drop("_blk_t", "_blk_s", "_off")
+    keys = [by] if by else []
+    place = F.monotonically_increasing_id()  # range in the upper 31 bits, row in the lower 33
+    ranges = stored(df.orderBy(*keys, *order).withColumn("_at", place), "numbered")
+    ranges = ranges.withColumns({"_part": F.shiftright("_at", 33), "_at": F.col("_at").bitwiseAND((1 << 33) - 1)})
+    sizes = ranges.groupBy(*keys, "_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_at").alias("_first"))
+    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = stored(sizes.select(*keys, "_part", (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first"))
+                                 .alias("_shift")), "range-starts")
+    return (ranges.join(starts, [*keys, "_part"]).withColumn(out, F.col("_at") + F.col("_shift"))
+            .select(*df.columns, out))
+
+
+def row_positions(df: DataFrame, by: str) -> DataFrame:
+    """Add ``pos``, the 0-based position of each row in its group's :func:`sequence_order`."""
+    return number_rows(df, sequence_order(by), by)
 
 
 def with_halo(df: DataFrame, pos: str, halo: int, chunk_rows: int = CHUNK_ROWS) -> DataFrame:

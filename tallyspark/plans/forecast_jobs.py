@@ -70,3 +70,11 @@ def forecast_report_both_modes(spark: SparkSession, data_dir: str, mode: str = "
     return reduce(DataFrame.unionByName, [
         forecast_report_of(features, by).select(F.lit(by).alias("group_mode"), *REPORT_COLUMNS)
         for by in group_modes(mode)])
+
+
+def forecaster_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three forecasters compared per category, over all stored buckets with a full context."""
+    return forecast.backtest(inputs.counts(spark, data_dir), {
+        "context_median": forecast.context_median,
+        "seasonal_naive": forecast.seasonal_naive(96),
+        "pretrained": forecast.network_forecaster(inputs.forecast_weights(spark, data_dir))})

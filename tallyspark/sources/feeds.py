@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyspark.schemas import GATE_FEED_SCHEMA, OD_FEED_SCHEMA
+from tallyspark.sources.table import path_exists
 
 OPTIONAL_COLUMNS = {"port", "EndTime", "trajectory_end_time"}
 
@@ -34,6 +35,10 @@ class FeedRead:
     rows: DataFrame
     rejects: DataFrame
 
+    def of_sites(self, names: list[str]) -> FeedRead:
+        """The rows that the sites ``names`` delivered."""
+        return FeedRead(*(df.where(F.col("site").isin(names)) for df in (self.tagged, self.rows, self.rejects)))
+
 
 def _plain(name: str) -> str:
     return name.lower().replace(" ", "_")
@@ -120,11 +125,22 @@ def read_gate_feed(spark: SparkSession, source: str | dict) -> FeedRead:
     return prepare_gate_feed(load_source(spark, source))
 
 
+def _quarantined(rejects: DataFrame, feed: str) -> DataFrame:
+    return rejects.select(F.lit(feed).alias("feed"), F.col("reject_reason").alias("reason"),
+                          F.to_json(F.struct(*[c for c in rejects.columns if c != "reject_reason"])).alias("row"))
+
+
 def write_quarantine(rejects: DataFrame, path: str, feed: str) -> None:
     """Append rejected rows, with their feed name and reason, to a quarantine table."""
-    (rejects.select(F.lit(feed).alias("feed"), F.col("reject_reason").alias("reason"),
-                    F.to_json(F.struct(*[c for c in rejects.columns if c != "reject_reason"])).alias("row"))
-     .write.mode("append").partitionBy("feed").parquet(path))
+    _quarantined(rejects, feed).write.mode("append").partitionBy("feed").parquet(path)
+
+
+def quarantine_run(od: FeedRead, gate: FeedRead, path: str, run_id: str) -> None:
+    """Write the rejected rows of both feeds below ``path``, once per run: a restarted run adds none."""
+    folder = f"{path}/run_id={run_id}"
+    if not path_exists(od.rejects.sparkSession, f"{folder}/_SUCCESS"):
+        both = _quarantined(od.rejects, "od").unionByName(_quarantined(gate.rejects, "gate"))
+        both.write.mode("append").partitionBy("feed").parquet(folder)
 
 
 def reject_counts(od_rejects: DataFrame, gate_rejects: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.operators import forecast, forest, reconstruction, seasonal
 from tallyspark.operators.quantile import exact_quantile, group_quantiles, label_against
+from tallyspark.operators.series import number_rows
 
 DAY = dt.datetime(2024, 1, 1)
 
@@ -92,6 +93,40 @@ def test_forecast_contexts_cross_chunks(spark):
     assert got[bucket(17)] == [12.0, 13.0, 14.0, 15.0, 16.0]
 
 
+def test_median_forecasts_equal_sorted_contexts(spark):
+    """Forecasts from the sliding window against the median of each context, over several chunks."""
+    values = [int(v) for v in np.random.default_rng(1).integers(0, 50, 70)]
+    errors = forecast.forecast_errors(counts_frame(spark, values), length=6, chunk_rows=16)
+    got = {r.start_time: r.forecast for r in errors.collect()}
+    assert got == {bucket(i): float(np.median(values[i - 6:i])) for i in range(6, 70)}
+
+
+def test_backtest_of_hand_computed_errors(spark):
+    """Contexts of two: medians 2, 3 and 5.5 against 3, 8 and 4; values of two buckets before: 1, 3 and 3."""
+    found = forecast.backtest(counts_frame(spark, [1, 3, 3, 8, 4]), {
+        "median": forecast.context_median, "naive": forecast.seasonal_naive(2)}, length=2).collect()
+    got = {r.forecaster: (r.scored_buckets, round(r.mean_error, 9), round(r.rms_error, 9), r.is_best) for r in found}
+    medians, naive = [1, 5, 1.5], [2, 5, 1]
+    assert got == {
+        "median": (3, round(sum(medians) / 3, 9), round((sum(e * e for e in medians) / 3) ** 0.5, 9), True),
+        "naive": (3, round(sum(naive) / 3, 9), round((sum(e * e for e in naive) / 3) ** 0.5, 9), False)}
+
+
+def test_rows_are_numbered_over_many_ranges(spark):
+    """Groups of any size, most rows without a time, numbered in order without gaps."""
+    rows = [(f"g{i % 3 if i % 10 else 9}", None if i % 4 else i % 7, (i * 7919) % 5000) for i in range(5000)]
+    df = spark.createDataFrame(rows, "g string, t int, id long").repartition(9)
+    got = number_rows(df, [F.col("t").asc_nulls_last(), "id"], "g").collect()
+    want = {}
+    for g, t, i in sorted(rows, key=lambda r: (r[0], r[1] is None, r[1] or 0, r[2])):
+        want.setdefault(g, []).append(i)
+    found = {}
+    for r in sorted(got, key=lambda r: (r.g, r.pos)):
+        assert r.pos == len(found.setdefault(r.g, []))
+        found[r.g].append(r.id)
+    assert found == want
+
+
 def test_seasonal_naive_forecast(spark):
     errors = forecast.forecast_errors(counts_frame(spark, [1, 2, 3, 7]), length=2,
                                       forecaster=forecast.seasonal_naive(2))
