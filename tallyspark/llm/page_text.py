@@ -16,7 +16,8 @@ from tallyspark.llm.common import slices, staged
 from tallyspark.session import job_dir
 
 #: Elements whose content is not text to read.
-SILENT = frozenset("script style noscript template textarea select option button svg math iframe object title head".split())
+SILENT = frozenset("script style noscript template textarea select datalist button svg iframe object title head "
+                   "annotation annotation-xml".split())
 #: What a head can hold; anything else ends it, as its end tag may be left out.
 HEAD_PARTS = frozenset("head title meta link base script style noscript template".split())
 #: Elements around the main text rather than in it.
@@ -27,6 +28,8 @@ ASIDE_WORDS = frozenset(
     "cookies dialog disqus footer form gdpr header masthead menu modal nav navbar navigation newsletter notice notices "
     "pagination popup promo promoted related replies respond search share sharing sidebar signup social sponsor "
     "sponsored subscribe toolbar widget".split())
+#: Of these, parts of names that count inside an article too, where other parts may name its subject.
+COMMENTS = frozenset("comment comments disqus".split())
 #: Elements that can hold the main text.
 CONTAINERS = frozenset("html body main article section div td blockquote figure table tbody tr ul ol dl".split()) | ASIDE
 #: Containers that are parts of a text rather than texts of their own.
@@ -62,8 +65,8 @@ class Node:
     score: float = 0.0
 
 
-#: Marks of a container: a part of a name, a whole name, or the tag says that it stands beside the main text.
-PERHAPS, NAMED, TAGGED = 1, 2, 3
+#: Marks of a container: a part of a name (one about comments), a whole name, or the tag says that it stands aside.
+PERHAPS, COMMENTED, NAMED, TAGGED = 1, 2, 3, 4
 
 
 @dataclass
@@ -82,14 +85,16 @@ def _mark(name: str, names: dict[str, str]) -> int:
     text = " ".join(names.values()).lower()
     if ASIDE_WORDS.intersection(text.split()):
         return NAMED
-    return PERHAPS if ASIDE_WORDS.intersection(re.split(r"[^a-z]+", text)) else 0
+    parts = ASIDE_WORDS.intersection(re.split(r"[^a-z]+", text))
+    return (COMMENTED if parts & COMMENTS else PERHAPS) if parts else 0
 
 
 def _set_aside(nodes: list[Node]) -> None:
     """Tell surroundings from wrappers and articles that are only named after them.
 
     Names do not count for what holds the page's largest article, nor parts of
-    names for what holds most of its text.
+    names for what holds most of its text.  Inside that article a part of a name
+    counts only if it tells of comments.
     """
     for node in reversed(nodes[1:]):  # parents come first
         node.parent.size += node.size
@@ -109,12 +114,15 @@ def _set_aside(nodes: list[Node]) -> None:
         elif (node.name == "article" and (not node.mark or id(node) not in sure and 2 * node.size > rest)
               and node.size > (article.size if article else 0)):
             article = node
-    holders = set()
+    holders, inside = set(), {id(article)}
     while article:
         holders.add(id(article))
         article = article.parent
     for node in nodes[1:]:
-        most = node.mark == PERHAPS and 2 * node.size > rest
+        most = node.mark in (PERHAPS, COMMENTED) and 2 * node.size > rest
+        if id(node.parent) in inside and not node.parent.aside:
+            inside.add(id(node))
+            most |= node.mark == PERHAPS
         node.aside = node.parent.aside or node.mark == TAGGED or (node.mark > 0 and id(node) not in holders and not most)
 
 

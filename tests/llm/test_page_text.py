@@ -53,3 +53,14 @@ def test_parts_of_an_article_stay_together():
     assert text.startswith("Heading\nA short lead.\nItem 0") and text.endswith("Item 29 of a long list.\nOne.\nTwo.")
     cards = "<div class=part><p>First part.</p></div><div class=part><p>The second part.</p></div>"
     assert main_text(parse(f"<body>{cards}</body>"), ">body>div.part") == "First part.\nThe second part."
+
+
+def test_nothing_of_an_article_is_lost():
+    """Options without end tags before it, formulas in it, and parts named after their subject."""
+    parts = ("<p>Where does it stop?</p><div class='search-algorithms'><p>Binary search.</p></div>"
+             "<table class='menu-prices'><tr><td>Soup 4</td></tr></table>"
+             "<p>So <math><mi>a</mi><mo>=</mo><mn>1</mn><annotation encoding='tex'>a=1</annotation></math>.</p>")
+    aside = "<div class='comments-area'><p>I disagree.</p></div><div class='share'><p>Send it.</p></div>"
+    start = "<body><datalist id=d><option value=x><option>y</datalist><datalist><option value=x></datalist>"
+    text = main_text(parse(f"{start}<article>{parts}{aside}</article>"), None)
+    assert text == "Where does it stop?\nBinary search.\nSoup 4\nSo a=1."
