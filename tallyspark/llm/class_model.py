@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
-from tallyspark.llm.common import discard, mix, slices, staged, words
+from tallyspark.llm.common import SpanHashes, Words, discard, mix, slices, staged, words
 from tallyspark.session import job_dir
 
 CLASSES = 30
@@ -42,6 +42,8 @@ UNSEEN = CLASSES + 1
 #: What is counted of a word's neighbours: the state before it, the class after it, and the word itself after it.
 CELLS = 2 * CLASSES + 2
 TWICE = CELLS - 1
+#: Text packed together; a word costs space and time once for each slice it stands in.
+SLICE_BYTES = 16 << 20
 _END = mix(np.array([7], np.uint64))[0]
 
 
@@ -54,9 +56,21 @@ def _unpack(data: bytes, kind: type, count: int) -> np.ndarray:
     return np.frombuffer(pa.decompress(data, count * kind.itemsize, codec="zstd", asbytes=True), kind)
 
 
+def _word_hashes(split: Words, most: int = 4 << 20) -> np.ndarray:
+    """Hashes of all words, taken over ``most`` bytes of text at a time, as they need much memory."""
+    out, first = np.empty(len(split.start), np.uint64), 0
+    while first < len(out):
+        at = split.start[first]
+        last = max(first + 1, int(np.searchsorted(split.end, at + most, side="right")))
+        part = SpanHashes(split.data[at:split.end[last - 1]])
+        out[first:last] = part(split.start[first:last] - at, split.end[first:last] - at)
+        first = last
+    return out
+
+
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pack documents: tokens as numbers of the slice's own dictionary, the commonest first."""
-    for batch in slices(batches):
+    for batch in slices(batches, max_bytes=SLICE_BYTES):
         split = words(batch.column("text"))
         count = np.diff(split.first)
         size = count + 1  # each text ends with a token of its own
@@ -64,7 +78,7 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         token = np.full(ends[-1], _END, np.uint64)
         inner = np.ones(ends[-1], bool)
         inner[ends - 1] = False
-        token[inner] = split.hashes()
+        token[inner] = _word_hashes(split)
         word, code, total = np.unique(token, return_inverse=True, return_counts=True)
         order = np.argsort(-total, kind="stable")
         place = np.empty(len(order), np.int32)
@@ -114,9 +128,13 @@ def count_cells(code: np.ndarray, sizes: np.ndarray, learned: np.ndarray,
     state = np.where(before >= 0, kind[before] + 1, 0)
     twice = before == code
     follows = use & (before >= 0) & ~twice & (kind[code] >= 0)
-    return np.unique(np.concatenate((
-        code[use] * np.int64(CELLS) + np.where(twice, TWICE, state)[use],
-        before[follows] * np.int64(CELLS) + CLASSES + 1 + kind[code[follows]])), return_counts=True)
+    cell = np.concatenate((code[use] * np.int64(CELLS) + np.where(twice, TWICE, state)[use],
+                           before[follows] * np.int64(CELLS) + CLASSES + 1 + kind[code[follows]]))
+    if len(kind) * CELLS > 4 * len(cell):
+        return np.unique(cell, return_counts=True)
+    times = np.bincount(cell)  # the same without sorting, as long as there are not too many cells
+    found = np.flatnonzero(times)
+    return found, times[found]
 
 
 def _gain(counts: np.ndarray) -> np.ndarray:
@@ -204,25 +222,20 @@ def exchange_classes(pairs: np.ndarray, classes: int = CLASSES, passes: int = 8)
 
 
 def _frequent_words(packed: DataFrame) -> np.ndarray:
-    """Sorted hashes of the frequent words; each is frequent in at least one slice, which limits the search."""
-    def heavy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                word, seen = np.frombuffer(row["words"], np.int64), np.frombuffer(row["seen"], np.int32)
-                yield pa.RecordBatch.from_arrays([pa.array(word[seen >= max(1, FREQUENT * row["n_learned"])])], ["word"])
+    """Sorted hashes of the frequent words, at most ``1 / FREQUENT``.
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    A slice counts for a word that has at least half the share there.
+    """
+    def heavy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 word, seen = np.frombuffer(row["words"], np.int64), np.frombuffer(row["seen"], np.int32)
-                keep = np.isin(word, wanted)
+                keep = seen >= max(1, FREQUENT / 2 * row["n_learned"])
                 yield pa.RecordBatch.from_arrays([pa.array(word[keep]), pa.array(seen[keep])], ["word", "seen"])
 
     source = packed.select("words", "seen", "n_learned")
     total = source.agg(F.sum("n_learned")).first()[0] or 0
-    # Shares of the whole are means over slices, so few of these are frequent in a slice alone.
-    wanted = source.mapInArrow(heavy, "word long").distinct().toPandas()["word"].to_numpy()
-    found = (source.mapInArrow(counted, "word long, seen int").groupBy("word").agg(F.sum("seen").alias("seen"))
+    found = (source.mapInArrow(heavy, "word long, seen int").groupBy("word").agg(F.sum("seen").alias("seen"))
              .where(F.col("seen") >= max(1, FREQUENT * total)).toPandas())
     return np.sort(found["word"].to_numpy().astype(np.int64))
 
@@ -260,13 +273,11 @@ def _flow(kind: np.ndarray, state: np.ndarray, use: np.ndarray) -> np.ndarray:
 
 
 def _added(found: DataFrame, size: int) -> np.ndarray:
-    """Sum of the arrays in ``flow``."""
-    def add(group: pa.Table) -> pa.Table:
-        return pa.table({"flow": pa.array([np.sum(group.column("flow").to_pylist(), axis=0).tolist()])})
-
-    parts = (found.where("flow is not null").select("flow", (F.spark_partition_id() % 16).alias("part"))
-             .groupBy("part").applyInArrow(add, "flow array<long>").collect())  # 16 rows at most
-    return np.sum([np.zeros(size), *(row["flow"] for row in parts)], axis=0)
+    """Sum of the arrays in ``flow``, place by place."""
+    sums = np.zeros(size)
+    for place, total in found.select(F.posexplode("flow").alias("place", "n")).groupBy("place").agg(F.sum("n")).collect():
+        sums[place] = total
+    return sums
 
 
 def _with_answers(packed: DataFrame, answers: DataFrame) -> PandasCogroupedOps:
