@@ -343,7 +343,9 @@ def class_model_scores(docs: DataFrame, learned: Column) -> DataFrame:
             "slice": pa.array([row["slice"]] * (len(parts) + 1), pa.int64()),
             "words": column((word[p] for p, _, _ in parts), np.int64), "places": column((p for p, _, _ in parts), np.int32),
             "seen": column((seen[p] for p, _, _ in parts), np.int32), "kinds": column((kind[p] for p, _, _ in parts), np.int8),
-            "cells": column((c for _, c, _ in parts), np.int32), "times": column((t for _, _, t in parts), np.int32)})
+            # Steps between cells are short, so they pack to a quarter of the cells' space.
+            "cells": pa.array([None, *(_pack(np.diff(c, prepend=0).astype(np.int32)) for _, c, _ in parts)], pa.binary()),
+            "times": column((t for _, _, t in parts), np.int32)})
 
     def ask_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -367,7 +369,7 @@ def class_model_scores(docs: DataFrame, learned: Column) -> DataFrame:
         total = np.bincount(code, seen, len(unique)).astype(np.int64)
         old = np.zeros(len(unique), np.int64)
         old[code] = np.concatenate([np.frombuffer(r["kinds"], np.int8) for r in rows])
-        cell = np.concatenate([np.frombuffer(r["cells"], np.int32) + (e - n) * np.int64(CELLS)
+        cell = np.concatenate([np.cumsum(_unpack(r["cells"], np.int32, len(r["times"]) // 4)) + (e - n) * np.int64(CELLS)
                                for r, e, n in zip(rows, ends, size)])
         times = np.concatenate([np.frombuffer(r["times"], np.int32) for r in rows])
         cell, at = np.unique(code[cell // CELLS] * CELLS + cell % CELLS, return_inverse=True)
