@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,18 +17,36 @@ from tallyspark.llm.toxicity import learn_lexicon, toxicity_scores
 from tallyspark.session import job_dir
 
 
+#: Columns that stages work on; all others pass through them.
+DOCUMENT = ("doc_id", "text", "lang", "source", "n_chars")
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def any_columns(stage: Stage) -> Stage:
+    """Hide further columns of the documents from a stage, so that none clashes with a column of its own."""
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        hidden = {c: f"further column {i}" for i, c in enumerate(docs.columns) if c not in DOCUMENT}
+        out = stage(spark, docs.withColumnsRenamed(hidden), sf_dir)
+        return out.withColumnsRenamed({new: old for old, new in hidden.items()})
+    return run_stage
+
+
+@any_columns
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the lexicon learned from ``labels`` does not take for toxic."""
     lexicon = learn_lexicon(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return toxicity_scores(docs, lexicon).where("predicted = 0").select(docs.columns)
 
 
+@any_columns
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-copies; documents without words stay."""
     copies = near_duplicates(docs).where("not kept").select("doc_id").distinct()
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
+@any_columns
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Texts without later copies of 200-byte passages; ``n_chars`` follows.
 
@@ -39,12 +60,14 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return cut.where("kept is null or length(text) > 0").select(docs.columns)
 
 
+@any_columns
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents of which less than 5 % stands in the benchmark."""
     found = contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
     return docs.join(found.where("contaminated").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 
+@any_columns
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents repeated or thinned so that sources meet their target weights."""
     return mix(docs)
