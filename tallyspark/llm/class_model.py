@@ -289,8 +289,9 @@ def _answered(row: dict, answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """Count and class of each word of a slice; 0 and -1 for words never learned."""
     total, kind = np.zeros((2, len(row["words"]) // 8), np.int64)
     for part in answers.to_pylist():
-        place = np.frombuffer(part["places"], np.int32)
-        total[place] = np.frombuffer(part["totals"], np.int64)
+        size = len(part["kinds"])
+        place = np.cumsum(_unpack(part["places"], np.int32, size))
+        total[place] = _unpack(part["totals"], np.int64, size)
         kind[place] = np.frombuffer(part["kinds"], np.int8)
     return total, kind
 
@@ -337,15 +338,17 @@ def class_model_scores(docs: DataFrame, learned: Column) -> DataFrame:
         def column(values: Iterator[np.ndarray], kind: type) -> pa.Array:
             return pa.array([None, *(v.astype(kind).tobytes() for v in values)], pa.binary())
 
+        def steps(values: Iterator[np.ndarray]) -> pa.Array:
+            """Ascending numbers as the short steps between them, which pack to a quarter of the space."""
+            return pa.array([None, *(_pack(np.diff(v, prepend=0).astype(np.int32)) for v in values)], pa.binary())
+
         return pa.table({
             "flow": pa.array([flow.tolist()] + [None] * len(parts), pa.list_(pa.int64())),
             "bucket": pa.array([None, *np.flatnonzero(np.diff(cuts)).tolist()], pa.int32()),
             "slice": pa.array([row["slice"]] * (len(parts) + 1), pa.int64()),
-            "words": column((word[p] for p, _, _ in parts), np.int64), "places": column((p for p, _, _ in parts), np.int32),
+            "words": column((word[p] for p, _, _ in parts), np.int64), "places": steps(p for p, _, _ in parts),
             "seen": column((seen[p] for p, _, _ in parts), np.int32), "kinds": column((kind[p] for p, _, _ in parts), np.int8),
-            # Steps between cells are short, so they pack to a quarter of the cells' space.
-            "cells": pa.array([None, *(_pack(np.diff(c, prepend=0).astype(np.int32)) for _, c, _ in parts)], pa.binary()),
-            "times": column((t for _, _, t in parts), np.int32)})
+            "cells": steps(c for _, c, _ in parts), "times": column((t for _, _, t in parts), np.int32)})
 
     def ask_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -388,7 +391,7 @@ def class_model_scores(docs: DataFrame, learned: Column) -> DataFrame:
             "slice": pa.array([None, *(r["slice"] for r in rows)], pa.int64()),
             "distinct": pa.array([int((total > 0).sum())] + [None] * len(rows), pa.int64()),
             "places": pa.array([None, *(r["places"] for r in rows)], pa.binary()),
-            "totals": pa.array([None, *(total[code[c]].tobytes() for c in cut)], pa.binary()),
+            "totals": pa.array([None, *(_pack(total[code[c]]) for c in cut)], pa.binary()),
             "kinds": pa.array([None, *(kind[code[c]].astype(np.int8).tobytes() for c in cut)], pa.binary())})
 
     asking = ("flow array<long>, bucket int, slice long, words binary, places binary, seen binary, kinds binary, "
