@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -98,6 +99,7 @@ class LstmWeights:
         return out
 
 
+@cache
 def limit_blas_threads() -> None:
     """Run BLAS single-threaded in this worker: Spark already runs one task per core.
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tallyspark.operators import describe, forecast, forest, reconstruction, report, seasonal
 from tallyspark.plans.seasonal_jobs import group_modes
 from tallyspark.schemas import REPORT_COLUMNS
-from tallyspark.session import ensure_checkpoint_dir
+from tallyspark.session import ensure_checkpoint_dir, stored
 from tallyspark.sources.counts import feature_table
 
 METHODS = ("seasonal", "isolation_forest", "reconstruction", "forecast")
@@ -72,10 +72,11 @@ def detect_and_explain(counts: DataFrame, methods: Iterable[str] = METHODS, mode
     """Flagged rows with reasons, for each of ``methods`` and each grouping of ``mode``.
 
     ``weights`` maps methods to their weight tables.  The forest does not depend
-    on the grouping and is fitted once.  The numbers of flagged rows are logged.
+    on the grouping and is fitted once.  The source is read once, for a stored
+    feature table.  The numbers of flagged rows are logged.
     """
     ensure_checkpoint_dir(counts.sparkSession)
-    features, modes, reports = feature_table(counts), group_modes(mode), []
+    features, modes, reports = stored(feature_table(counts), "features"), group_modes(mode), []
     for method in methods:
         model = None
         for by in modes:
