@@ -70,9 +70,8 @@ def group_quantiles(df: DataFrame, by: str, col: str, qs: list[float], weight: s
     ranks = places.withColumn("rank", F.explode(F.array_distinct(F.array(F.floor("place"), F.ceil("place"))))).where(
         (F.col("rank") < F.col("reached")) & (F.col("rank") >= F.col("reached") - F.col("times")))
     ranks = ranks.select(by, "part", "q", "place", (F.col("rank") - F.col("reached") + F.col("times")).alias("rank"))
-    near = ranges.join(ranks.select(by, "part").distinct(), [by, "part"], "left_semi")
-    upto = near.withColumn("upto", F.sum("times").over(Window.partitionBy(by, "part").orderBy("value")))
-    found = upto.join(ranks, [by, "part"]).where(
+    line = Window.partitionBy(by, "part", "q", "rank").orderBy("value")
+    found = ranges.join(ranks, [by, "part"]).withColumn("upto", F.sum("times").over(line)).where(
         (F.col("rank") < F.col("upto")) & (F.col("rank") >= F.col("upto") - F.col("times")))
     share = F.col("place") - F.floor("place")
     return (found.groupBy(by, "q", "place").agg(F.min("value").alias("low"), F.max("value").alias("high"))
