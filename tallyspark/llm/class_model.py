@@ -137,10 +137,42 @@ def count_cells(code: np.ndarray, sizes: np.ndarray, learned: np.ndarray,
     return found, times[found]
 
 
+def _summed(code: np.ndarray, times: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct codes below ``size`` in order, and the sum of each one's ``times``."""
+    if size > 4 * len(code):
+        found, at = np.unique(code, return_inverse=True)
+        return found, np.bincount(at, times, len(found))
+    sums = np.bincount(code, times, size)
+    found = np.flatnonzero(sums)
+    return found, sums[found]
+
+
+def _dealt(word: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places of a slice's words in the order of their buckets, and where each bucket starts."""
+    bucket = ((word.view(np.uint64) >> np.uint64(20)) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
+    return np.argsort(bucket, kind="stable"), np.concatenate(([0], np.cumsum(np.bincount(bucket, minlength=buckets))))
+
+
 def _gain(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
 
 
+def _rises(counts: np.ndarray, near: np.ndarray, more: np.ndarray, had: np.ndarray) -> np.ndarray:
+    """How much the gain of each column of ``counts[near]`` rises by ``more``, one row for each entry.
+
+    Column ``had`` holds ``more`` already, unless it is -1.  Most counts are
+    small, so few pairs of ``near`` and ``more`` are distinct.
+    """
+    most = more.max(initial=0) + 1
+    pair, which = np.unique(near * most + more, return_inverse=True)
+    rest, step = counts[pair // most], pair[:, None] % most
+    rise = (_gain(rest + step) - _gain(rest))[which]
+    at = np.flatnonzero(had >= 0)
+    held = counts[near[at], had[at]]
+    rise[at, had[at]] = _gain(held) - _gain(held - more[at])
+    return rise
+
+
 def exchange_round(word: np.ndarray, cell: np.ndarray, times: np.ndarray, old: np.ndarray, joint: np.ndarray) -> np.ndarray:
     """The class of each word that makes the class bigrams likeliest while all other words stay.
 
@@ -149,32 +181,38 @@ def exchange_round(word: np.ndarray, cell: np.ndarray, times: np.ndarray, old: n
     """
     best = np.zeros(len(old), np.int64)
     step = 1 << 11
-    diagonal = np.arange(1, CLASSES + 1), np.arange(CLASSES)
+    diagonal = joint[np.arange(1, CLASSES + 1), np.arange(CLASSES)]
     for first in range(0, len(old), step):
         size = min(step, len(old) - first)
         part = slice(*np.searchsorted(word, (first, first + size)))
-        w, c, n = word[part] - first, cell[part], times[part].astype(float)
-        table = np.bincount(w * CELLS + c, n, size * CELLS).reshape(size, CELLS)
-        before, after, own = table[:, :CLASSES + 1], table[:, CLASSES + 1:TWICE], table[:, TWICE:]
+        w, c, n = word[part] - first, cell[part], times[part].astype(np.int64)
+        table = np.zeros((size, CELLS), np.int64)
+        table[w, c] = n
+        before, after, own = table[:, :CLASSES + 1], table[:, CLASSES + 1:TWICE], table[:, TWICE]
         had = old[first:first + size]
-        held = (had[:, None] == np.arange(CLASSES)).astype(float)  # 1 at the class that the word leaves
-
-        both = before[:, 1:] + after + own
-        rest = joint[diagonal] - held * both
-        value = _gain(rest + both) - _gain(rest)
-        for chosen, counts, other, shift in ((c <= CLASSES, joint, after, 1),
-                                             ((c > CLASSES) & (c < TWICE), joint[1:].T, before[:, 1:], 0)):
-            at, near, k = w[chosen], c[chosen] - (0 if shift else CLASSES + 1), n[chosen, None]
-            rest = counts[near] - held[at] * k
-            inner = near - shift == had[at]  # a neighbour's class that the word leaves has lost its other side too
-            rest[inner & (had[at] >= 0)] -= (other * (1 - held))[at[inner & (had[at] >= 0)]]
-            change = _gain(rest + k) - _gain(rest)
-            change[(near - shift)[:, None] == np.arange(CLASSES)] = 0  # counted with both sides above
-            np.add.at(value, at, change)
-        for total, mine in ((joint[1:].sum(axis=1), after.sum(axis=1, keepdims=True) + own),
-                            (joint.sum(axis=0), before.sum(axis=1, keepdims=True) + own)):
-            rest = total - held * mine
-            value -= _gain(rest + mine) - _gain(rest)
+
+        value = np.zeros((size, CLASSES))
+        both = before[:, 1:] + after + own[:, None]
+        at, near = np.nonzero(both)
+        k = both[at, near]
+        rest = diagonal[near] - np.where(had[at] == near, k, 0)
+        value[at, near] = _gain(rest + k) - _gain(rest)
+        for chosen, counts, other, start in ((c <= CLASSES, joint, after, 1),
+                                             ((c > CLASSES) & (c < TWICE), joint[1:].T, before[:, 1:], CLASSES + 1)):
+            at, kind, k = w[chosen], c[chosen] - start, n[chosen]  # the neighbour's class, or -1 for the start of a text
+            if not len(at):
+                continue
+            near = c[chosen] if start == 1 else kind
+            change = _rises(counts, near, k, had[at])
+            left = np.flatnonzero((kind == had[at]) & (kind >= 0))  # the class that the word leaves lost its other side too
+            rest = counts[near[left]] - other[at[left]]
+            change[left] = _gain(rest + k[left, None]) - _gain(rest)
+            inner = np.flatnonzero(kind >= 0)
+            change[inner, kind[inner]] = 0  # counted with both sides above
+            starts = np.flatnonzero(np.diff(at, prepend=-1))
+            value[at[starts]] += np.add.reduceat(change, starts)
+        for total, mine in ((joint[1:].sum(axis=1), after.sum(axis=1) + own), (joint.sum(axis=0), before.sum(axis=1) + own)):
+            value -= _rises(total[None], np.zeros(size, np.int64), mine, had)
         choice = value.argmax(axis=1)
         stay = (had >= 0) & (value[np.arange(size), had] >= value.max(axis=1) - 1e-6)
         best[first:first + size] = np.where(stay, had, choice)
@@ -285,14 +323,19 @@ def _with_answers(packed: DataFrame, answers: DataFrame) -> PandasCogroupedOps:
     return packed.groupBy("slice").cogroup(answers.where("slice is not null").drop("distinct").groupBy("slice"))
 
 
-def _answered(row: dict, answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Count and class of each word of a slice; 0 and -1 for words never learned."""
-    total, kind = np.zeros((2, len(row["words"]) // 8), np.int64)
+def _answered(row: dict, answers: pa.Table, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """Count and class of each word of a slice; 0 and -1 for words never learned.
+
+    Counts are 0 too where the buckets did not add them up.
+    """
+    word = np.frombuffer(row["words"], np.int64)
+    order, cuts = _dealt(word, buckets)
+    total, kind = np.zeros((2, len(word)), np.int64)
     for part in answers.to_pylist():
-        size = len(part["kinds"])
-        place = np.cumsum(_unpack(part["places"], np.int32, size))
-        total[place] = _unpack(part["totals"], np.int64, size)
+        place = order[cuts[part["bucket"]]:cuts[part["bucket"] + 1]]
         kind[place] = np.frombuffer(part["kinds"], np.int8)
+        if part["totals"] is not None:
+            total[place] = _unpack(part["totals"], np.int64, len(place))
     return total, kind
 
 
@@ -324,12 +367,10 @@ def class_model_scores(docs: DataFrame, learned: Column) -> DataFrame:
         """A slice's words by bucket, with their neighbours' classes, and its class bigrams."""
         sizes, learned, code = _read(row)
         word, seen = np.frombuffer(row["words"], np.int64), np.frombuffer(row["seen"], np.int32)
-        bucket = (word.view(np.uint64) >> np.uint64(20)) % np.uint64(buckets)
-        order = np.argsort(bucket, kind="stable")
+        order, cuts = _dealt(word, buckets)
         place = np.empty(len(order), np.int64)
         place[order] = np.arange(len(order))
         cell, times = count_cells(place[code], sizes, learned, kind[order])
-        cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
         marks = np.searchsorted(cell, cuts * CELLS)
         parts = [(order[a:b], cell[c:d] - a * CELLS, times[c:d])
                  for a, b, c, d in zip(cuts[:-1], cuts[1:], marks[:-1], marks[1:]) if b > a]
@@ -346,8 +387,9 @@ def class_model_scores(docs: DataFrame, learned: Column) -> DataFrame:
             "flow": pa.array([flow.tolist()] + [None] * len(parts), pa.list_(pa.int64())),
             "bucket": pa.array([None, *np.flatnonzero(np.diff(cuts)).tolist()], pa.int32()),
             "slice": pa.array([row["slice"]] * (len(parts) + 1), pa.int64()),
-            "words": column((word[p] for p, _, _ in parts), np.int64), "places": steps(p for p, _, _ in parts),
-            "seen": column((seen[p] for p, _, _ in parts), np.int32), "kinds": column((kind[p] for p, _, _ in parts), np.int8),
+            "words": column((word[p] for p, _, _ in parts), np.int64),
+            "seen": column((seen[p] if counted else seen[:0] for p, _, _ in parts), np.int32),
+            "kinds": column((kind[p] for p, _, _ in parts), np.int8),
             "cells": steps(c for _, c, _ in parts), "times": column((t for _, _, t in parts), np.int32)})
 
     def ask_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -359,52 +401,61 @@ def class_model_scores(docs: DataFrame, learned: Column) -> DataFrame:
 
     def ask_again(left: pa.Table, right: pa.Table) -> pa.Table:
         row = left.to_pylist()[0]
-        return ask(row, _answered(row, right)[1])
+        return ask(row, _answered(row, right, buckets)[1])
 
     def answer(group: pa.Table) -> pa.Table:
-        """Count and class of a bucket's words for each slice, and how many words were learned."""
+        """Class of a bucket's words for each slice; if ``counted``, their counts and how many were learned too."""
         rows = group.to_pylist()
         word = np.concatenate([np.frombuffer(r["words"], np.int64) for r in rows])
-        seen = np.concatenate([np.frombuffer(r["seen"], np.int32) for r in rows])
         size = [len(r["words"]) // 8 for r in rows]
         ends = np.cumsum(size)
         unique, code = np.unique(word, return_inverse=True)
-        total = np.bincount(code, seen, len(unique)).astype(np.int64)
         old = np.zeros(len(unique), np.int64)
         old[code] = np.concatenate([np.frombuffer(r["kinds"], np.int8) for r in rows])
+        learned = old >= 0  # from the first round on, every learned word has a class
+        if counted:
+            total = np.bincount(code, np.concatenate([np.frombuffer(r["seen"], np.int32) for r in rows]),
+                                len(unique)).astype(np.int64)
+            learned = total > 0
+        # If all moved at once, neighbours would keep changing sides together.
+        turns = mix(unique.view(np.uint64) + np.uint64(turn // 2)) % np.uint64(2) == turn % 2
+        moving = learned & ((old < 0) | turns & (_numbered(unique, frequent) < 0))
+        number = np.where(moving, np.cumsum(moving) - 1, -1)[code]
         cell = np.concatenate([np.cumsum(_unpack(r["cells"], np.int32, len(r["times"]) // 4)) + (e - n) * np.int64(CELLS)
                                for r, e, n in zip(rows, ends, size)])
         times = np.concatenate([np.frombuffer(r["times"], np.int32) for r in rows])
-        cell, at = np.unique(code[cell // CELLS] * CELLS + cell % CELLS, return_inverse=True)
-        sums = np.bincount(at, times, len(cell))
-        kind = exchange_round(cell // CELLS, cell % CELLS, sums, old, joint)
-        # If all moved at once, neighbours would keep changing sides together.
-        turns = mix(unique.view(np.uint64) + np.uint64(turn // 2)) % np.uint64(2) == turn % 2
-        kind = np.where((old < 0) | turns & (_numbered(unique, frequent) < 0), kind, old)
-        # Words that hardly ever stand beside a classed one start apart, or they could not be told apart later.
-        beside = np.bincount(cell // CELLS, sums * ((cell % CELLS > 0) & (cell % CELLS < TWICE)), len(unique))
-        apart = (old < 0) & (4 * beside <= total)
-        kind[apart] = mix(unique[apart].view(np.uint64)) % np.uint64(CLASSES)
-        kind[total == 0] = -1
+        at, cell = np.divmod(cell, CELLS)
+        use = number[at] >= 0
+        cell, sums = _summed(number[at[use]] * CELLS + cell[use], times[use], int(moving.sum()) * CELLS)
+        at, cell = np.divmod(cell, CELLS)
+        kind = old.copy()
+        kind[moving] = exchange_round(at, cell, sums, old[moving], joint)
+        if turn == 0:
+            # Words that hardly ever stand beside a classed one start apart, or they could not be told apart later.
+            beside = np.zeros(len(unique))
+            beside[moving] = np.bincount(at, sums * ((cell > 0) & (cell < TWICE)), int(moving.sum()))
+            apart = moving & (4 * beside <= total)
+            kind[apart] = mix(unique[apart].view(np.uint64)) % np.uint64(CLASSES)
         cut = [slice(e - n, e) for e, n in zip(ends, size)]
         return pa.table({
             "slice": pa.array([None, *(r["slice"] for r in rows)], pa.int64()),
-            "distinct": pa.array([int((total > 0).sum())] + [None] * len(rows), pa.int64()),
-            "places": pa.array([None, *(r["places"] for r in rows)], pa.binary()),
-            "totals": pa.array([None, *(_pack(total[code[c]]) for c in cut)], pa.binary()),
+            "bucket": pa.array([None, *(r["bucket"] for r in rows)], pa.int32()),
+            "distinct": pa.array([int(learned.sum())] + [None] * len(rows), pa.int64()),
+            "totals": pa.array([None, *(_pack(total[code[c]]) if counted else None for c in cut)], pa.binary()),
             "kinds": pa.array([None, *(kind[code[c]].astype(np.int8).tobytes() for c in cut)], pa.binary())})
 
-    asking = ("flow array<long>, bucket int, slice long, words binary, places binary, seen binary, kinds binary, "
-              "cells binary, times binary")
+    asking = ("flow array<long>, bucket int, slice long, words binary, seen binary, kinds binary, cells binary, "
+              "times binary")
     answers = None
     for turn in range(ROUNDS):
+        counted = turn in (0, ROUNDS - 1)  # the counts of words never change; the first and the last round need them
         asked = staged(slim.mapInArrow(ask_first, asking) if answers is None else
                        _with_answers(slim, answers).applyInArrow(ask_again, asking), f"{folder}/asked-{turn}")
         if answers is not None:
             discard(spark, f"{folder}/answers-{turn - 1}")
         joint = _added(asked, CLASSES * STATES).reshape(STATES, CLASSES)[:UNSEEN]
         answers = staged(asked.where("bucket is not null").drop("flow").groupBy("bucket").applyInArrow(
-            answer, "slice long, distinct long, places binary, totals binary, kinds binary"), f"{folder}/answers-{turn}")
+            answer, "slice long, bucket int, distinct long, totals binary, kinds binary"), f"{folder}/answers-{turn}")
         discard(spark, f"{folder}/asked-{turn}")
         gc.collect()  # with the round's tables gone, Spark drops their shuffle files
         spark._jvm.System.gc()
@@ -416,7 +467,7 @@ def class_model_scores(docs: DataFrame, learned: Column) -> DataFrame:
         """
         row = left.to_pylist()[0]
         sizes, learned, code = _read(row)
-        total, kind = _answered(row, right)
+        total, kind = _answered(row, right, buckets)
         use = np.repeat(learned, sizes)
         state = _before(kind[code] + 1, sizes, 0)
         rare = use & _before(total[code] == 1, sizes, False)
@@ -437,7 +488,7 @@ def class_model_scores(docs: DataFrame, learned: Column) -> DataFrame:
     def score(left: pa.Table, right: pa.Table) -> pa.Table:
         row = left.to_pylist()[0]
         sizes, _, code = _read(row)
-        total, kind = _answered(row, right)
+        total, kind = _answered(row, right, buckets)
         state = _before(np.where(kind >= 0, kind + 1, UNSEEN)[code], sizes, 0)
         count, kind = total[code], kind[code]
         known = CLASS_WEIGHT * after[state, kind] * count / np.maximum(mass[kind], 1) + (1 - CLASS_WEIGHT) * count / max(tokens, 1)
