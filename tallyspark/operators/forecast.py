@@ -23,7 +23,6 @@ from pyspark.sql import types as T
 
 from tallyspark.functions.columns import time_bucket
 from tallyspark.operators.quantile import DEFAULT_ACCURACY, approx_quantile, exact_quantile, label_against
-from tallyspark.operators.reconstruction import limit_blas_threads
 from tallyspark.operators.series import CHUNK_ROWS, group_column, regular_series, spread_chunks, with_halo
 from tallyspark.schemas import BUCKET_MINUTES
 from tallyspark.session import ensure_checkpoint_dir, ship_library
@@ -61,7 +60,6 @@ def network_forecaster(weights: DataFrame) -> Forecaster:
     def forecast(values: np.ndarray, length: int) -> np.ndarray:
         if length != len(hidden):
             raise ValueError(f"the network needs contexts of {len(hidden)} values")
-        limit_blas_threads()
         x = np.lib.stride_tricks.sliding_window_view(values, length)[:-1]
         scale = 1 + np.abs(x).mean(axis=1)
         return scale * (np.tanh(x / scale[:, None] @ hidden + bias) @ out + out_bias)

@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
-from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -99,37 +98,6 @@ class LstmWeights:
         return out
 
 
-@cache
-def limit_blas_threads() -> None:
-    """Run BLAS single-threaded in this worker: Spark already runs one task per core.
-
-    Best effort: uses ``threadpoolctl`` when installed, else the thread setter
-    of an OpenBLAS library loaded in the process.
-    """
-    try:
-        from threadpoolctl import threadpool_limits
-        threadpool_limits(1)
-        return
-    except ImportError:
-        pass
-    import ctypes
-    try:
-        with open("/proc/self/maps") as fh:
-            libs = {line.split()[-1] for line in fh if "openblas" in line.lower() and ".so" in line}
-    except OSError:
-        return
-    for lib in libs:
-        try:
-            handle = ctypes.CDLL(lib)
-        except OSError:
-            continue
-        for fn in ("scipy_openblas_set_num_threads64_", "openblas_set_num_threads64_", "openblas_set_num_threads"):
-            setter = getattr(handle, fn, None)
-            if setter is not None:
-                setter(1)
-                break
-
-
 def load_lstm_weights(weights: DataFrame) -> LstmWeights:
     """Build the network from rows ``(param, shape, vals)`` (row-major values).
 
@@ -152,7 +120,6 @@ def load_lstm_weights(weights: DataFrame) -> LstmWeights:
 
 def _score_chunks(weights, by: str, length: int):
     def score(pdf: pd.DataFrame) -> pd.DataFrame:
-        limit_blas_threads()
         pdf = pdf.sort_values("pos")
         x = pdf["scaled"].to_numpy(np.float32)
         pos = pdf["pos"].to_numpy()

@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 
 from tallyspark.plans import dashboard_jobs, describe_jobs, forecast_jobs, ingest_jobs, seasonal_jobs, stream_jobs
+from tallyspark.sources.table import CountTable
 from tests.compare import assert_same, duck, oracle, rows_of, spark_rows
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -137,9 +138,15 @@ def test_new_rows_scored_by_their_buckets(spark, tables):
     assert_same(dashboard_jobs.score_new_feeds_seasonal(spark, d), want)
 
 
-def test_replaced_site_holds_only_its_fresh_rows(spark, tables):
+def test_replaced_site_holds_only_its_fresh_rows(spark, tables, scratch):
     d, _ = tables
     cols = ["direction", "category", "start_time", "end_time", "interval", "device_id", "count"]
-    found = spark_rows(ingest_jobs.replace_site_counts(spark, d))
-    assert len(found) and found["id"].is_unique and found["id"].notna().all()
-    assert rows_of(found, cols) == rows_of(spark_rows(ingest_jobs.ingest_site(spark, d)), cols)
+
+    def stored(site):
+        return spark_rows(CountTable(spark, f"{scratch}/{site.target_table}").read())
+
+    once = stored(ingest_jobs.ingest_site_into(spark, d, scratch))
+    twice = stored(ingest_jobs.ingest_site_into(spark, d, scratch))
+    replaced = stored(ingest_jobs.ingest_site_into(spark, d, scratch, replace=True))
+    assert len(once) and len(twice) == 2 * len(once) and replaced["id"].is_unique
+    assert rows_of(replaced, cols) == rows_of(once, cols) == rows_of(spark_rows(ingest_jobs.replace_site_counts(spark, d)), cols)
