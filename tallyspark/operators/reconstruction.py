@@ -26,8 +26,8 @@ from tallyspark.operators.quantile import exact_quantile, label_against
 from tallyspark.operators.series import minmax_scale, row_positions, spread_chunks, with_halo
 from tallyspark.session import ensure_checkpoint_dir, ship_library
 
-BATCH_WINDOWS = 512
 SCORE_CHUNK_ROWS = 1024
+SETTLED = 1e-5  # changes a window's score by less than 1e-6
 
 
 @dataclass
@@ -47,55 +47,80 @@ class LstmWeights:
     def hidden(self) -> int:
         return self.w_hh[0].shape[1]
 
-    def _fused(self):
-        """Per layer, ``[W_ih; W_hh]`` transposed and the summed bias, with the
-        input, forget and output blocks halved so that one ``tanh`` over all
-        gates gives ``sigmoid(v) = (tanh(v / 2) + 1) / 2`` for those three."""
-        fused = getattr(self, "_fused_cache", None)
-        if fused is None:
-            hdim = self.hidden
-            scale = np.full(4 * hdim, 0.5, np.float32)
-            scale[2 * hdim:3 * hdim] = 1.0
-            fused = [((np.concatenate([wi, wh], axis=1).T * scale).astype(np.float32),
-                      (b * scale).astype(np.float32)) for wi, wh, b in zip(self.w_ih, self.w_hh, self.bias)]
-            self._fused_cache = fused
-        return fused
-
-    def reconstruct(self, x: np.ndarray) -> np.ndarray:
-        """Outputs ``y`` (``(batch, steps)``) for windows ``x`` from a zero initial state."""
-        x = x.astype(np.float32)
-        batch, steps = x.shape
-        hdim = self.hidden
-        layers = self._fused()
-        # Each layer's input buffer holds [layer input, previous h] for one matmul.
-        bufs = [np.zeros((batch, w.shape[0]), np.float32) for w, _ in layers]
-        c = [np.zeros((batch, hdim), np.float32) for _ in layers]
-        fc = self.fc_w.T.astype(np.float32)
-        y = np.empty((batch, steps), np.float32)
-        for t in range(steps):
-            bufs[0][:, 0] = x[:, t]
-            for k, (w, b) in enumerate(layers):
-                z = bufs[k] @ w
-                z += b
+    def _packed(self) -> list[np.ndarray]:
+        """Per layer, one matrix for the stacked ``[input, previous h, 1]``, with gate rows input, forget, output, cell.
+
+        The sigmoid gates are halved, as ``sigmoid(v) = (tanh(v / 2) + 1) / 2``, and so is what
+        multiplies an ``h``, as :meth:`sequence_errors` keeps ``2 h``.
+        """
+        packed = []
+        for k, (w_ih, w_hh, bias) in enumerate(zip(self.w_ih, self.w_hh, self.bias)):
+            i, f, g, o = np.split(np.hstack([w_ih / 2 if k else w_ih, w_hh / 2, bias[:, None]]), 4)
+            packed.append(np.vstack([i / 2, f / 2, o / 2, g]).astype(np.float32))
+        return packed
+
+    def sequence_errors(self, x: np.ndarray, length: int, may_settle: bool = True) -> np.ndarray:
+        """Mean squared reconstruction error of every window of ``length`` consecutive values of ``x``.
+
+        Each window starts from a zero state, and all windows take a step at a
+        time.  A network that forgets brings windows of different age to the
+        same state once they have read enough common values, and from then on
+        to the same outputs.  So once all neighbours agree to within
+        ``SETTLED``, only some windows run on, and their errors at a value
+        count for every window that holds it.  Those windows also show whether
+        older values still matter; if they do, every window runs to its end.
+        """
+        x, layers, hdim = x.astype(np.float32), self._packed(), self.hidden
+        count, apart = len(x) - length + 1, length // 2
+        starts = np.arange(count)
+        inputs = [np.zeros((w.shape[1], count), np.float32) for w in layers]
+        for u in inputs:
+            u[-1] = 1.0
+        hidden, cells = slice(-1 - hdim, -1), [np.zeros((hdim, count), np.float32) for _ in layers]
+        fc = (self.fc_w / 2).astype(np.float32)
+
+        def state() -> list[np.ndarray]:
+            return [u[hidden] for u in inputs] + cells
+
+        errors, shared, settled_at, settled = np.zeros(count), np.zeros(len(x)), None, []
+        for t in range(length):
+            compare = may_settle and settled_at is None and count > apart + 1 and t + 1 + apart < length
+            younger = [s[:, 1:].copy() for s in state()] if compare else []
+            now = h = x[starts + t]
+            for w, u, c in zip(layers, inputs, cells):
+                u[:-1 - hdim] = h
+                z = w @ u
                 np.tanh(z, out=z)
-                i, f, g, o = z[:, :hdim], z[:, hdim:2 * hdim], z[:, 2 * hdim:3 * hdim], z[:, 3 * hdim:]
-                c[k] *= (f + 1.0) * 0.5
-                c[k] += (i + 1.0) * 0.5 * g
-                h = (o + 1.0) * 0.5 * np.tanh(c[k])
-                bufs[k][:, -hdim:] = h
-                if k + 1 < len(layers):
-                    bufs[k + 1][:, :hdim] = h
-            y[:, t] = (bufs[-1][:, -hdim:] @ fc)[:, 0] + self.fc_b[0]
-        return y
-
-    def window_errors(self, windows: np.ndarray) -> np.ndarray:
-        """Mean squared reconstruction error of each window."""
-        out = np.empty(len(windows), np.float64)
-        for s in range(0, len(windows), BATCH_WINDOWS):
-            w = windows[s:s + BATCH_WINDOWS].astype(np.float32)
-            err = self.reconstruct(w) - w
-            out[s:s + BATCH_WINDOWS] = np.mean(err.astype(np.float64) ** 2, axis=1)
-        return out
+                z[:3 * hdim] += 1.0
+                i, f, o, g = np.split(z, 4)
+                c *= f
+                i *= g
+                c += i
+                c *= np.float32(0.5)
+                h = np.tanh(c, out=g)
+                h *= o
+                u[hidden] = h
+            error = ((fc @ h)[0] + self.fc_b[0] - now).astype(np.float64) ** 2
+            if settled_at is None:
+                errors += error
+            else:
+                shared[starts + t] = error  # of the windows that hold a value, the oldest comes last
+                if t + 1 == settled_at + apart and not _agree(state(), settled, 10 * SETTLED):
+                    return self.sequence_errors(x, length, may_settle=False)
+            if compare and t and _agree(state(), younger, SETTLED):
+                settled_at = t + 1
+                kept = np.append(np.arange(0, count - 1, apart), count - 1)
+                starts, inputs, cells = starts[kept], [u[:, kept] for u in inputs], [c[:, kept] for c in cells]
+                settled = [s[:, 1:-1].copy() for s in state()]
+        if settled_at is not None:
+            upto = np.append(0.0, np.cumsum(shared))
+            errors += upto[length:] - upto[settled_at:settled_at + count]
+        return errors / length
+
+
+def _agree(older: list[np.ndarray], younger: list[np.ndarray], tolerance: float) -> bool:
+    """Whether each window's state is that of the next younger one in ``younger`` at the same value."""
+    return all(np.abs(a[:, :b.shape[1]] - b).max(initial=0.0) < tolerance for a, b in zip(older, younger))
 
 
 def load_lstm_weights(weights: DataFrame) -> LstmWeights:
@@ -127,8 +152,7 @@ def _score_chunks(weights, by: str, length: int):
         if len(x) < length or not target.any():
             return pd.DataFrame({"id": pd.Series([], dtype="int64"), "anomaly_score": pd.Series([], dtype="float64")})
         ends = np.flatnonzero(target)
-        windows = np.lib.stride_tricks.sliding_window_view(x, length)[ends - (length - 1)]
-        scores = weights.value.window_errors(windows)
+        scores = weights.value.sequence_errors(x, length)[ends - (length - 1)]
         return pd.DataFrame({"id": pdf["id"].to_numpy()[ends].astype("int64"), "anomaly_score": scores})
     return score
 

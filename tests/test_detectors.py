@@ -222,6 +222,29 @@ def test_reconstruction_matches_scalar_network(spark):
     assert all(scored[i] == 0.0 for i in range(1, 6))
 
 
+@pytest.mark.parametrize("remembers", [False, True])
+def test_long_sequences_match_the_scalar_network(monkeypatch, remembers):
+    """A network that forgets early inputs takes less than half the work; one that remembers them is run in full."""
+    rng = np.random.default_rng(5)
+    params = {name: np.asarray(vals, np.float32).reshape(shape) * np.float32(0.3)
+              for name, shape, vals in weight_rows(rng, 4)[0]}
+    if remembers:
+        for layer in (0, 1):
+            params[f"lstm.bias_ih_l{layer}"][4:8] += 20  # forget gates that keep everything
+    w = reconstruction.LstmWeights(
+        [params["lstm.weight_ih_l0"], params["lstm.weight_ih_l1"]], [params["lstm.weight_hh_l0"], params["lstm.weight_hh_l1"]],
+        [params[f"lstm.bias_ih_l{k}"] + params[f"lstm.bias_hh_l{k}"] for k in (0, 1)], params["fc.weight"], params["fc.bias"])
+    x, done, tanh = rng.random(400), [], np.tanh
+    monkeypatch.setattr(np, "tanh", lambda v, **kw: done.append(v.size) or tanh(v, **kw))
+    got = w.sequence_errors(x, 96)
+    monkeypatch.undo()
+    full = 305 * 96 * 2 * 5 * 4  # windows, steps, layers, gates with the cell, hidden units
+    assert (sum(done) >= full) if remembers else (sum(done) < full / 2)
+    plain = {name: v.astype(float).tolist() for name, v in params.items()}
+    for start in (0, 1, 47, 48, 150, 303, 304):
+        assert got[start] == pytest.approx(scalar_lstm_score(x[start:start + 96].tolist(), plain), rel=1e-4, abs=1e-6)
+
+
 @pytest.mark.parametrize("q", [0.99, 0.5, 0.0, 1.0])
 def test_exact_quantile_matches_percentile(spark, q):
     rng = np.random.default_rng(3)
