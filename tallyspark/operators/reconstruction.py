@@ -8,8 +8,8 @@ over all windows of all groups flags the largest errors.
 
 Rows are numbered per group and cut into chunks with a halo of
 ``length - 1`` rows (see :mod:`tallyspark.operators.series`), and each
-(group, chunk) is scored by ``applyInPandas``: the windows are built inside
-the task from the chunk's values and never shuffled.
+(group, chunk) is scored by ``applyInPandas``: the task scores all windows of
+the chunk's values together, and windows are never shuffled.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.operators.quantile import exact_quantile, label_against
 from tallyspark.operators.series import minmax_scale, row_positions, spread_chunks, with_halo
+from tallyspark.schemas import KEY_COLUMNS
 from tallyspark.session import ensure_checkpoint_dir, ship_library
 
 SCORE_CHUNK_ROWS = 1024
@@ -163,7 +164,8 @@ def window_scores(df: DataFrame, weights: LstmWeights, by: str = "category", len
     spark = SparkSession.getActiveSession()
     ship_library(spark)
     bc = spark.sparkContext.broadcast(weights)
-    scaled = minmax_scale(df, by)
+    needed = {by, *KEY_COLUMNS, "count", "id"}  # other columns need not be sorted and stored
+    scaled = minmax_scale(df.select(*[c for c in df.columns if c in needed]), by)
     positioned = row_positions(scaled, by)
     haloed = spread_chunks(with_halo(positioned, "pos", length - 1, chunk_rows)
                            .select(by, "chunk", "pos", "is_halo", "id", "scaled"), by)

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyspark.operators import forecast, forest, reconstruction, seasonal
+from tallyspark.operators import forecast, forest, reconstruction, seasonal, series
 from tallyspark.operators.quantile import exact_quantile, group_quantiles, label_against
 from tallyspark.operators.series import number_rows
 
@@ -222,6 +222,16 @@ def test_reconstruction_matches_scalar_network(spark):
     assert all(scored[i] == 0.0 for i in range(1, 6))
 
 
+def test_sequences_sort_and_store_only_what_orders_them(spark, monkeypatch):
+    rows, _ = weight_rows(None, 3, zero=True)
+    w = reconstruction.load_lstm_weights(spark.createDataFrame(rows, "param string, shape array<int>, vals array<float>"))
+    written, keep = {}, series.stored
+    monkeypatch.setattr(series, "stored", lambda df, name: written.update({name: set(df.columns)}) or keep(df, name))
+    wide = counts_frame(spark, [2, 4, 6]).withColumn("note", F.lit("long text"))
+    assert reconstruction.window_scores(wide, w, "direction", length=2).count() == 2
+    assert "scaled" in written["numbered"] and not written["numbered"] & {"note", "end_time", "interval"}
+
+
 @pytest.mark.parametrize("remembers", [False, True])
 def test_long_sequences_match_the_scalar_network(monkeypatch, remembers):
     """A network that forgets early inputs takes less than half the work; one that remembers them is run in full."""
