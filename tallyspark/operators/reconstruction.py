@@ -27,8 +27,11 @@ from tallyspark.operators.series import minmax_scale, row_positions, spread_chun
 from tallyspark.schemas import KEY_COLUMNS
 from tallyspark.session import ensure_checkpoint_dir, ship_library
 
-SCORE_CHUNK_ROWS = 1024
+SCORE_CHUNK_ROWS = 4096
+WINDOWS_AT_ONCE = 1024
+SHARED_SPAN = 128
 SETTLED = 1e-5  # changes a window's score by less than 1e-6
+CLOSE = 1e-3  # only the square of this distance is lost, which also changes a score by less than 1e-6
 
 
 @dataclass
@@ -52,7 +55,7 @@ class LstmWeights:
         """Per layer, one matrix for the stacked ``[input, previous h, 1]``, with gate rows input, forget, output, cell.
 
         The sigmoid gates are halved, as ``sigmoid(v) = (tanh(v / 2) + 1) / 2``, and so is what
-        multiplies an ``h``, as :meth:`sequence_errors` keeps ``2 h``.
+        multiplies an ``h``, as :class:`_Network` keeps ``2 h``.
         """
         packed = []
         for k, (w_ih, w_hh, bias) in enumerate(zip(self.w_ih, self.w_hh, self.bias)):
@@ -60,68 +63,142 @@ class LstmWeights:
             packed.append(np.vstack([i / 2, f / 2, o / 2, g]).astype(np.float32))
         return packed
 
-    def sequence_errors(self, x: np.ndarray, length: int, may_settle: bool = True) -> np.ndarray:
+    def sequence_errors(self, x: np.ndarray, length: int) -> np.ndarray:
         """Mean squared reconstruction error of every window of ``length`` consecutive values of ``x``.
 
-        Each window starts from a zero state, and all windows take a step at a
-        time.  A network that forgets brings windows of different age to the
-        same state once they have read enough common values, and from then on
-        to the same outputs.  So once all neighbours agree to within
-        ``SETTLED``, only some windows run on, and their errors at a value
-        count for every window that holds it.  Those windows also show whether
-        older values still matter; if they do, every window runs to its end.
+        Each window starts from a zero state, and many windows take a step at a
+        time.  A network that forgets soon brings a window close to the state
+        of a run over all values, see :class:`_SharedRun`.  What is left of the
+        window's error is then that of the shared run, corrected for the small
+        distance.  A window that does not come close runs to its end.
         """
-        x, layers, hdim = x.astype(np.float32), self._packed(), self.hidden
-        count, apart = len(x) - length + 1, length // 2
-        starts = np.arange(count)
-        inputs = [np.zeros((w.shape[1], count), np.float32) for w in layers]
-        for u in inputs:
-            u[-1] = 1.0
-        hidden, cells = slice(-1 - hdim, -1), [np.zeros((hdim, count), np.float32) for _ in layers]
-        fc = (self.fc_w / 2).astype(np.float32)
-
-        def state() -> list[np.ndarray]:
-            return [u[hidden] for u in inputs] + cells
-
-        errors, shared, settled_at, settled = np.zeros(count), np.zeros(len(x)), None, []
-        for t in range(length):
-            compare = may_settle and settled_at is None and count > apart + 1 and t + 1 + apart < length
-            younger = [s[:, 1:].copy() for s in state()] if compare else []
-            now = h = x[starts + t]
-            for w, u, c in zip(layers, inputs, cells):
-                u[:-1 - hdim] = h
-                z = w @ u
-                np.tanh(z, out=z)
-                z[:3 * hdim] += 1.0
-                i, f, o, g = np.split(z, 4)
-                c *= f
-                i *= g
-                c += i
-                c *= np.float32(0.5)
-                h = np.tanh(c, out=g)
-                h *= o
-                u[hidden] = h
-            error = ((fc @ h)[0] + self.fc_b[0] - now).astype(np.float64) ** 2
-            if settled_at is None:
-                errors += error
-            else:
-                shared[starts + t] = error  # of the windows that hold a value, the oldest comes last
-                if t + 1 == settled_at + apart and not _agree(state(), settled, 10 * SETTLED):
-                    return self.sequence_errors(x, length, may_settle=False)
-            if compare and t and _agree(state(), younger, SETTLED):
-                settled_at = t + 1
-                kept = np.append(np.arange(0, count - 1, apart), count - 1)
-                starts, inputs, cells = starts[kept], [u[:, kept] for u in inputs], [c[:, kept] for c in cells]
-                settled = [s[:, 1:-1].copy() for s in state()]
-        if settled_at is not None:
-            upto = np.append(0.0, np.cumsum(shared))
-            errors += upto[length:] - upto[settled_at:settled_at + count]
+        x, count = x.astype(np.float32), len(x) - length + 1
+        shared = _SharedRun.over(self, x, length) if count > SHARED_SPAN else None
+        errors = np.zeros(count)
+        for first in range(0, count, WINDOWS_AT_ONCE):
+            part = errors[first:first + WINDOWS_AT_ONCE]
+            network = _Network(self, len(part))
+            for at in range(first, first + length):
+                part += network.step(x[at:at + len(part)]).astype(np.float64) ** 2
+                rest = shared.errors_after(at, first + length, network.state()) if shared else None
+                if rest is not None:
+                    part += rest
+                    break
         return errors / length
 
 
-def _agree(older: list[np.ndarray], younger: list[np.ndarray], tolerance: float) -> bool:
-    """Whether each window's state is that of the next younger one in ``younger`` at the same value."""
-    return all(np.abs(a[:, :b.shape[1]] - b).max(initial=0.0) < tolerance for a, b in zip(older, younger))
+class _Network:
+    """States of the network for ``count`` sequences, which take their steps together."""
+
+    def __init__(self, weights: LstmWeights, count: int):
+        self.layers, self.hdim = weights._packed(), weights.hidden
+        self.fc, self.fc_b = (weights.fc_w[0] / 2).astype(np.float32), np.float32(weights.fc_b[0])
+        self.inputs = [np.zeros((w.shape[1], count), np.float32) for w in self.layers]
+        for u in self.inputs:
+            u[-1] = 1.0
+        self.cells = [np.zeros((self.hdim, count), np.float32) for _ in self.layers]
+
+    def state(self) -> list[np.ndarray]:
+        """``2 h`` of every layer, then ``c`` of every layer."""
+        return [u[-1 - self.hdim:-1] for u in self.inputs] + self.cells
+
+    def step(self, now: np.ndarray, trace: list | None = None) -> np.ndarray:
+        """Read one value per sequence; returns the outputs' errors and adds what :meth:`back` needs to ``trace``."""
+        h = now
+        for w, u, c in zip(self.layers, self.inputs, self.cells):
+            u[:-1 - self.hdim] = h
+            z = w @ u
+            np.tanh(z, out=z)
+            z[:3 * self.hdim] += 1.0
+            if trace is not None:
+                gates, before = z.copy(), c.copy()
+            i, f, o, g = np.split(z, 4)
+            c *= f
+            i *= g
+            c += i
+            c *= np.float32(0.5)
+            h = u[-1 - self.hdim:-1]
+            np.multiply(np.tanh(c, out=g), o, out=h)
+            if trace is not None:
+                trace.append((gates, before, g))
+        return self.fc @ h + self.fc_b - now
+
+    def back(self, slopes: list[np.ndarray], error: np.ndarray, trace: list) -> list[np.ndarray]:
+        """Slopes of all later squared errors by the state before a step, from those by the state after it."""
+        top = len(self.layers) - 1
+        by_h, by_c = slopes[:top + 1], slopes[top + 1:]
+        by_h[top] = by_h[top] + 2 * self.fc[:, None] * error
+        for k in range(top, -1, -1):
+            gates, before, squashed = trace[k]
+            i, f, o, g = np.split(gates, 4)
+            by_sum = (by_c[k] + by_h[k] * o * (1 - squashed ** 2)) / 2
+            by_z = np.concatenate([by_sum * g * i * (2 - i), by_sum * before * f * (2 - f),
+                                   by_h[k] * squashed * o * (2 - o), by_sum * i * (1 - g ** 2)])
+            by_u = self.layers[k].T @ by_z
+            by_h[k], by_c[k] = by_u[-1 - self.hdim:-1], by_sum * f
+            if k:
+                by_h[k - 1] = by_h[k - 1] + by_u[:self.hdim]
+        return by_h + by_c
+
+
+@dataclass
+class _SharedRun:
+    """One run of a network that forgets over all values, for windows that have come close to it.
+
+    ``state`` and ``slopes`` hold, after each value, the network's state and
+    the slopes of all later squared errors by it; ``upto`` adds up the squared
+    errors before each value.
+    """
+
+    state: np.ndarray
+    slopes: np.ndarray
+    upto: np.ndarray
+
+    @classmethod
+    def over(cls, weights: LstmWeights, x: np.ndarray, length: int) -> _SharedRun | None:
+        """The run over ``x``, or None if the network remembers more than half a window.
+
+        Spans of values run side by side.  Each starts half a window early and
+        ends as much late, and must meet the end of the span before it.
+        """
+        early, spans = length // 2, -(-len(x) // SHARED_SPAN)
+        values = np.zeros(spans * SHARED_SPAN + 2 * early, np.float32)
+        values[early:early + len(x)] = x
+        starts, network, steps = np.arange(spans) * SHARED_SPAN, _Network(weights, spans), []
+        for t in range(early):
+            network.step(values[starts + t])
+        met = [s[:, 1:].copy() for s in network.state()]
+        for s in network.state():
+            s[:, 0] = 0.0  # nothing comes before the first value
+        state = np.empty((len(met), weights.hidden, spans, SHARED_SPAN), np.float32)
+        for t in range(SHARED_SPAN + early):
+            trace = []
+            steps.append((network.step(values[starts + early + t], trace), trace))
+            if t < SHARED_SPAN:
+                state[..., t] = network.state()
+        if any(np.abs(a - b).max(initial=0.0) > SETTLED for a, b in zip(met, state[:, :, :-1, -1])):
+            return None
+        after, slopes = [np.zeros_like(s) for s in network.state()], np.empty_like(state)
+        for t in range(SHARED_SPAN + early - 1, -1, -1):
+            if t < SHARED_SPAN:
+                slopes[..., t] = after
+            after = network.back(after, *steps[t])
+        errors = np.stack([error for error, _ in steps[:SHARED_SPAN]], axis=1).astype(np.float64).ravel()
+        flat = (len(met), weights.hidden, -1)
+        return cls(state.reshape(flat), slopes.reshape(flat), np.append(0.0, np.cumsum(errors ** 2)))
+
+    def errors_after(self, at: int, end: int, states: list[np.ndarray]) -> np.ndarray | None:
+        """Squared errors from ``at + 1`` up to ``end`` of a window in the first of ``states``, and so on.
+
+        None if any of the states is not close to that of the shared run.
+        """
+        count = states[0].shape[1]
+        here, total = slice(at, at + count), self.upto[end:end + count] - self.upto[at + 1:at + 1 + count]
+        if any(np.abs(s - known[:, here]).max() > CLOSE for s, known in zip(states, self.state)):
+            return None
+        for s, known, slope in zip(states, self.state, self.slopes):
+            total += np.einsum("hn,hn->n", s - known[:, here], slope[:, here])
+        return total
 
 
 def load_lstm_weights(weights: DataFrame) -> LstmWeights:

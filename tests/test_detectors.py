@@ -255,6 +255,23 @@ def test_long_sequences_match_the_scalar_network(monkeypatch, remembers):
         assert got[start] == pytest.approx(scalar_lstm_score(x[start:start + 96].tolist(), plain), rel=1e-4, abs=1e-6)
 
 
+def test_windows_take_few_steps_of_their_own(monkeypatch):
+    """Windows leave off long before their states equal those of a shared run, and still get the same errors."""
+    rng = np.random.default_rng(8)
+    params = {name: np.asarray(vals, np.float32).reshape(shape) * np.float32(0.3)
+              for name, shape, vals in weight_rows(rng, 4)[0]}
+    w = reconstruction.LstmWeights(
+        [params["lstm.weight_ih_l0"], params["lstm.weight_ih_l1"]], [params["lstm.weight_hh_l0"], params["lstm.weight_hh_l1"]],
+        [params[f"lstm.bias_ih_l{k}"] + params[f"lstm.bias_hh_l{k}"] for k in (0, 1)], params["fc.weight"], params["fc.bias"])
+    x, done, tanh = rng.random(4000), [], np.tanh
+    monkeypatch.setattr(np, "tanh", lambda v, **kw: done.append(v.size) or tanh(v, **kw))
+    got = w.sequence_errors(x, 96)
+    monkeypatch.undo()
+    assert sum(done) < 3905 * 96 * 2 * 5 * 4 / 5  # a fifth of all windows, steps, layers, gates with the cell, hidden units
+    each = np.concatenate([w.sequence_errors(x[i:i + 96], 96) for i in range(0, 3905, 61)])
+    assert got[::61] == pytest.approx(each, rel=1e-4, abs=1e-7)
+
+
 @pytest.mark.parametrize("q", [0.99, 0.5, 0.0, 1.0])
 def test_exact_quantile_matches_percentile(spark, q):
     rng = np.random.default_rng(3)
