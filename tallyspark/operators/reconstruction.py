@@ -27,11 +27,11 @@ from tallyspark.operators.series import minmax_scale, row_positions, spread_chun
 from tallyspark.schemas import KEY_COLUMNS
 from tallyspark.session import ensure_checkpoint_dir, ship_library
 
-SCORE_CHUNK_ROWS = 4096
+SCORE_CHUNK_ROWS = 16384  # long chunks keep the spans of the shared run many, and its matrices wide
 WINDOWS_AT_ONCE = 1024
 SHARED_SPAN = 128
 SETTLED = 1e-5  # changes a window's score by less than 1e-6
-CLOSE = 1e-3  # only the square of this distance is lost, which also changes a score by less than 1e-6
+AGREED = 1e-7  # largest change of a score by a window's last step, and more than all later steps change it
 
 
 @dataclass
@@ -70,20 +70,26 @@ class LstmWeights:
         time.  A network that forgets soon brings a window close to the state
         of a run over all values, see :class:`_SharedRun`.  What is left of the
         window's error is then that of the shared run, corrected for the small
-        distance.  A window that does not come close runs to its end.
+        distance.  Each step makes that estimate better, and the windows leave
+        off once a step no longer changes it.  Without a shared run they run
+        to their end.
         """
         x, count = x.astype(np.float32), len(x) - length + 1
         shared = _SharedRun.over(self, x, length) if count > SHARED_SPAN else None
-        errors = np.zeros(count)
+        errors, needed = np.zeros(count), 1
         for first in range(0, count, WINDOWS_AT_ONCE):
-            part = errors[first:first + WINDOWS_AT_ONCE]
+            part, before = errors[first:first + WINDOWS_AT_ONCE], None
             network = _Network(self, len(part))
-            for at in range(first, first + length):
-                part += network.step(x[at:at + len(part)]).astype(np.float64) ** 2
-                rest = shared.errors_after(at, first + length, network.state()) if shared else None
-                if rest is not None:
-                    part += rest
+            for step in range(1, length + 1):
+                at = first + step - 1
+                part += network.step(x[at:at + len(part)])[0].astype(np.float64) ** 2
+                if shared is None or step < needed - 1:  # windows of one sequence need about the same number of steps
+                    continue
+                whole = part + shared.errors_after(at, first + length, network.state())
+                if before is not None and np.abs(whole - before).max() <= AGREED * length:
+                    part[:], needed = whole, step
                     break
+                before = whole
         return errors / length
 
 
@@ -102,26 +108,23 @@ class _Network:
         """``2 h`` of every layer, then ``c`` of every layer."""
         return [u[-1 - self.hdim:-1] for u in self.inputs] + self.cells
 
-    def step(self, now: np.ndarray, trace: list | None = None) -> np.ndarray:
-        """Read one value per sequence; returns the outputs' errors and adds what :meth:`back` needs to ``trace``."""
-        h = now
-        for w, u, c in zip(self.layers, self.inputs, self.cells):
-            u[:-1 - self.hdim] = h
-            z = w @ u
-            np.tanh(z, out=z)
-            z[:3 * self.hdim] += 1.0
-            if trace is not None:
-                gates, before = z.copy(), c.copy()
-            i, f, o, g = np.split(z, 4)
-            c *= f
-            i *= g
-            c += i
+    def step(self, now: np.ndarray) -> tuple[np.ndarray, list]:
+        """Read one value per sequence; returns the outputs' errors and what :meth:`back` needs."""
+        h, trace, hdim = now, [], self.hdim
+        for k, (w, u, before) in enumerate(zip(self.layers, self.inputs, self.cells)):
+            u[:-1 - hdim] = h
+            gates = w @ u
+            np.tanh(gates, out=gates)
+            gates[:3 * hdim] += 1.0
+            i, f, o, g = np.split(gates, 4)
+            c = before * f
+            c += i * g
             c *= np.float32(0.5)
-            h = u[-1 - self.hdim:-1]
-            np.multiply(np.tanh(c, out=g), o, out=h)
-            if trace is not None:
-                trace.append((gates, before, g))
-        return self.fc @ h + self.fc_b - now
+            squashed, h = np.tanh(c), u[-1 - hdim:-1]
+            np.multiply(squashed, o, out=h)
+            self.cells[k] = c
+            trace.append((gates, before, squashed))
+        return self.fc @ h + self.fc_b - now, trace
 
     def back(self, slopes: list[np.ndarray], error: np.ndarray, trace: list) -> list[np.ndarray]:
         """Slopes of all later squared errors by the state before a step, from those by the state after it."""
@@ -131,9 +134,20 @@ class _Network:
         for k in range(top, -1, -1):
             gates, before, squashed = trace[k]
             i, f, o, g = np.split(gates, 4)
-            by_sum = (by_c[k] + by_h[k] * o * (1 - squashed ** 2)) / 2
-            by_z = np.concatenate([by_sum * g * i * (2 - i), by_sum * before * f * (2 - f),
-                                   by_h[k] * squashed * o * (2 - o), by_sum * i * (1 - g ** 2)])
+            by_sum = 1 - squashed * squashed
+            by_sum *= o
+            by_sum *= by_h[k]
+            by_sum += by_c[k]
+            by_sum *= np.float32(0.5)
+            by_z = 2 - gates
+            by_z *= gates
+            by_i, by_f, by_o, by_g = np.split(by_z, 4)
+            for part, factor, by in ((by_i, g, by_sum), (by_f, before, by_sum), (by_o, squashed, by_h[k])):
+                part *= factor
+                part *= by
+            np.subtract(1, g * g, out=by_g)
+            by_g *= i
+            by_g *= by_sum
             by_u = self.layers[k].T @ by_z
             by_h[k], by_c[k] = by_u[-1 - self.hdim:-1], by_sum * f
             if k:
@@ -145,13 +159,13 @@ class _Network:
 class _SharedRun:
     """One run of a network that forgets over all values, for windows that have come close to it.
 
-    ``state`` and ``slopes`` hold, after each value, the network's state and
-    the slopes of all later squared errors by it; ``upto`` adds up the squared
-    errors before each value.
+    ``slopes`` holds, after each value, the slopes of all later squared errors
+    by the network's state, and ``level`` that state times its slopes.
+    ``upto`` adds up the squared errors before each value.
     """
 
-    state: np.ndarray
     slopes: np.ndarray
+    level: np.ndarray
     upto: np.ndarray
 
     @classmethod
@@ -159,45 +173,46 @@ class _SharedRun:
         """The run over ``x``, or None if the network remembers more than half a window.
 
         Spans of values run side by side.  Each starts half a window early and
-        ends as much late, and must meet the end of the span before it.
+        must meet the end of the span before it.  It ends a quarter late, as
+        slopes need half the digits: they only multiply small distances.
         """
         early, spans = length // 2, -(-len(x) // SHARED_SPAN)
-        values = np.zeros(spans * SHARED_SPAN + 2 * early, np.float32)
+        run = SHARED_SPAN + length // 4
+        values = np.zeros(early + (spans - 1) * SHARED_SPAN + run, np.float32)
         values[early:early + len(x)] = x
         starts, network, steps = np.arange(spans) * SHARED_SPAN, _Network(weights, spans), []
         for t in range(early):
             network.step(values[starts + t])
-        met = [s[:, 1:].copy() for s in network.state()]
+        met = np.concatenate(network.state())[:, 1:]
         for s in network.state():
             s[:, 0] = 0.0  # nothing comes before the first value
-        state = np.empty((len(met), weights.hidden, spans, SHARED_SPAN), np.float32)
-        for t in range(SHARED_SPAN + early):
-            trace = []
-            steps.append((network.step(values[starts + early + t], trace), trace))
-            if t < SHARED_SPAN:
-                state[..., t] = network.state()
-        if any(np.abs(a - b).max(initial=0.0) > SETTLED for a, b in zip(met, state[:, :, :-1, -1])):
+        for t in range(run):
+            steps.append((*network.step(values[starts + early + t]), np.concatenate(network.state())))
+        if np.abs(met - steps[SHARED_SPAN - 1][-1][:, :-1]).max(initial=0.0) > SETTLED:
             return None
-        after, slopes = [np.zeros_like(s) for s in network.state()], np.empty_like(state)
-        for t in range(SHARED_SPAN + early - 1, -1, -1):
+        after = [np.zeros_like(s) for s in network.state()]
+        slopes = np.empty((SHARED_SPAN, *met.shape[:1], spans), np.float32)
+        level, squares = np.empty((2, spans, SHARED_SPAN))
+        for t in range(run - 1, -1, -1):
+            error, trace, state = steps.pop()
             if t < SHARED_SPAN:
-                slopes[..., t] = after
-            after = network.back(after, *steps[t])
-        errors = np.stack([error for error, _ in steps[:SHARED_SPAN]], axis=1).astype(np.float64).ravel()
-        flat = (len(met), weights.hidden, -1)
-        return cls(state.reshape(flat), slopes.reshape(flat), np.append(0.0, np.cumsum(errors ** 2)))
-
-    def errors_after(self, at: int, end: int, states: list[np.ndarray]) -> np.ndarray | None:
+                np.concatenate(after, out=slopes[t])
+                level[:, t] = np.einsum("hs,hs->s", state, slopes[t])
+                squares[:, t] = error.astype(np.float64) ** 2
+            after = network.back(after, error, trace)
+        return cls(slopes.transpose(1, 2, 0).reshape(len(after), weights.hidden, -1), level.ravel(),
+                   np.append(0.0, np.cumsum(squares)))
+
+    def errors_after(self, at: int, end: int, states: list[np.ndarray]) -> np.ndarray:
         """Squared errors from ``at + 1`` up to ``end`` of a window in the first of ``states``, and so on.
 
-        None if any of the states is not close to that of the shared run.
+        What is lost grows with the square of the distance between a window's state and the shared run's.
         """
         count = states[0].shape[1]
         here, total = slice(at, at + count), self.upto[end:end + count] - self.upto[at + 1:at + 1 + count]
-        if any(np.abs(s - known[:, here]).max() > CLOSE for s, known in zip(states, self.state)):
-            return None
-        for s, known, slope in zip(states, self.state, self.slopes):
-            total += np.einsum("hn,hn->n", s - known[:, here], slope[:, here])
+        total -= self.level[here]
+        for s, slope in zip(states, self.slopes):
+            total += np.einsum("hn,hn->n", s, slope[:, here])
         return total
 
 

@@ -72,18 +72,16 @@ def detect_and_explain(counts: DataFrame, methods: Iterable[str] = METHODS, mode
     """Flagged rows with reasons, for each of ``methods`` and each grouping of ``mode``.
 
     ``weights`` maps methods to their weight tables.  The forest does not depend
-    on the grouping and is fitted once.  The source is read once, for a stored
+    on the grouping and runs once for all.  The source is read once, for a stored
     feature table.  The numbers of flagged rows are logged.
     """
     ensure_checkpoint_dir(counts.sparkSession)
     features, modes, reports = stored(feature_table(counts), "features"), group_modes(mode), []
     for method in methods:
-        model = None
-        for by in modes:
-            if model is None or method != "isolation_forest":
-                model = fit(features, method, by, weights=(weights or {}).get(method))
+        for same in [modes] if method == "isolation_forest" else [[by] for by in modes]:
+            model = fit(features, method, same[0], weights=(weights or {}).get(method))
             reports.append(report.anomaly_report(detect(model, features)).select(
-                F.lit(method).alias("method"), F.lit(by).alias("group_mode"), *REPORT_COLUMNS))
+                F.lit(method).alias("method"), F.explode(F.array(*map(F.lit, same))).alias("group_mode"), *REPORT_COLUMNS))
     found = reduce(DataFrame.unionByName, reports).checkpoint()
     for row in found.groupBy("method", "group_mode").count().collect():
         log.info("%s by %s: %d rows flagged", *row)

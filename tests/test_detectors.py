@@ -272,6 +272,23 @@ def test_windows_take_few_steps_of_their_own(monkeypatch):
     assert got[::61] == pytest.approx(each, rel=1e-4, abs=1e-7)
 
 
+def test_windows_leave_off_once_steps_change_nothing(monkeypatch):
+    """A long sequence takes about a tenth of the work of all windows' steps, with the errors of single windows."""
+    rng = np.random.default_rng(9)
+    params = {name: np.asarray(vals, np.float32).reshape(shape) * np.float32(0.3)
+              for name, shape, vals in weight_rows(rng, 4)[0]}
+    w = reconstruction.LstmWeights(
+        [params["lstm.weight_ih_l0"], params["lstm.weight_ih_l1"]], [params["lstm.weight_hh_l0"], params["lstm.weight_hh_l1"]],
+        [params[f"lstm.bias_ih_l{k}"] + params[f"lstm.bias_hh_l{k}"] for k in (0, 1)], params["fc.weight"], params["fc.bias"])
+    x, done, tanh = rng.random(9000), [], np.tanh
+    monkeypatch.setattr(np, "tanh", lambda v, **kw: done.append(v.size) or tanh(v, **kw))
+    got = w.sequence_errors(x, 96)
+    monkeypatch.undo()
+    assert sum(done) < 8905 * 96 * 2 * 5 * 4 / 10  # windows, steps, layers, gates with the cell, hidden units
+    each = np.concatenate([w.sequence_errors(x[i:i + 96], 96) for i in range(0, 8905, 137)])
+    assert got[::137] == pytest.approx(each, abs=2e-7)
+
+
 @pytest.mark.parametrize("q", [0.99, 0.5, 0.0, 1.0])
 def test_exact_quantile_matches_percentile(spark, q):
     rng = np.random.default_rng(3)

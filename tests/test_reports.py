@@ -15,6 +15,7 @@ from tallyspark.plans import (
     forecast_jobs,
     forest_jobs,
     ingest_jobs,
+    pipeline,
     reconstruction_jobs,
     seasonal_jobs,
 )
@@ -43,6 +44,14 @@ def test_main_run_joins_all_reports(spark, data_root):
     assert {tuple(r) for r in only.select("method", "group_mode").distinct().collect()} == {("seasonal", "direction")}
 
 
+def test_forest_scores_rows_once_for_both_groupings(spark, data_root, monkeypatch):
+    scored, keep = [], pipeline.forest.detect_isolation_forest
+    monkeypatch.setattr(pipeline.forest, "detect_isolation_forest", lambda model, df: scored.append(1) or keep(model, df))
+    found = dashboard_jobs.detect_and_explain(spark, f"{data_root}/sf0.001", ["isolation_forest"])
+    by_mode = [scores(found.where(F.col("group_mode") == by)) for by in ("category", "direction")]
+    assert len(scored) == 1 and by_mode[0] and by_mode[0] == by_mode[1]
+
+
 def test_forecast_report_for_both_groupings(spark, data_root):
     d = f"{data_root}/sf0.001"
     found = forecast_jobs.forecast_report_both_modes(spark, d)
